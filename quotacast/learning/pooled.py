@@ -1,8 +1,8 @@
 """One regression that forecasts every series (a "global" model; Montero-Manso and Hyndman 2021).
 
-It mixes robust summaries of the recent past with the same months a year earlier. The mix shifts
-with how closely a series has been repeating its last year, so one set of coefficients serves
-seasonal and steady series alike.
+It corrects a series' typical month by a mix of its recent past and the same months a year earlier.
+The mix shifts with how closely the series has been repeating its last year, so one set of
+coefficients serves seasonal and steady series alike.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def train(series: DataFrame, months: Months, ahead: int, origins: int = 3) -> Da
         active.selectExpr("*", f"1 / ({volatility}) AS weight"), ["weight"], months, range(last_origin, last_origin - origins, -1), ahead
     ).select(
         array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features"),
-        F.expr("revenue[origin + ahead - 1] AS label"),
+        F.expr("revenue[origin + ahead - 1] - typical AS label"),
         "weight",
     )
     coefficients = [0.0] * len(FEATURES)
@@ -65,8 +65,8 @@ def train(series: DataFrame, months: Months, ahead: int, origins: int = 3) -> Da
 
 def predict(series: DataFrame, model: DataFrame, keep: Sequence[str], months: Months, ahead: int) -> DataFrame:
     """``keep``, ``ahead`` and ``pooled_forecast`` for each series and each of the months after ``months``."""
-    forecast = weighted_total(list(FEATURES.values()), model.select(*FEATURES).first())
-    return _examples(series, keep, months, [len(months)], ahead).selectExpr(*keep, "ahead", f"{forecast} AS pooled_forecast")
+    correction = weighted_total(list(FEATURES.values()), model.select(*FEATURES).first())
+    return _examples(series, keep, months, [len(months)], ahead).selectExpr(*keep, "ahead", f"typical + {correction} AS pooled_forecast")
 
 
 def _examples(series: DataFrame, keep: Sequence[str], months: Months, origins: Sequence[int], ahead: int) -> DataFrame:

@@ -37,7 +37,7 @@ def assign_clusters(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFram
     if shapes.isEmpty():
         return shapes.selectExpr("*", "0 AS cluster_id")
     points = shapes.withColumn("features", array_to_vector(shapes["shape"]))
-    k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, tol=0.02)
+    k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, tol=0.02, solver="block")
     return k_means.fit(points).transform(points).drop("features")
 
 

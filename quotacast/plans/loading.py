@@ -17,6 +17,7 @@ from quotacast.warehouse import accounts, facts, goals, monthly_revenue, product
 from quotacast.warehouse.batches import id_ranges
 
 WIDE_HISTORY = Table("wide_history")
+HISTORY_FACTS = Table("history_facts")
 DISTINCT_FACTS = Table("distinct_facts", partition_by="month_start")
 REJECT_REPORT = Table("quarantine")
 
@@ -29,6 +30,16 @@ def ingest_revenue_sheets(spark: SparkSession, data_dir: str, output_dir: str |
     return store.read(facts.FACTS, since_version=before)
 
 
+def ingest_revenue_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: PlanCalendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Normalise the wide history into one fact per row and month, append them, and return the rows added."""
+    inputs, store = Inputs(spark, data_dir, calendar), Store(spark, output_dir)
+    before = store.version
+    store.commit(HISTORY_FACTS.append(facts.facts_of_history(inputs.history(), Dimensions.read(inputs))))
+    return store.read(HISTORY_FACTS, since_version=before)
+
+
 def sheet_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every uploaded line that cannot be loaded and why; the quarantine table also has its file and text."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)

@@ -129,18 +129,21 @@ class Store:
 
     def _write(self, change: Change) -> dict:
         """Write a change's rows and return the table's entry for the next commit."""
-        table = change.table
+        table, rows, kept = change.table, change.rows, []
+        if self.has(table) and change.replaces != "table":
+            entry = self._state["tables"][table.name]
+            kept, stored = entry["folders"], StructType.fromJson(entry["schema"])
+            if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
+                raise ValueError(f"Table {table.name} is {stored.simpleString()}, not {rows.schema.simpleString()}.")
+            rows = rows.select(*stored.fieldNames())
         folder = f"commit={self.version + 1}/attempt=a{uuid.uuid4().hex[:12]}"
         path = f"{self.folder}/{table.name}/{folder}"
-        if table.partition_by:
-            # Rebalancing gathers a partition's rows into few files, yet splits a large partition.
-            change.rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
-            partitions = Location(self.spark, path).names()
-            written = [f"{folder}/{partition}" for partition in partitions]
-        else:
-            change.rows.write.parquet(path)
-            partitions, written = [], [folder]
-        kept = self._state["tables"][table.name]["folders"] if self.has(table) and change.replaces != "table" else []
+        if not table.partition_by:
+            rows.write.parquet(path)
+            return {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
+        # Rebalancing gathers a partition's rows into few files, yet splits a large partition.
+        rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
+        partitions = Location(self.spark, path).names()
         if change.replaces == "partitions":
             kept = [old for old in kept if old.rpartition("/")[2] not in partitions]
-        return {"schema": change.rows.schema.jsonValue(), "folders": kept + written}
+        return {"schema": rows.schema.jsonValue(), "folders": kept + [f"{folder}/{name}" for name in partitions]}
