@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotacast.functions.amounts import differences, double, mean, named, root_mean_square, total
 from quotacast.functions.months import Months
 from quotacast.operators.joins import lookup
 from quotacast.operators.series import aggregate
+from quotacast.session import materialize_measuring
 
 # A series that varies less than this is flat and has no shape.
 _LEAST_DEVIATION = 0.01
 # Shapes are cut to this many steps per unit, so that those equal but for rounding are identical.
 _SHAPE_STEPS = 1e9
+# The search ends when no centre moves further than this, about 1% of the length of a shape.
+_SETTLED = 0.05
 
 
 def with_shape(series: DataFrame, keys: Sequence[str], months: Months) -> DataFrame:
@@ -33,12 +37,14 @@ def with_shape(series: DataFrame, keys: Sequence[str], months: Months) -> DataFr
 
 
 def assign_clusters(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
-    """Add ``cluster_id`` by k-means. Takes a materialized frame."""
-    if shapes.isEmpty():
+    """Add ``cluster_id`` by k-means on the distinct shapes, each weighted by its number of series."""
+    features = array_to_vector(F.col("shape"))
+    distinct, found = materialize_measuring(aggregate(shapes, ["shape"], "count(*) AS weight"), shapes="count(*)")
+    if found["shapes"] < 2:
         return shapes.selectExpr("*", "0 AS cluster_id")
-    points = shapes.withColumn("features", array_to_vector(shapes["shape"]))
-    k_means = KMeans(predictionCol="cluster_id", k=clusters, seed=seed, tol=0.02, solver="block")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=min(clusters, found["shapes"]), weightCol="weight", predictionCol="cluster_id", seed=seed, tol=_SETTLED)
+    model = k_means.fit(distinct.withColumn("features", features))
+    return model.transform(shapes.withColumn("features", features)).drop("features")
 
 
 def cluster_means(assigned: DataFrame, months: Months) -> DataFrame:

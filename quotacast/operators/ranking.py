@@ -12,8 +12,8 @@ from quotacast.operators.joins import join_on, lookup_measuring
 from quotacast.operators.series import aggregate
 from quotacast.session import materialize
 
-# The most rows that one group ever puts into a window while `find_crossing` narrows its search.
-_BUCKETS = 8192
+# The size of a histogram, and so the most rows that one group puts into a window.
+_BUCKETS = 1024
 
 
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
@@ -41,6 +41,7 @@ def find_crossing(
     reached: str,
     sums: Sequence[str] = (),
     constants: Sequence[str] = (),
+    few_rows: int = 1,
     buckets: int = _BUCKETS,
 ) -> DataFrame:
     """In each group, find the least ``position`` at which running sums satisfy a condition.
@@ -50,39 +51,47 @@ def find_crossing(
     within and after the stretch, and over all. X is ``rows`` (a count) or one of ``sums``. It can
     also use ``constants``, columns with one value per group. Once true it must stay true.
 
-    Each pass aggregates the group's open stretch into a histogram and keeps the first bucket that
-    satisfies the condition, or the last if none does, until one position is left. A billion rows
-    take about three passes. The result has those columns for each group and is ready to be joined.
+    Each pass aggregates a group's stretch into a histogram and keeps the first bucket that satisfies
+    the condition, or the last if none does, until it has one position or at most ``few_rows`` rows.
+    A billion rows take three passes if most positions lie between 0 and 1. The result has the
+    columns above for each group and is ready to be joined.
     """
     measures = ["rows", *sums]
-    counted = rows.selectExpr(*group, "position", "1L AS rows", *sums, *constants)
+    outside = [f"{side}_{name}" for side in ("before", "after") for name in measures]
     summary = ["min(position) AS low", "max(position) AS high", *(f"sum({name}) AS at_{name}" for name in measures)]
-    stretches = aggregate(counted, [*group, *constants], *summary).selectExpr(
-        "*",
-        *(f"at_{name} AS total_{name}" for name in measures),
-        *(f"0 AS {side}_{name}" for side in ("before", "after") for name in measures),
-    )
-    carried = [*constants, *(f"{part}_{name}" for part in ("before", "after", "total") for name in measures)]
-    bucket = f"if(at_rows <= {buckets} OR low = high, position, floor((position - low) / (high - low) * {buckets}))"
+    first_bucket = f"floor(least(greatest(position, 0), 1) * {buckets})"
+    next_bucket = f"if(at_rows <= {buckets}, position, floor(try_divide(position - low, high - low) * {buckets}))"
+
+    counted = rows.selectExpr(*group, "position", "1L AS rows", *sums, *constants)
+    inside = counted.selectExpr("*", f"{first_bucket} AS bucket", *(f"0 AS {name}" for name in outside))
     while True:
-        stretches, found = lookup_measuring(stretches, open_groups="count_if(low < high)")
+        histogram = aggregate(inside, [*group, *constants, *outside, "bucket"], *summary).drop("bucket")
+        stretches, found = lookup_measuring(
+            _first_reaching(histogram, group, measures, reached),
+            open_groups=f"count_if(low < high AND at_rows > {few_rows})",
+        )
         if not found["open_groups"]:
             return stretches
         inside = join_on(counted.drop(*constants), stretches, group).where("position BETWEEN low AND high")
-        histogram = aggregate(inside.selectExpr("*", f"{bucket} AS bucket"), [*group, *carried, "bucket"], *summary)
-        stretches = _first_reaching(histogram.drop("bucket"), group, measures, reached)
+        inside = inside.selectExpr("*", f"{next_bucket} AS bucket")
 
 
 def _first_reaching(histogram: DataFrame, group: Sequence[str], measures: Sequence[str], reached: str) -> DataFrame:
-    upward, downward = (Window.partitionBy(*group).orderBy(order) for order in (F.asc("low"), F.desc("low")))
+    by_position = f"PARTITION BY {', '.join(group)} ORDER BY low"
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     running = {
-        f"{side}_{name}": F.col(f"{side}_{name}")
-        + F.coalesce(F.sum(f"at_{name}").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        for side, window in (("before", upward), ("after", downward))
+        f"{side}_{name}": F.expr(f"{side}_{name} + coalesce(sum(at_{name}) OVER ({by_position} {order} {earlier}), 0)")
+        for side, order in (("after", "DESC"), ("before", "ASC"))
         for name in measures
     }
-    reaching = histogram.withColumns(running).where(f"({reached}) OR after_rows = 0")
-    return reaching.withColumn("_place", F.row_number().over(upward)).where("_place = 1").drop("_place")
+    return (
+        histogram.withColumns(running)
+        .selectExpr("*", *(f"before_{name} + at_{name} + after_{name} AS total_{name}" for name in measures))
+        .where(f"({reached}) OR after_rows = 0")
+        .selectExpr("*", f"row_number() OVER ({by_position}) AS _place")
+        .where("_place = 1")
+        .drop("_place")
+    )
 
 
 def mark_first(
@@ -97,16 +106,18 @@ def mark_first(
     """Add ``chosen``, true for exactly ``quota`` rows of each group: those of least ``position``.
 
     ``quota`` is SQL over the ``total_X`` and ``constants`` of `find_crossing` and may be of any
-    size. Only rows at the very position where it runs out are sorted, by ``ties``, so mix a hash
-    into positions that repeat a lot. Also adds the group's ``total_rows`` and ``quota``.
+    size. Only the few rows around the place where it runs out are sorted, with all that share
+    their positions, so mix a hash into positions that repeat a lot. ``ties`` orders equal
+    positions. Also adds the group's ``total_rows`` and ``quota``.
     """
-    crossing = find_crossing(rows, group, f"before_rows + at_rows >= {quota}", sums, constants, buckets)
-    cuts = crossing.selectExpr(*group, "total_rows", f"{quota} AS quota", "low AS _cut", "before_rows AS _before")
+    reached = f"before_rows + at_rows >= {quota}"
+    crossing = find_crossing(rows, group, reached, sums, constants, few_rows=buckets, buckets=buckets)
+    cuts = crossing.selectExpr(*group, "total_rows", f"{quota} AS quota", "low", "high", "before_rows")
     placed = join_on(rows, cuts, group)
-    settled = placed.where("position != _cut").selectExpr("*", "position < _cut AS chosen")
-    place = F.col("_before") + F.row_number().over(Window.partitionBy(*group).orderBy(*ties))
-    on_the_cut = placed.where("position = _cut").withColumn("chosen", place <= F.col("quota"))
-    return settled.unionByName(on_the_cut).drop("_cut", "_before")
+    settled = placed.where("position NOT BETWEEN low AND high").selectExpr("*", "position < low AS chosen")
+    place = F.col("before_rows") + F.row_number().over(Window.partitionBy(*group).orderBy("position", *ties))
+    near_the_cut = placed.where("position BETWEEN low AND high").withColumn("chosen", place <= F.col("quota"))
+    return settled.unionByName(near_the_cut).drop("low", "high", "before_rows")
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:

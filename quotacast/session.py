@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a method above this size, and long histories make long methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loops and streams generate the same code again and again; cached, it stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -30,6 +33,19 @@ def build_session(app_name: str = "quotacast", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM, as with ``local[8]``."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -9,11 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotacast.session import default_settings
 from quotacast.sources.files import Location, is_complete, write_once
 from quotacast.sources.store import Change, Store
 from quotacast.sources.tables import Inputs, conform
 
 _POLL_SECONDS = 0.02
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -22,6 +27,7 @@ class StreamJob:
 
     A batch's changes and its number are one commit. Spark offers a batch again if it stopped
     before noting it as done, and the number then tells that it must not be applied twice.
+    ``large_state`` keeps the stream's state in RocksDB, off the heap, unless the session says otherwise.
     """
 
     name: str
@@ -29,12 +35,14 @@ class StreamJob:
     store: Store
     changes: Callable[[DataFrame], list[Change]]
     output_mode: str = "append"
+    large_state: bool = False
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from where the job last stopped, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.store.folder}/streams/{self.name}")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.stream.sparkSession, _STATE_ON_DISK if self.large_state else {}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process all input that has arrived, then stop."""
