@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
-import logging
+import sys
 import time
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quotacast.catalog import jobs
+from quotacast.keys import SERIES
 from quotacast.operators.dimensions import Dimensions
 from quotacast.operators.forecasting import METHODS
+from quotacast.operators.joins import lookup
+from quotacast.operators.series import first_series
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.plans.backtests import score_methods
 from quotacast.plans.loading import HISTORY_FACTS
@@ -20,62 +24,77 @@ from quotacast.plans.planning import publish_plan
 from quotacast.session import build_session
 from quotacast.sources.csv_files import read_goal_csv, read_history_csv
 from quotacast.sources.database import SETTING_PREFIX, Database, DatabaseInputs
+from quotacast.sources.questions import run_query
+from quotacast.sources.sheets import read_sheet_files
 from quotacast.sources.store import Store
 from quotacast.sources.tables import Inputs
-from quotacast.warehouse.facts import facts_of_history
+from quotacast.warehouse.facts import facts_of_history, load_new_sheets, load_summary
+from quotacast.warehouse.products import SPELLINGS, product_names
 
-log = logging.getLogger(__name__)
+_WIDE_CSV = "a wide revenue file, or a folder of them with one header"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    log.setLevel(logging.INFO)
     started = time.monotonic()
     options.command(options)
-    log.info("Finished in %.1f s.", time.monotonic() - started)
+    print(f"Finished in {time.monotonic() - started:.1f} s.", file=sys.stderr)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quotacast", description=__doc__)
+def _parser() -> ArgumentParser:
+    tables, calendar, result = (ArgumentParser(add_help=False) for _ in range(3))
+    tables.add_argument("--data", help=f"folder of input tables; without it, the database at {SETTING_PREFIX}url")
+    tables.add_argument("--table", action="append", default=[], metavar="NAME=OTHER", help="its name in the database")
+    calendar.add_argument("--year", type=int, help=f"the plan year (default {DEFAULT_CALENDAR.plan_year})")
+    calendar.add_argument("--months", type=int, help=f"months of history (default {DEFAULT_CALENDAR.history_length})")
+    result.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
+
+    parser = ArgumentParser(prog="quotacast", description=__doc__)
+    parser.set_defaults(year=None, months=None)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, function: object) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        options.set_defaults(command=function, year=None, months=None)
+    def command(name: str, function: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+        options = commands.add_parser(name, help=function.__doc__, description=function.__doc__, parents=shared)
+        options.set_defaults(command=function)
         return options
 
-    plan, ingest, run = command("plan", _plan), command("ingest", _ingest), command("run", _run)
-    for options in (plan, ingest):
-        options.add_argument("--data", help=f"folder of input tables; without it, the database at {SETTING_PREFIX}url")
-        options.add_argument("--table", action="append", default=[], metavar="NAME=OTHER", help="a table's name in the database")
-    for options in (plan, run):
-        options.add_argument("--year", type=int, help=f"the plan year (default {DEFAULT_CALENDAR.plan_year})")
-        options.add_argument("--months", type=int, help=f"months of history (default {DEFAULT_CALENDAR.history_length})")
-
+    plan = command("plan", _plan, tables, calendar)
     plan.add_argument("-d", "--output", default=".", help="folder for the two reports")
     plan.add_argument("-m", "--method", default="l", choices=list(METHODS))
     plan.add_argument("--keep-negatives", action="store_true", help="do not set negative forecasts to 0")
     plan.add_argument("--stamp", help="finish the stopped run with this time stamp")
-    plan.add_argument("--history-csv", help="read the history from wide CSV files instead")
-    plan.add_argument("--goal-csv", help="read the goals from a CSV file instead")
+    plan.add_argument("--history-csv", help=f"read the history from {_WIDE_CSV}")
+    plan.add_argument("--goal-csv", help="read the goals from a CSV file")
 
-    ingest.add_argument("csv", help="a wide revenue file, or a folder of them with one header")
+    backtest = command("backtest", _backtest)
+    backtest.add_argument("csv", help=_WIDE_CSV)
+    backtest.add_argument("--first", type=int, metavar="N", help="a trial run on the first N series")
+
+    ingest = command("ingest", _ingest, tables)
+    ingest.add_argument("csv", help=_WIDE_CSV)
     ingest.add_argument("-d", "--output", help="folder of stored tables to append to; without it, the database")
+    ingest.add_argument("--date-column", default="revenue_date", help="what the database calls a fact's month")
+
+    load = command("load", _load, tables, result)
+    load.add_argument("uploads", help="folder of revenue sheets, each with a header of its own")
+    load.add_argument("-d", "--output", required=True, help="folder of stored tables")
 
+    query = command("query", _query, tables, calendar, result)
+    query.add_argument("text", help="Spark SQL, with a ? for each value")
+    query.add_argument("values", nargs="*")
+
+    run = command("run", _run, calendar, result)
     run.add_argument("job", choices=list(jobs()), metavar="job", help="see the command 'jobs'")
     run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("-d", "--output", help="folder for the job's reports or stored tables")
-    run.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
 
-    command("backtest", _backtest).add_argument("csv", help="a wide revenue file, or a folder of them with one header")
     command("jobs", _jobs)
     return parser
 
 
-def _plan(options: argparse.Namespace) -> None:
+def _plan(options: Namespace) -> None:
     """Publish the forecast and the forecast adjusted to the goals."""
-    spark, calendar = build_session(), _calendar(options) or DEFAULT_CALENDAR
+    spark, calendar = build_session(), _calendar(options)
     if options.history_csv:
         history = read_history_csv(spark, options.history_csv)
     else:
@@ -84,61 +103,83 @@ def _plan(options: argparse.Namespace) -> None:
         goals = read_goal_csv(spark, options.goal_csv, calendar.plan_year)
     else:
         goals = _inputs(spark, options).goals()
-    run = publish_plan(history, goals, options.output, options.method, not options.keep_negatives, options.stamp, calendar)
+    clamp = not options.keep_negatives
+    run = publish_plan(history, goals, options.output, options.method, clamp, options.stamp, calendar)
     print(f"forecast: {run.forecast_path}\nadjusted forecast: {run.target_path}")
 
 
-def _ingest(options: argparse.Namespace) -> None:
+def _backtest(options: Namespace) -> None:
+    """Print each method's total error on the last three months of a wide revenue file."""
+    history = read_history_csv(build_session(), options.csv)
+    _, totals = score_methods(first_series(history, SERIES, options.first) if options.first else history)
+    for method, error in totals.items():
+        print(f"{method}: {error:.6f}")
+
+
+def _ingest(options: Namespace) -> None:
     """Append a wide revenue file to the fact table, one fact per line and month."""
     spark = build_session()
     facts = facts_of_history(read_history_csv(spark, options.csv), Dimensions.read(_inputs(spark, options)))
     if options.output:
         Store(spark, options.output).commit(HISTORY_FACTS.append(facts))
     else:
-        _database(spark).append(_table_names(options).get("revenue_facts", "revenue_facts"), facts)
+        table = _table_names(options).get("revenue_facts", "revenue_facts")
+        _database(spark).append(table, facts.withColumnRenamed("revenue_date", options.date_column))
 
 
-def _backtest(options: argparse.Namespace) -> None:
-    """Print each method's total error on the last three months of a wide revenue file."""
-    _, totals = score_methods(read_history_csv(build_session(), options.csv))
-    for method, error in totals.items():
-        print(f"{method}: {error:.6f}")
+def _load(options: Namespace) -> None:
+    """Load each uploaded sheet exactly once, setting bad lines aside, and report on every sheet."""
+    spark = build_session()
+    store, dimensions = Store(spark, options.output), Dimensions.read(_inputs(spark, options))
+    if store.has(SPELLINGS):
+        dimensions = replace(dimensions, products=lookup(product_names(store)))
+    load_new_sheets(store, read_sheet_files(spark, options.uploads), dimensions)
+    _deliver(load_summary(store), options)
+
 
+def _query(options: Namespace) -> None:
+    """Answer a SQL question over the revenue tables."""
+    answer = run_query(_inputs(build_session(), options), options.text, options.values)
+    if answer is not None:
+        _deliver(answer, options)
 
-def _run(options: argparse.Namespace) -> None:
+
+def _run(options: Namespace) -> None:
     """Run any job by name."""
     job = jobs()[options.job]
-    given = {name: value for name, value in (("output_dir", options.output), ("calendar", _calendar(options))) if value}
+    given = {"output_dir": options.output} if options.output else {}
+    if options.year or options.months:
+        given["calendar"] = _calendar(options)
     unused = given.keys() - inspect.signature(job).parameters.keys()
     if unused:
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unused))}.")
-    result = job(build_session(), options.data, **given)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=False)
+    _deliver(job(build_session(), options.data, **given), options)
 
 
-def _jobs(_: argparse.Namespace) -> None:
+def _jobs(_: Namespace) -> None:
     """List the jobs."""
     for name, job in jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _calendar(options: argparse.Namespace) -> PlanCalendar | None:
-    if options.year is None and options.months is None:
-        return None
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.result:
+        result.write.parquet(options.result)
+    else:
+        result.show(truncate=False)
+
+
+def _calendar(options: Namespace) -> PlanCalendar:
     return PlanCalendar(options.year or DEFAULT_CALENDAR.plan_year, options.months or DEFAULT_CALENDAR.history_length)
 
 
-def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
-    calendar = _calendar(options) or DEFAULT_CALENDAR
+def _inputs(spark: SparkSession, options: Namespace) -> Inputs:
     if options.data:
-        return Inputs(spark, options.data, calendar)
-    return DatabaseInputs(_database(spark), calendar, _table_names(options))
+        return Inputs(spark, options.data, _calendar(options))
+    return DatabaseInputs(_database(spark), _calendar(options), _table_names(options))
 
 
-def _table_names(options: argparse.Namespace) -> dict[str, str]:
+def _table_names(options: Namespace) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in options.table)
 
 

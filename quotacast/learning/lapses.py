@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotacast.functions.amounts import HALF_CENT, double, mean, named, non_negative, ratio, total
+from quotacast.functions.amounts import HALF_CENT, double, mean, named, non_negative, ratio
 from quotacast.functions.months import Months
 from quotacast.learning.folds import account_fold
 from quotacast.session import concurrently, materialize_measuring
@@ -51,8 +51,7 @@ def lapse_examples(series: DataFrame, keys: Sequence[str], known: Months, outcom
     habits = [
         *(sale_share(known.tail(count)) for count in (1, 2, 3, 6)),
         "regularity",
-        f"sales / {len(known)}",
-        "1 / sales",
+        "1 / (12 * regularity)",
         f"double({_any_sale(known.following(outcome_months).year_before())})",
         "log1p(mean_year) / 10",
     ]
@@ -62,7 +61,6 @@ def lapse_examples(series: DataFrame, keys: Sequence[str], known: Months, outcom
         "*",
         *(f"{non_negative(mean(months.columns()))} AS mean_{name}" for name, months in spans.items()),
         f"{sale_share(year)} AS regularity",
-        f"{total(f'double({revenue} > {HALF_CENT})' for revenue in known.columns())} AS sales",
     )
     return summaries.selectExpr("*", *named(trends.values(), trends)).selectExpr(
         *keys, f"NOT {_any_sale(known.following(outcome_months))} AS lapsed", f"array({', '.join(features)}) AS features"

@@ -62,7 +62,8 @@ def with_both_holdouts(
     series: DataFrame, months: Months, held_out: int = HELD_OUT, seasonal: HoltWinters = BACKTEST_SEASONAL
 ) -> DataFrame:
     """`with_holdout` for both methods, labelled ``linear`` and ``seasonal``."""
-    return with_holdout(with_holdout(series, months, seasonal, "seasonal", held_out), months, LINEAR, "linear", held_out)
+    with_linear = with_holdout(series, months, LINEAR, "linear", held_out)
+    return with_holdout(with_linear, months, seasonal, "seasonal", held_out)
 
 
 def total_errors(scores: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotacast.functions.amounts import finite, sum_or_zero
+from quotacast.functions.months import Months
 from quotacast.keys import GROUP
 from quotacast.operators.dimensions import Dimensions
 from quotacast.operators.joins import join_on
@@ -49,7 +50,7 @@ def sheet_reject_report(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def ingest_resume_after_stop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Load each sheet exactly once in separate runs of a batch each, until a run finds nothing left to do.
 
@@ -63,7 +64,7 @@ def ingest_resume_after_stop(
 
 
 def restate_revenue_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge uploads into the stored monthly revenue: restated months replace old amounts, new ones are inserted."""
     inputs, store, table = Inputs(spark, data_dir), Store(spark, output_dir), monthly_revenue.MONTHLY_REVENUE
@@ -94,7 +95,7 @@ def load_goal_sheets(
 
 
 def account_dimension_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep a table of each account's latest name, industry and size from the uploaded sheets."""
     sheets, store = Inputs(spark, data_dir).table("revenue_sheets"), Store(spark, output_dir)
@@ -123,11 +124,20 @@ def rebuild_wide_history(
     return store.read(WIDE_HISTORY)
 
 
-def fact_repeat_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the facts by month without exact repeats, and report what each group and month loses."""
+def fact_repeat_cleanup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, only: Months | None = None
+) -> DataFrame:
+    """Store the facts by month without exact repeats, and report what each group and month loses.
+
+    With ``only``, just those months are cleaned again and the other stored months stay as they are.
+    """
     store, by = Store(spark, output_dir), ["bu_region_id", "month_start"]
     booked = Inputs(spark, data_dir).facts().selectExpr("*", "trunc(revenue_date, 'month') AS month_start")
-    store.commit(DISTINCT_FACTS.replace(booked.distinct()))
+    if only:
+        booked = booked.where(only.contain("revenue_date"))
+        store.commit(DISTINCT_FACTS.replace_partitions(booked.distinct()))
+    else:
+        store.commit(DISTINCT_FACTS.replace(booked.distinct()))
     before, after = (
         aggregate(rows, by, f"count(*) AS rows_{when}", f"{sum_or_zero(finite('revenue'))} AS revenue_{when}")
         for when, rows in (("before", booked), ("after", store.read(DISTINCT_FACTS)))

@@ -72,8 +72,8 @@ class Database:
     def append(self, table: str, rows: DataFrame, sliced: bool = False) -> None:
         """Insert rows, creating the table if need be. NaN and infinities are stored as null.
 
-        Each task inserts its rows in one transaction, so a task that fails and is run again adds
-        them once. ``sliced`` adds the slice column.
+        Each task inserts its rows in one transaction, so a task that fails and is run again adds them
+        once, unless its executor is lost just after the commit. ``sliced`` adds the slice column.
         """
         columns = [
             f"{finite(f'`{name}`')} AS `{name}`" if kind in ("float", "double") else f"`{name}`"

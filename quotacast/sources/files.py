@@ -29,6 +29,10 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
         try:
@@ -71,6 +75,8 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     if is_complete(spark, path):
         return False
     folder = Location(spark, path)
+    if not all(name.startswith("part-") for name in folder.names()):
+        raise FileExistsError(f"{path} holds something other than an unfinished Spark write.")
     if folder.exists():
         folder.rename(folder.hidden_sibling("unfinished"))
     write(path)

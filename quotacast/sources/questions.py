@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from quotacast.sources.tables import GOAL_TABLE, HISTORY_TABLE, Inputs
 
-def run_query(
-    spark: SparkSession,
-    text: str | None,
-    parameters: dict[str, Any] | list[Any] | None = None,
-    tables: Mapping[str, DataFrame] | None = None,
-) -> DataFrame | None:
-    """Answer Spark SQL ``text``, or return None if there is no text.
+REVENUE_TABLES = (HISTORY_TABLE, GOAL_TABLE, "revenue_facts", "dim_product", "dim_bu", "dim_region", "dim_bu_region")
+
+
+def run_query(inputs: Inputs, text: str | None, parameters: dict[str, Any] | list[Any] | None = None) -> DataFrame | None:
+    """Answer Spark SQL ``text`` from files or a database, or return None if there is no text.
 
     ``parameters`` are bound to ``:name`` or ``?`` markers and are only ever values, never SQL.
-    ``tables``, which may come from files or a database, become temporary views of those names.
+    Those of the `REVENUE_TABLES` that the text names become temporary views.
     """
     if not text or text.isspace():
         return None
-    for name, table in (tables or {}).items():
+    tables = [table for table in REVENUE_TABLES if re.search(rf"\b{table}\b", text, re.IGNORECASE)]
+    for name, table in zip(tables, inputs.tables(*tables)):
         table.createOrReplaceTempView(name)
-    return spark.sql(text, args=parameters)
+    return inputs.spark.sql(text, args=parameters)

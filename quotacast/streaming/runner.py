@@ -70,18 +70,19 @@ class StreamJob:
 def replay(inputs: Inputs, table: str, store: Store, batches: int) -> DataFrame:
     """An input table as a stream that takes about ``batches`` micro-batches to read what it holds now.
 
-    A table of many files is streamed where it lies, and files that are added to it later are picked
-    up too. One with too few files is first cut into pieces, in its own row order, beside the store.
+    A table of many files is streamed where it lies, so files added to it later are picked up too.
+    Of a table with too few files, a snapshot in smaller pieces is first written beside the store.
     """
     spark, path, rows = inputs.spark, inputs.path(table), inputs.scan(table)
     pieces = f"{store.folder}/feeds/{table}"
-    files = len(rows.inputFiles())
-    if files < max(batches, 2) or is_complete(spark, pieces):
 
-        def cut(folder: str) -> None:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    def cut(folder: str) -> None:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
 
+    if len(rows.inputFiles()) < max(batches, 2) or is_complete(spark, pieces):
         write_once(spark, pieces, cut)
-        path, files = pieces, len(Location(spark, pieces).names())
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-    return conform(reader.parquet(path), inputs.schema(table), table)
+        path = pieces
+    # Files come whole, so half a batch of slack keeps a small remainder from needing a batch of its own.
+    batch_bytes = math.ceil(Location(spark, path).size() / (batches - 0.5))
+    stream = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return conform(stream, inputs.schema(table), table)
