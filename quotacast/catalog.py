@@ -17,12 +17,27 @@ from quotacast.plans import (
     loading,
     planning,
     reports,
+    scenarios,
     stages,
     yearly_cycle,
 )
 from quotacast.streaming import backfills
 
-_MODULES = (planning, yearly_cycle, allocations, reports, forecasts, backtests, diagnostics, learned, loading, browsing, stages, backfills)
+_MODULES = (
+    planning,
+    scenarios,
+    yearly_cycle,
+    allocations,
+    reports,
+    forecasts,
+    backtests,
+    diagnostics,
+    learned,
+    loading,
+    browsing,
+    stages,
+    backfills,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

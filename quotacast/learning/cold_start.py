@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotacast.functions.amounts import HALF_CENT, double, non_negative, total
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
 from quotacast.learning.folds import account_fold
 from quotacast.operators.joins import join_on, lookup
-from quotacast.operators.series import aggregate, has_revenue
+from quotacast.operators.series import has_revenue
 from quotacast.session import materialize_measuring
 
 # An effect counts as if this many further starters had shown none.
@@ -27,31 +28,35 @@ def starters_and_blanks(series: DataFrame, months: Months, quiet_months: int = 3
     A starter has no sale in the first ``quiet_months``, and ``opening_months`` on record from its first.
     """
     revenue = months.columns()
-    first_sale = "CASE " + " ".join(f"WHEN {amount} > {HALF_CENT} THEN {month}" for month, amount in enumerate(revenue)) + " END"
-    opening = f"aggregate(slice(array({', '.join(revenue)}), first_sale + 1, {opening_months}), 0D, (sum, amount) -> sum + amount)"
+    sales = (f"WHEN {amount} > {HALF_CENT} THEN {month}" for month, amount in enumerate(revenue))
+    opening = total(f"revenue[first_sale + {month}]" for month in range(opening_months))
     started = f"first_sale BETWEEN {quiet_months} AND {len(months) - opening_months}"
     return (
-        series.selectExpr("*", f"{first_sale} AS first_sale")
+        series.selectExpr("*", f"CASE {' '.join(sales)} END AS first_sale", f"array({', '.join(revenue)}) AS revenue")
         .where(f"{started} OR NOT {has_revenue(months)}")
         .selectExpr("*", f"if({started}, {non_negative(opening)}, NULL) AS opening_revenue")
-        .drop("first_sale", *revenue)
+        .drop("first_sale", "revenue", *revenue)
     )
 
 
 def with_estimate(series: DataFrame, descriptors: Sequence[str], folds: int = 5) -> DataFrame:
     """Add an ``estimate`` of ``opening_revenue``, learned from the starters in other folds of accounts."""
-    means = {f"mean_{fold}": f"coalesce(avg(if(fold != {fold}, log1p(opening_revenue), NULL)), 0D)" for fold in range(folds)}
-    rows, means = materialize_measuring(series.selectExpr("*", account_fold(folds)), **means)
-    overall = f"array({', '.join(double(means[f'mean_{fold}']) for fold in range(folds))})[fold]"
-
-    starters = rows.where("opening_revenue IS NOT NULL").unpivot(["fold", "opening_revenue"], list(descriptors), "descriptor", "value")
-    by_fold = aggregate(starters, ["descriptor", "value", "fold"], "count(*) AS starters", "sum(log1p(opening_revenue)) AS logs")
-    for_other_folds = by_fold.selectExpr("* EXCEPT (fold)", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS fold")
-    effect = f"sum(logs - starters * {overall}) / (sum(starters) + {_SHRINKAGE}) AS effect"
-    effects = lookup(aggregate(for_other_folds, ["descriptor", "value", "fold"], effect))
-
-    for descriptor in descriptors:
-        own = effects.where(f"descriptor = '{descriptor}'").selectExpr(f"value AS {descriptor}", "fold", f"effect AS {descriptor}_effect")
-        rows = join_on(rows, own, [descriptor, "fold"], "left")
-    log_estimate = total([overall, *(f"coalesce({descriptor}_effect, 0D)" for descriptor in descriptors)])
+    outside = (f"coalesce(avg(if(fold != {fold}, log1p(opening_revenue), NULL)), 0D)" for fold in range(folds))
+    folded = series.selectExpr("*", account_fold(folds))
+    rows, found = materialize_measuring(folded, means=f"struct({', '.join(outside)})")
+    overall = f"array({', '.join(map(double, found['means']))})[fold]"
+    effects = lookup(_effects(rows.where("opening_revenue IS NOT NULL"), descriptors, folds, overall))
+    for name in descriptors:
+        own = effects.where(f"descriptor = '{name}'").selectExpr(f"value AS {name}", "fold", f"effect AS {name}_effect")
+        rows = join_on(rows, own, [name, "fold"], "left")
+    log_estimate = total([overall, *(f"coalesce({name}_effect, 0D)" for name in descriptors)])
     return rows.selectExpr(*series.columns, f"{non_negative(f'expm1({log_estimate})')} AS estimate")
+
+
+def _effects(starters: DataFrame, descriptors: Sequence[str], folds: int, overall: str) -> DataFrame:
+    """The ``effect`` of each descriptor's value for each fold, as the other folds' starters show it."""
+    keys = ["descriptor", "value", "fold"]
+    values = starters.unpivot(["fold", "opening_revenue"], list(descriptors), "descriptor", "value")
+    sums = aggregate(values, keys, "count(*) AS starters", "sum(log1p(opening_revenue)) AS logs")
+    lent = sums.selectExpr("* EXCEPT (fold)", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS fold")
+    return aggregate(lent, keys, f"sum(logs - starters * {overall}) / (sum(starters) + {_SHRINKAGE}) AS effect")

@@ -63,7 +63,9 @@ def lapse_examples(series: DataFrame, keys: Sequence[str], known: Months, outcom
         f"{sale_share(year)} AS regularity",
     )
     return summaries.selectExpr("*", *named(trends.values(), trends)).selectExpr(
-        *keys, f"NOT {_any_sale(known.following(outcome_months))} AS lapsed", f"array({', '.join(features)}) AS features"
+        *keys,
+        f"NOT {_any_sale(known.following(outcome_months))} AS lapsed",
+        f"array({', '.join(features)}) AS features",
     )
 
 
@@ -77,7 +79,9 @@ def with_risk(examples: DataFrame, folds: int = 2) -> DataFrame:
         inside = F.col("fold") == fold
         if not counts[f"outside_{fold}"]:
             return rows.where(inside).selectExpr("*", f"{double(_EVEN_ODDS)} AS risk")
-        regression = GeneralizedLinearRegression(family="binomial", predictionCol="risk", regParam=1e-4, maxIter=6, tol=0.05)
+        regression = GeneralizedLinearRegression(
+            family="binomial", predictionCol="risk", regParam=1e-4, maxIter=6, tol=0.05
+        )
         return regression.fit(rows.where(~inside)).transform(rows.where(inside))
 
     scored = concurrently(examples.sparkSession, *(partial(score, fold) for fold in range(folds)))

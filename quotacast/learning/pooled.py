@@ -14,7 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotacast.functions.amounts import differences, mean, mean_size, median, named, ratio, weighted_total
+from quotacast.functions.amounts import differences, double, mean, mean_size, median, named, ratio, weighted_total
 from quotacast.functions.months import Months
 from quotacast.operators.series import has_revenue
 
@@ -48,10 +48,9 @@ def train(series: DataFrame, months: Months, ahead: int, origins: int = 3) -> Da
         raise ValueError(f"{len(months)} months are too few for {origins} cut-offs and {ahead} months ahead.")
     revenue = months.columns()
     volatility = f"{mean_size(differences(revenue[1:], revenue[:-1]))} + 0.01 * abs({mean(revenue)}) + 1"
-    active = series.where(has_revenue(months))
-    examples = _examples(
-        active.selectExpr("*", f"1 / ({volatility}) AS weight"), ["weight"], months, range(last_origin, last_origin - origins, -1), ahead
-    ).select(
+    active = series.where(has_revenue(months)).selectExpr("*", f"1 / ({volatility}) AS weight")
+    cut_offs = range(last_origin, last_origin - origins, -1)
+    examples = _examples(active, ["weight"], months, cut_offs, ahead).select(
         array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features"),
         F.expr("revenue[origin + ahead - 1] - typical AS label"),
         "weight",
@@ -60,13 +59,15 @@ def train(series: DataFrame, months: Months, ahead: int, origins: int = 3) -> Da
     if not active.isEmpty():
         regression = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight")
         coefficients = regression.fit(examples).coefficients.tolist()
-    return series.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in zip(FEATURES, coefficients)))
+    return series.sparkSession.range(1, numPartitions=1).selectExpr(*named(map(double, coefficients), FEATURES))
 
 
 def predict(series: DataFrame, model: DataFrame, keep: Sequence[str], months: Months, ahead: int) -> DataFrame:
     """``keep``, ``ahead`` and ``pooled_forecast`` for each series and each of the months after ``months``."""
     correction = weighted_total(list(FEATURES.values()), model.select(*FEATURES).first())
-    return _examples(series, keep, months, [len(months)], ahead).selectExpr(*keep, "ahead", f"typical + {correction} AS pooled_forecast")
+    return _examples(series, keep, months, [len(months)], ahead).selectExpr(
+        *keep, "ahead", f"typical + {correction} AS pooled_forecast"
+    )
 
 
 def _examples(series: DataFrame, keep: Sequence[str], months: Months, origins: Sequence[int], ahead: int) -> DataFrame:

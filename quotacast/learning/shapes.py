@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotacast.functions.amounts import differences, double, mean, named, root_mean_square, total
+from quotacast.functions.frames import aggregate, computed_once
 from quotacast.functions.months import Months
 from quotacast.operators.joins import lookup
-from quotacast.operators.series import aggregate
 from quotacast.session import materialize_measuring
 
 # A series that varies less than this is flat and has no shape.
@@ -27,13 +27,12 @@ def with_shape(series: DataFrame, keys: Sequence[str], months: Months) -> DataFr
     """The keys and ``shape`` of each series that varies: an array of its months as standard scores."""
     departures = differences(months.columns(), ["centre"] * len(months))
     steps = double(_SHAPE_STEPS)
-    scores = f"transform(array({', '.join(months.columns())}), revenue -> rint((revenue - centre) / deviation * {steps}) / {steps})"
-    return (
-        series.selectExpr("*", f"{mean(months.columns())} AS centre")
-        .selectExpr("*", f"explode(array({root_mean_square(departures)})) AS deviation")
-        .where(f"deviation >= {double(_LEAST_DEVIATION)}")
-        .selectExpr(*keys, f"{scores} AS shape")
+    score = f"revenue -> rint((revenue - centre) / deviation * {steps}) / {steps}"
+    centred = series.selectExpr("*", f"{mean(months.columns())} AS centre")
+    varying = computed_once(centred, "deviation", F.expr(root_mean_square(departures))).where(
+        F.col("deviation") >= _LEAST_DEVIATION
     )
+    return varying.selectExpr(*keys, f"transform(array({', '.join(months.columns())}), {score}) AS shape")
 
 
 def assign_clusters(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
@@ -42,7 +41,9 @@ def assign_clusters(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFram
     distinct, found = materialize_measuring(aggregate(shapes, ["shape"], "count(*) AS weight"), shapes="count(*)")
     if found["shapes"] < 2:
         return shapes.selectExpr("*", "0 AS cluster_id")
-    k_means = KMeans(k=min(clusters, found["shapes"]), weightCol="weight", predictionCol="cluster_id", seed=seed, tol=_SETTLED)
+    k_means = KMeans(
+        k=min(clusters, found["shapes"]), weightCol="weight", predictionCol="cluster_id", seed=seed, tol=_SETTLED
+    )
     model = k_means.fit(distinct.withColumn("features", features))
     return model.transform(shapes.withColumn("features", features)).drop("features")
 

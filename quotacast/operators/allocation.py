@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotacast.functions.amounts import NEGLIGIBLE, finite, named, positive_or_zero, ratio, sum_or_zero, total
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
 from quotacast.operators.joins import join_on, lookup
-from quotacast.operators.series import aggregate, from_wide
+from quotacast.operators.series import from_wide
 
 # Aggregate: the goal of a group that the goal table may list several times.
 LARGEST_GOAL = f"max({finite('goal')})"
@@ -90,7 +91,7 @@ def with_shares(forecast: DataFrame, goals: DataFrame, group: Sequence[str]) ->
 
 
 def month_shares(history: DataFrame, by: Sequence[str], months: Months, horizon: Months) -> DataFrame:
-    """For each ``by``, a ``share_YYYY_MM`` of the horizon that follows its revenue by calendar month.
+    """For each ``by``, a ``month_share_YYYY_MM`` of the horizon that follows its revenue by calendar month.
 
     Calendar months with no positive revenue get nothing, and if none has any all get the same.
     """
@@ -102,5 +103,5 @@ def month_shares(history: DataFrame, by: Sequence[str], months: Months, horizon:
     weighted = from_wide(history, by, months).selectExpr(*by, *named(map(positive_or_zero, same_month), weights))
     shares = (ratio(weight, "weight_total", otherwise=f"1D / {len(horizon)}") for weight in weights)
     return weighted.selectExpr("*", f"{total(weights)} AS weight_total").selectExpr(
-        *by, *named(shares, horizon.columns("share"))
+        *by, *named(shares, horizon.columns("month_share"))
     )

@@ -21,11 +21,12 @@ from quotacast.functions.amounts import (
     sum_or_zero,
 )
 from quotacast.functions.batched import per_series
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
 from quotacast.operators.holt import LINEAR, HoltLinear, clamped_ahead, line_ahead
 from quotacast.operators.holt_winters import HoltWinters
 from quotacast.operators.ranking import mark_first, uniform_hash
-from quotacast.operators.series import aggregate, has_revenue, to_long
+from quotacast.operators.series import has_revenue, to_long
 
 HELD_OUT = 3
 # Holding months back from a two-year history leaves too few for two yearly seasons.
@@ -46,7 +47,9 @@ def linear_errors(history: DataFrame, keys: Sequence[str], months: Months, held_
     """The linear method's ``rmse`` for each series in raw wide rows; only models and test months are shuffled."""
     train, test = months.hold_out(held_out)
     actuals = named((sum_or_zero(finite_or_zero(month)) for month in test.columns()), test.columns())
-    return LINEAR.fit_rows(history, keys, train, *actuals).selectExpr(*keys, f"{rmse(line_ahead(held_out), test)} AS rmse")
+    return LINEAR.fit_rows(history, keys, train, *actuals).selectExpr(
+        *keys, f"{rmse(line_ahead(held_out), test)} AS rmse"
+    )
 
 
 def with_holdout(
@@ -139,7 +142,9 @@ def search_weights(
     """
     pairs = list(itertools.product(sorted(percents), repeat=2))
     length = len(months)
-    to_errors = np.hstack([_error_map(HoltLinear(a / 100, b / 100), length, length - held_out, held_out) for a, b in pairs])
+    to_errors = np.hstack(
+        [_error_map(HoltLinear(a / 100, b / 100), length, length - held_out, held_out) for a, b in pairs]
+    )
 
     def score(revenue: np.ndarray) -> dict[str, np.ndarray]:
         return {"rmse": np.sqrt(np.square(revenue @ to_errors).reshape(len(revenue), -1, held_out).mean(axis=2))}
@@ -189,7 +194,9 @@ def accuracy_by_horizon(series: DataFrame, group: Sequence[str], train: Months,
     booked = train.following(ahead)
     models = LINEAR.with_state(series, train).selectExpr("*", f"{has_revenue(train)} AS foreseen")
     horizons = [str(step) for step in range(1, ahead + 1)]
-    rows = to_long(models, [*group, "foreseen"], booked, horizon=horizons, expected=clamped_ahead(ahead), revenue=booked.columns())
+    rows = to_long(
+        models, [*group, "foreseen"], booked, horizon=horizons, expected=clamped_ahead(ahead), revenue=booked.columns()
+    )
     sums = aggregate(
         rows,
         [*group, "horizon"],

@@ -42,7 +42,9 @@ def decompose(series: DataFrame, keys: Sequence[str], months: Months, period: in
         trend = np.pad(revenue @ to_trend, ((0, 0), (reach, reach)), constant_values=np.nan)
         return {"trend": trend, "seasonal": revenue @ to_seasonal}
 
-    parts = series.withColumn("parts", per_series(split, months.columns(), "trend array<double>, seasonal array<double>"))
+    parts = series.withColumn(
+        "parts", per_series(split, months.columns(), "trend array<double>, seasonal array<double>")
+    )
     rows = _by_month(parts, keys, months, "parts.trend[offset] AS trend", "parts.seasonal[offset] AS seasonal")
     return rows.selectExpr("*", "revenue - trend - seasonal AS residual")
 
@@ -74,7 +76,8 @@ def anomalies(
     def find(revenue: np.ndarray) -> dict[str, np.ndarray]:
         errors = revenue @ to_errors
         sigma = np.sqrt(np.square(errors).mean(axis=1))
-        return {"sigma": sigma, "surprise": np.where(np.abs(errors) > sigmas * sigma[:, None] + HALF_CENT, errors, np.nan)}
+        stands_out = np.abs(errors) > sigmas * sigma[:, None] + HALF_CENT
+        return {"sigma": sigma, "surprise": np.where(stands_out, errors, np.nan)}
 
     fits = series.withColumn("fit", per_series(find, months.columns(), "sigma double, surprise array<double>"))
     rows = _by_month(fits, keys, months, "fit.surprise[offset] AS surprise", "fit.sigma").where("surprise IS NOT NULL")

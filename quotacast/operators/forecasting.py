@@ -19,11 +19,12 @@ from quotacast.functions.amounts import (
     total,
 )
 from quotacast.functions.batched import per_series
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
 from quotacast.operators.holt import LINEAR, HoltLinear, line_ahead
 from quotacast.operators.holt_winters import SEASONAL, HoltWinters
 from quotacast.operators.joins import join_on, lookup
-from quotacast.operators.series import aggregate, clamp_negative, to_long
+from quotacast.operators.series import clamp_negative, to_long
 
 Method = HoltLinear | HoltWinters
 
@@ -63,7 +64,9 @@ def intervals(
     """One row per series and month ahead: the linear forecast, its standard error and a 95% range."""
     degrees_of_freedom = len(months) - 2
     errors = [f"sqrt(sse * {double(growth / degrees_of_freedom)})" for growth in method.variance_growth(ahead)]
-    rows = to_long(method.with_fit(series, months), keys, months.following(ahead), forecast=line_ahead(ahead), std_error=errors)
+    rows = to_long(
+        method.with_fit(series, months), keys, months.following(ahead), forecast=line_ahead(ahead), std_error=errors
+    )
     reach = f"{double(_NORMAL_95)} * std_error"
     return rows.selectExpr("*", f"forecast - {reach} AS lower_95", f"forecast + {reach} AS upper_95")
 
@@ -90,9 +93,8 @@ def croston(series: DataFrame, keys: Sequence[str], months: Months, weight: floa
         series.selectExpr("*", f"{sale_months} AS sale_months")
         .where(F.col("sale_months").isin(*range(1, len(months) // 2 + 1)))
         .withColumn("last", F.aggregate(sales, before_any_sale, step))
-        .selectExpr(
-            *keys, "sale_months", "last.size AS sale_size", "last.gap AS sale_gap", "last.size / last.gap AS monthly_forecast"
-        )
+        .selectExpr(*keys, "sale_months", "last.size AS sale_size", "last.gap AS sale_gap")
+        .selectExpr("*", "sale_size / sale_gap AS monthly_forecast")
     )
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 
 from quotacast.functions.amounts import double, named, non_negative, sum_or_zero, total, weighted_total
 from quotacast.functions.batched import per_series
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
 from quotacast.functions.smoothing import extrapolate, least_squares_starts, smooth
-from quotacast.operators.series import aggregate, fill_missing, with_month_offset
+from quotacast.operators.series import fill_missing, with_month_offset
 
 STATE = ("level", "trend")
 
@@ -73,7 +74,9 @@ class HoltLinear:
 
         Facts dated outside ``months`` keep their key in the result but carry no weight.
         """
-        return aggregate(with_month_offset(facts, months), keys, *named(self.state_of_facts(months), STATE), *aggregates)
+        return aggregate(
+            with_month_offset(facts, months), keys, *named(self.state_of_facts(months), STATE), *aggregates
+        )
 
     def state_of_facts(self, months: Months, where: str = "true") -> list[str]:
         """Aggregates for `fit_facts`: the level and trend from the facts that satisfy ``where``."""

@@ -107,7 +107,8 @@ def _fitter(length: int, period: int, grid: tuple[float, ...], ahead: int) -> Ke
         revenue = np.where(active[:, None], revenue, 0.0)
         departures = revenue[active] @ to_departures
         sse = (departures[:, left] * departures[:, right]) @ to_sse
-        tied = sse.min(axis=1) * (1 + _TIE_SHARE_OF_ERROR) + _TIE_SHARE_OF_REVENUE * np.square(revenue[active]).sum(axis=1)
+        residue = _TIE_SHARE_OF_REVENUE * np.square(revenue[active]).sum(axis=1)
+        tied = sse.min(axis=1) * (1 + _TIE_SHARE_OF_ERROR) + residue
         best = np.zeros(len(revenue), dtype=int)
         best[active] = np.argmax(sse <= tied[:, None], axis=1)
         start = (revenue[:, None, :] @ to_start[best])[:, 0]

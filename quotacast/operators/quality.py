@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotacast.functions.amounts import HALF_CENT, finite, finite_or_zero, largest_size, named, sum_or_zero, total
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
 from quotacast.operators.allocation import group_goals
 from quotacast.operators.joins import join_on
-from quotacast.operators.series import aggregate, from_wide, has_revenue, to_long
+from quotacast.operators.series import from_wide, has_revenue, to_long
 
 
 def profile_months(history: DataFrame, months: Months) -> DataFrame:
@@ -34,7 +35,9 @@ def zero_series(history: DataFrame, keys: Sequence[str], months: Months) -> Data
     """The series without revenue, and whether their cells are all missing, all zero, or cancel out."""
     sized = history.selectExpr("*", f"{largest_size([finite(cell) for cell in months.columns()])} AS largest_cell")
     series = from_wide(sized, keys, months, "count(*) AS history_rows", "max(largest_cell) AS largest_cell")
-    reason = "CASE WHEN largest_cell IS NULL THEN 'all_missing' WHEN largest_cell = 0 THEN 'all_zero' ELSE 'rows_cancel' END"
+    reason = """CASE WHEN largest_cell IS NULL THEN 'all_missing'
+                     WHEN largest_cell = 0 THEN 'all_zero'
+                     ELSE 'rows_cancel' END"""
     return series.where(f"NOT {has_revenue(months)}").selectExpr(*keys, "history_rows", f"{reason} AS reason")
 
 
@@ -59,7 +62,9 @@ def reconcile(history: DataFrame, facts: DataFrame, keys: Sequence[str], months:
     def side(series: DataFrame, name: str) -> DataFrame:
         return series.selectExpr(*keys, f"true AS in_{name}", *named(months.columns(), months.columns(name)))
 
-    status = "CASE WHEN in_fact IS NULL THEN 'only_history' WHEN in_history IS NULL THEN 'only_facts' ELSE 'differs' END"
+    status = """CASE WHEN in_fact IS NULL THEN 'only_history'
+                     WHEN in_history IS NULL THEN 'only_facts'
+                     ELSE 'differs' END"""
     both = join_on(side(history, "history"), side(facts, "fact"), keys, "full").selectExpr("*", f"{status} AS status")
     revenue = {f"{name}_revenue": months.columns(name) for name in ("history", "fact")}
     rows = to_long(both, [*keys, "status"], months, **revenue).fillna(0.0, list(revenue))

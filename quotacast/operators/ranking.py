@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotacast.functions.frames import aggregate
 from quotacast.operators.joins import join_on, lookup_measuring
-from quotacast.operators.series import aggregate
 from quotacast.session import materialize
 
 # The size of a histogram, and so the most rows that one group puts into a window.

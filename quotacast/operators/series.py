@@ -13,15 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotacast.functions.amounts import NEGLIGIBLE, finite_or_zero, largest_size, named, non_negative, sum_or_zero
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
 from quotacast.operators.joins import join_on, lookup
 
 
-def aggregate(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Group by ``keys`` and evaluate SQL ``aggregates``, each of the form ``... AS name``."""
-    return frame.groupBy(*keys).agg(*map(F.expr, aggregates))
-
-
 def fill_missing(frame: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Replace null, NaN and infinite amounts by 0."""
     return frame.withColumns({amount: F.expr(finite_or_zero(amount)) for amount in amounts})
@@ -51,10 +47,19 @@ def from_facts(facts: DataFrame, keys: Sequence[str], months: Months) -> DataFra
     return aggregate(with_month_offset(facts, months), keys, *named(sums, months.columns()))
 
 
-def to_long(frame: DataFrame, keep: Sequence[str], months: Months, **measures: Sequence[str]) -> DataFrame:
-    """One row per row and month: ``keep``, ``month_start``, and each measure's SQL value for the month."""
-    fields = {"month_start": [f"DATE'{month}'" for month in months], **measures}
-    cells = (f"struct({', '.join(named(values, fields))})" for values in zip(*fields.values(), strict=True))
+def to_long(
+    frame: DataFrame, keep: Sequence[str], months: Months, *measures: str, **values: Sequence[str]
+) -> DataFrame:
+    """One row per row and month: ``keep``, ``month_start``, and a column for each measure and value.
+
+    A measure is read from its ``<measure>_YYYY_MM`` columns; a value is given as SQL for each month.
+    """
+    fields = {
+        "month_start": [f"DATE'{month}'" for month in months],
+        **{measure: months.columns(measure) for measure in measures},
+        **values,
+    }
+    cells = (f"struct({', '.join(named(cell, fields))})" for cell in zip(*fields.values(), strict=True))
     return frame.selectExpr(*keep, f"inline(array({', '.join(cells)}))")
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotacast.functions.amounts import HALF_CENT, named
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
 from quotacast.keys import FACT_SERIES, GROUP, SERIES
 from quotacast.operators import backtest
 from quotacast.operators.backtest import BACKTEST_SEASONAL, HELD_OUT
 from quotacast.operators.holt import LINEAR
 from quotacast.operators.ranking import top_per_group
-from quotacast.operators.series import aggregate, from_facts, from_wide, to_long
+from quotacast.operators.series import from_facts, from_wide, to_long
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.plans.forecasts import history_series
 from quotacast.session import materialize, materialize_measuring, work_folder
@@ -98,11 +99,10 @@ def worst_backtest_overlay(
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """The approximate median and tail of the linear method's backtest errors in each group."""
-    percents = (50, 90, 99)
     errors = backtest.linear_errors(Inputs(spark, data_dir, calendar).history(), SERIES, calendar.history)
-    sketch = f"percentile_approx(rmse, array({', '.join(str(percent / 100) for percent in percents)}), {_QUANTILE_ACCURACY})"
-    return aggregate(errors, GROUP, "count(*) AS series_count", f"{sketch} AS quantiles").selectExpr(
-        "* EXCEPT (quantiles)", *(f"quantiles[{place}] AS rmse_p{percent}" for place, percent in enumerate(percents))
+    quantiles = f"percentile_approx(rmse, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS quantiles"
+    return aggregate(errors, GROUP, "count(*) AS series_count", quantiles).selectExpr(
+        *GROUP, "series_count", "quantiles[0] AS rmse_p50", "quantiles[1] AS rmse_p90", "quantiles[2] AS rmse_p99"
     )
 
 
@@ -119,5 +119,7 @@ def forecast_accuracy_by_horizon(
     spark: SparkSession, data_dir: str, booked_months: int = 6, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The year-end forecasts against the revenue booked since, by group and by months ahead."""
-    series = from_facts(Inputs(spark, data_dir, calendar).facts(), FACT_SERIES, calendar.history.extended(booked_months))
+    series = from_facts(
+        Inputs(spark, data_dir, calendar).facts(), FACT_SERIES, calendar.history.extended(booked_months)
+    )
     return backtest.accuracy_by_horizon(series, ["bu_region_id"], calendar.history, booked_months)

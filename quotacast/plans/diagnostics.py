@@ -49,7 +49,9 @@ def repeated_series_keys(spark: SparkSession, data_dir: str, calendar: PlanCalen
     return quality.repeated_keys(Inputs(spark, data_dir, calendar).history(), SERIES, calendar.history)
 
 
-def history_fact_reconciliation(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
+def history_fact_reconciliation(
+    spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The series and months in which the wide history and the fact table disagree."""
     inputs, months = Inputs(spark, data_dir, calendar), calendar.history
     facts = Dimensions.read(inputs).named_series(inputs.facts().where(months.contain("revenue_date")), months)

@@ -49,8 +49,9 @@ def holt_winters_models(
 ) -> DataFrame:
     """Fit and store the seasonal model of every series with revenue: weights, starting state, error and forecasts."""
     fields = ["alpha", "beta", "gamma", "start_level", "start_trend", "start_season", "sse", "forecasts"]
+    models = _fitted(history_series(spark, data_dir, calendar), SEASONAL, calendar, fields)
     store = Store(spark, output_dir)
-    store.commit(SEASONAL_MODELS.replace(_fitted(history_series(spark, data_dir, calendar), SEASONAL, calendar, fields)))
+    store.commit(SEASONAL_MODELS.replace(models))
     return store.read(SEASONAL_MODELS)
 
 
@@ -71,7 +72,9 @@ def monthly_model_update(
     facts, store = Inputs(spark, data_dir, calendar).facts(), Store(spark, output_dir)
     start_models(store, facts, calendar.history)
     advance_models(store, facts, through=calendar.history.extended(closed_months).last)
-    return store.read(ROLLING_MODELS).selectExpr(*FACT_SERIES, *_FINAL_STATE, f"{non_negative('level + trend')} AS next_forecast")
+    return store.read(ROLLING_MODELS).selectExpr(
+        *FACT_SERIES, *_FINAL_STATE, f"{non_negative('level + trend')} AS next_forecast"
+    )
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -93,7 +96,9 @@ def segment_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalendar
     """Monthly forecasts by region, industry and account size, beside the same month of the year before."""
     months = calendar.history
     segments = LINEAR.with_state(from_wide(Inputs(spark, data_dir, calendar).history(), SEGMENT, months), months)
-    return to_long(segments, SEGMENT, calendar.horizon, forecast=clamped_ahead(12), prior_year=calendar.last_year.columns())
+    return to_long(
+        segments, SEGMENT, calendar.horizon, forecast=clamped_ahead(12), prior_year=calendar.last_year.columns()
+    )
 
 
 def intermittent_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -111,6 +116,7 @@ def forecast_blend_weights(spark: SparkSession, data_dir: str, calendar: PlanCal
     """Monthly forecasts that blend the trend with last year's months, by a weight learned for each product."""
     months, horizon = calendar.history, calendar.horizon
     series = materialize(history_series(spark, data_dir, calendar))
-    blended = forecasting.with_blend(series, forecasting.blend_weights(series, ["product"], months), ["product"], months)
-    rows = to_long(blended, [*SERIES, "linear_weight"], horizon, forecast=horizon.columns("forecast"))
+    weights = forecasting.blend_weights(series, ["product"], months)
+    blended = forecasting.with_blend(series, weights, ["product"], months)
+    rows = to_long(blended, [*SERIES, "linear_weight"], horizon, "forecast")
     return rows.select(*SERIES, "month_start", "linear_weight", "forecast")

@@ -22,7 +22,7 @@ SHAPE_CLUSTERS = Table("shape_clusters")
 def pooled_forecast_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Train and store one model for all series, and put its held-out forecasts beside the linear ones and the actuals."""
+    """Train and store one model for all series, and show its held-out forecasts beside the linear ones."""
     train, test = calendar.history.hold_out(HELD_OUT)
     series, store = materialize(history_series(spark, data_dir, calendar)), Store(spark, output_dir)
     store.commit(POOLED_MODEL.replace(pooled.train(series, train, HELD_OUT)))
@@ -55,7 +55,9 @@ def lapse_risk_model(
     spark: SparkSession, data_dir: str, outcome_months: int = 6, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """For series active at year end: the risk, as judged then, of no sale in the months after, and what came of it."""
-    series = from_facts(Inputs(spark, data_dir, calendar).facts(), FACT_SERIES, calendar.history.extended(outcome_months))
+    series = from_facts(
+        Inputs(spark, data_dir, calendar).facts(), FACT_SERIES, calendar.history.extended(outcome_months)
+    )
     return lapses.with_risk(lapses.lapse_examples(series, FACT_SERIES, calendar.history, outcome_months))
 
 
@@ -64,5 +66,7 @@ def cold_start_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalend
     months, details = calendar.history, ("industry", "account_size")
     history = Inputs(spark, data_dir, calendar).history()
     series = from_wide(history, SERIES, months, *(f"min({detail}) AS {detail}" for detail in details))
-    estimated = cold_start.with_estimate(cold_start.starters_and_blanks(series, months), ["region", "bu", "product", *details])
+    estimated = cold_start.with_estimate(
+        cold_start.starters_and_blanks(series, months), ["region", "bu", "product", *details]
+    )
     return estimated.drop(*details)

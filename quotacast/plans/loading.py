@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotacast.functions.amounts import finite, sum_or_zero
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
 from quotacast.keys import GROUP
 from quotacast.operators.dimensions import Dimensions
 from quotacast.operators.joins import join_on
-from quotacast.operators.series import aggregate
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.sources.sheets import revenue_lines
 from quotacast.sources.store import Store, Table

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import format_month_label
 from quotacast.keys import GROUP, SERIES
 from quotacast.operators import allocation, backtest
@@ -12,7 +13,7 @@ from quotacast.operators.dimensions import Dimensions
 from quotacast.operators.forecasting import Method, forecast
 from quotacast.operators.holt import LINEAR, with_forecast_total
 from quotacast.operators.holt_winters import SEASONAL
-from quotacast.operators.series import aggregate, to_long
+from quotacast.operators.series import to_long
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.plans.forecasts import history_series
 from quotacast.session import materialize
@@ -46,13 +47,13 @@ def forecast_all_series(
 def holt_linear_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """The linear-trend forecast by series and month, negatives kept."""
     forecasts = forecast_all_series(spark, data_dir, LINEAR, clamp=False, calendar=calendar)
-    return to_long(forecasts, SERIES, calendar.horizon, forecast=calendar.horizon.columns("forecast"))
+    return to_long(forecasts, SERIES, calendar.horizon, "forecast")
 
 
 def holt_winters_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """The seasonal forecast by series and month, negatives kept."""
     forecasts = forecast_all_series(spark, data_dir, SEASONAL, clamp=False, calendar=calendar)
-    return to_long(forecasts, SERIES, calendar.horizon, forecast=calendar.horizon.columns("forecast"))
+    return to_long(forecasts, SERIES, calendar.horizon, "forecast")
 
 
 def annual_total(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -63,7 +64,9 @@ def annual_total(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DE
 
 def attach_goals(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each series' yearly forecast with its group's goal, which is 0 if the group has none."""
-    return allocation.attach_goals(annual_total(spark, data_dir, calendar), Inputs(spark, data_dir, calendar).goals(), GROUP)
+    return allocation.attach_goals(
+        annual_total(spark, data_dir, calendar), Inputs(spark, data_dir, calendar).goals(), GROUP
+    )
 
 
 def group_totals(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -76,7 +79,7 @@ def allocate_to_goal(spark: SparkSession, data_dir: str, calendar: PlanCalendar
     """The main plan's forecast and target by series and month, without publishing any report."""
     horizon, forecasts = calendar.horizon, materialize(forecast_all_series(spark, data_dir, calendar=calendar))
     plan = allocation.allocate_months(forecasts, Inputs(spark, data_dir, calendar).goals(), GROUP, horizon)
-    return to_long(plan, SERIES, horizon, forecast=horizon.columns("forecast"), target=horizon.columns("target"))
+    return to_long(plan, SERIES, horizon, "forecast", "target")
 
 
 def holdout_split(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -95,4 +98,6 @@ def series_rmse(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEF
 
 def total_error_by_method(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each method's backtest errors, summed over all series."""
-    return aggregate(series_rmse(spark, data_dir, calendar), ["method"], "count(*) AS series_count", "sum(rmse) AS total_error")
+    return aggregate(
+        series_rmse(spark, data_dir, calendar), ["method"], "count(*) AS series_count", "sum(rmse) AS total_error"
+    )

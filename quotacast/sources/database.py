@@ -20,7 +20,7 @@ SETTING_PREFIX = "spark.quotacast.jdbc."
 # An optional column of evenly spread numbers, by which a table with skewed keys is read in equal parts.
 SLICE_COLUMN = "read_slice"
 _SLICES = 1 << 16
-_INSERT_BATCH_ROWS = 5000
+_BATCH_ROWS = 5000
 # The SQL state with which Derby reports that a database was closed.
 _DERBY_CLOSED = "08006"
 
@@ -81,12 +81,13 @@ class Database:
         ]
         if sliced:
             columns.append(f"int(pmod(xxhash64(*), {_SLICES})) AS {SLICE_COLUMN}")
-        options = {"batchsize": _INSERT_BATCH_ROWS, "numPartitions": self.connections, **self.options}
+        options = {"batchsize": _BATCH_ROWS, "numPartitions": self.connections, **self.options}
         writer = rows.selectExpr(*columns).write.format("jdbc").options(**options)
         writer.options(url=self.url, dbtable=table).mode("append").save()
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(fetchsize=_INSERT_BATCH_ROWS).options(url=self.url, **self.options)
+        options = {"fetchsize": _BATCH_ROWS, **self.options}
+        return self.spark.read.format("jdbc").options(url=self.url, **options)
 
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")

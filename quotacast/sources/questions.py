@@ -12,7 +12,9 @@ from quotacast.sources.tables import GOAL_TABLE, HISTORY_TABLE, Inputs
 REVENUE_TABLES = (HISTORY_TABLE, GOAL_TABLE, "revenue_facts", "dim_product", "dim_bu", "dim_region", "dim_bu_region")
 
 
-def run_query(inputs: Inputs, text: str | None, parameters: dict[str, Any] | list[Any] | None = None) -> DataFrame | None:
+def run_query(
+    inputs: Inputs, text: str | None, parameters: dict[str, Any] | list[Any] | None = None
+) -> DataFrame | None:
     """Answer Spark SQL ``text`` from files or a database, or return None if there is no text.
 
     ``parameters`` are bound to ``:name`` or ``?`` markers and are only ever values, never SQL.

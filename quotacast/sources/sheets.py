@@ -7,10 +7,11 @@ with an invalid header gives one row, ``bad_header``, and an empty sheet gives n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotacast.functions.csv_fields import PLAIN_DECIMAL, split_fields, split_lines
+from quotacast.functions.frames import computed_once
 from quotacast.functions.months import parse_month_label
 from quotacast.keys import HEADERS
 
@@ -59,7 +60,10 @@ def revenue_lines(sheets: DataFrame) -> DataFrame:
         "header_ok",
         "months",
         f"size(fields) <=> size(months) + {_DESCRIPTOR_COUNT} AS fields_ok",
-        *(f"get(fields, int(array_position(descriptors, '{header}')) - 1) AS {name}" for name, header in HEADERS.items()),
+        *(
+            f"get(fields, int(array_position(descriptors, '{header}')) - 1) AS {name}"
+            for name, header in HEADERS.items()
+        ),
         f"slice(fields, {_DESCRIPTOR_COUNT + 1}, size(fields)) AS amounts",
     )
     reason = (
@@ -68,7 +72,7 @@ def revenue_lines(sheets: DataFrame) -> DataFrame:
         .when(~F.col("master_account_id").rlike(_ACCOUNT), "bad_account")
         .when(~F.array_join("amounts", "\n").rlike(_AMOUNT_PER_LINE), "bad_amount")
     )
-    return _computed_once(lines, "reason", reason).withColumns(
+    return computed_once(lines, "reason", reason).withColumns(
         {
             "master_account_id": F.expr("if(reason IS NULL, try_cast(master_account_id AS bigint), NULL)"),
             "amounts": F.expr("if(reason IS NULL, amounts, NULL)"),
@@ -97,7 +101,9 @@ def goal_lines(sheets: DataFrame, plan_year: int) -> DataFrame:
         .when(~amount.rlike(rf"\A{PLAIN_DECIMAL}\z"), "bad_amount")
     )
     goal = F.when(reason.isNull(), amount.try_cast("double"))
-    return lines.select(*LINE_ORIGIN, region.alias("region"), bu.alias("bu"), goal.alias("goal"), reason.alias("reason"))
+    return lines.select(
+        *LINE_ORIGIN, region.alias("region"), bu.alias("bu"), goal.alias("goal"), reason.alias("reason")
+    )
 
 
 def rejected(lines: DataFrame) -> DataFrame:
@@ -107,10 +113,10 @@ def rejected(lines: DataFrame) -> DataFrame:
 
 def _with_header(sheets: DataFrame) -> DataFrame:
     """Add each sheet's ``lines``, the number of its first non-empty line, and that line's fields."""
-    split = _computed_once(sheets, "lines", split_lines(F.col("csv_text")))
+    split = computed_once(sheets, "lines", split_lines(F.col("csv_text")))
     first_line = F.get(F.array_remove("lines", ""), 0)
     numbered = split.withColumn("header_no", F.array_position("lines", first_line).cast("int"))
-    return _computed_once(numbered, "header", split_fields(first_line))
+    return computed_once(numbered, "header", split_fields(first_line))
 
 
 def _lines(sheets: DataFrame, *keep: str) -> DataFrame:
@@ -132,9 +138,4 @@ def _lines(sheets: DataFrame, *keep: str) -> DataFrame:
         .selectExpr("* EXCEPT (block_no, offset)", f"block_no * {_BLOCK_LINES} + offset + 1 AS line_no")
         .where("if(header_ok, line_no > header_no AND line != '', line_no = header_no)")
     )
-    return _computed_once(lines, "fields", split_fields(F.col("line")))
-
-
-def _computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which stops later filters from each recomputing it."""
-    return frame.select("*", F.explode(F.array(value)).alias(name))
+    return computed_once(lines, "fields", split_fields(F.col("line")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quotacast.operators.series import aggregate
+from quotacast.functions.frames import aggregate
 from quotacast.session import materialize
 from quotacast.sources.sheets import revenue_lines
 from quotacast.sources.store import Store, Table
@@ -22,7 +22,10 @@ def merge_accounts(store: Store, sheets: DataFrame) -> None:
     """
     if store.has(MERGED_SHEETS):
         sheets = sheets.join(store.read(MERGED_SHEETS), "sheet_id", "left_anti")
-    stamped = (f"if({detail} = '', NULL, struct(uploaded_at, sheet_id, line_no, {detail} AS value)) AS {detail}" for detail in _DETAILS)
+    stamped = (
+        f"if({detail} = '', NULL, struct(uploaded_at, sheet_id, line_no, {detail} AS value)) AS {detail}"
+        for detail in _DETAILS
+    )
     lines = revenue_lines(sheets).where("reason IS NULL").selectExpr(*ACCOUNTS.keys, "sheet_id", *stamped)
     latest = [f"max({detail}) AS {detail}" for detail in _DETAILS]
     accounts = aggregate(lines, ACCOUNTS.keys, *latest, "count(DISTINCT sheet_id) AS sheet_count")

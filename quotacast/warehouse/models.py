@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quotacast.functions.amounts import finite, named, sum_or_zero
+from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months, add_months, month_number
 from quotacast.keys import FACT_SERIES
 from quotacast.operators.holt import LINEAR, STATE
-from quotacast.operators.series import aggregate
 from quotacast.sources.store import Store, Table
 
 ROLLING_MODELS = Table("rolling_models")
@@ -31,7 +31,9 @@ def advance_models(store: Store, facts: DataFrame, through: date) -> None:
     """
     for months_back in reversed(range(month_number(through) - store.progress(ROLLING_MODELS.name))):
         month = add_months(through, -months_back)
-        booked = facts.where(Months(month, 1).contain("revenue_date")).selectExpr(*FACT_SERIES, f"{finite('revenue')} AS revenue")
+        booked = facts.where(Months(month, 1).contain("revenue_date")).selectExpr(
+            *FACT_SERIES, f"{finite('revenue')} AS revenue"
+        )
         amounts = [*STATE, "revenue"]
         rows = store.read(ROLLING_MODELS).unionByName(booked, allowMissingColumns=True)
         merged = aggregate(rows, FACT_SERIES, *named(map(sum_or_zero, amounts), amounts))

@@ -28,7 +28,9 @@ SEASON = [-30, -20, -10, 0, 10, 20, 30, 20, 10, 0, -10, -20]
 
 def write_table(folder, table, rows):
     schema = Inputs(None, folder).schema(table)
-    columns = {name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(schema.items())}
+    columns = {
+        name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(schema.items())
+    }
     pq.write_table(pa.table(columns), f"{folder}/{table}.parquet")
 
 
@@ -78,19 +80,41 @@ def history_rows():
         history_row("South", "Cancelling", 1, "Plus", [3.0 * t for t in range(1, 25)]),
         history_row("South", "Cancelling", 2, "Minus", [-3.0 * t for t in range(1, 25)]),
         *(history_row("South", "Refunds", account, "Plus", noisy(30)) for account in range(3)),
-        *(history_row("South", "Cloud", account, rng.choice(["Core", "Plus"]), noisy(10 + account**2)) for account in range(30)),
+        *(
+            history_row("South", "Cloud", account, rng.choice(["Core", "Plus"]), noisy(10 + account**2))
+            for account in range(30)
+        ),
     ]
 
 
 def fact_rows():
     rng = random.Random(11)
     rows = []
-    for account, product, group in [(1, 1, 1), (2, 1, 1), (None, 1, 1), (3, 2, 2), (3, 3, 2), (4, 4, 1), (5, 99, 1), (6, 1, 99), (7, 1, 3), (1, 1, 4), (8, 1, 5)]:
+    for account, product, group in [
+        (1, 1, 1),
+        (2, 1, 1),
+        (None, 1, 1),
+        (3, 2, 2),
+        (3, 3, 2),
+        (4, 4, 1),
+        (5, 99, 1),
+        (6, 1, 99),
+        (7, 1, 3),
+        (1, 1, 4),
+        (8, 1, 5),
+    ]:
         for offset in range(-2, 33):
             month = add_months(date(2016, 1, 1), offset)
             loaded = datetime.combine(add_months(month, rng.choice([1, 1, 1, 4])), datetime.min.time())
             amount = rng.choice([None, nan, inf, 0.0, -25.0, *(round(rng.uniform(50, 400), 2) for _ in range(15))])
-            row = (account, product, group, amount, month.replace(day=rng.choice([1, 1, 17])), loaded + timedelta(days=rng.randrange(12)))
+            row = (
+                account,
+                product,
+                group,
+                amount,
+                month.replace(day=rng.choice([1, 1, 17])),
+                loaded + timedelta(days=rng.randrange(12)),
+            )
             rows += [row] * rng.choice([0, 1, 1, 1, 2])
     rows.append((9, 1, 1, 70.0, date(2019, 3, 1), datetime(2019, 4, 1)))
     rows.append((10, 1, 1, 55.0, date(2018, 3, 1), datetime(2018, 4, 1)))
@@ -100,7 +124,11 @@ def fact_rows():
 
 
 def revenue_sheet_rows():
-    good = f"{HEADER},Rev_2017_11,Rev_2017_12\nNorth,1,Acme,Retail,Small,Core,Cloud,10,20.5\nSouth,3,Bolt,,Large,Plus,Cloud,,-4\n"
+    good = (
+        f"{HEADER},Rev_2017_11,Rev_2017_12\n"
+        "North,1,Acme,Retail,Small,Core,Cloud,10,20.5\n"
+        "South,3,Bolt,,Large,Plus,Cloud,,-4\n"
+    )
     dirty = "\r\n".join(
         [
             f"{BOM}",
@@ -125,7 +153,9 @@ def revenue_sheet_rows():
             f'Cloud,Core,North,Small,Retail,"{'x,""' * 5000}",22,3,4',
         ]
     )
-    long = f"{HEADER},Rev_2018_07\n" + "".join(f"South,{line % 7},Name {line},,,Core,Cloud,{line if line % 97 else 'x'}\n" for line in range(700))
+    long = f"{HEADER},Rev_2018_07\n" + "".join(
+        f"South,{line % 7},Name {line},,,Core,Cloud,{line if line % 97 else 'x'}\n" for line in range(700)
+    )
     texts = [
         good,
         dirty,
@@ -141,7 +171,10 @@ def revenue_sheet_rows():
         "",
     ]
     days = [5, 5, 6, 1, 1, 1, 1, 1, 1, 2, 9, 9]
-    return [(number, f"office/{number % 3}.csv", datetime(2018, 1, day), text) for number, (day, text) in enumerate(zip(days, texts), 1)]
+    return [
+        (number, f"office/{number % 3}.csv", datetime(2018, 1, day), text)
+        for number, (day, text) in enumerate(zip(days, texts), 1)
+    ]
 
 
 def goal_sheet_rows():
@@ -153,7 +186,10 @@ def goal_sheet_rows():
         "Region,BU,Headcount\nNorth,Cloud,3",
         "",
     ]
-    return [(number, "goals.csv", datetime(2017, 12, day), text) for number, (day, text) in enumerate(zip([9, 4, 4, 1, 20, 21], texts), 1)]
+    return [
+        (number, "goals.csv", datetime(2017, 12, day), text)
+        for number, (day, text) in enumerate(zip([9, 4, 4, 1, 20, 21], texts), 1)
+    ]
 
 
 def awkward_tables():
@@ -198,8 +234,24 @@ def awkward_tables():
         "nation": [(0, 0), (1, 1), (2, 9)],
         "customer": [(1, 0, "RETAIL"), (2, 0, "RETAIL"), (3, 1, None), (4, 2, "RETAIL")],
         "part": [(1, "STEEL"), (2, None)],
-        "orders": [(1, 1, date(2000, 11, 30)), (2, 2, date(1995, 1, 1)), (3, 3, date(2000, 12, 31)), (4, 4, date(2000, 1, 1)), (5, 1, None)],
-        "lineitem": [(1, 1, 100.0, 0.1), (1, 1, 100.0, 0.1), (1, 2, nan, 0.0), (2, 1, 50.0, 0.0), (3, 2, 80.0, 0.5), (3, 2, 80.0, None), (4, 1, 5.0, 0.0), (5, 1, 5.0, 0.0), (9, 1, 5.0, 0.0)],
+        "orders": [
+            (1, 1, date(2000, 11, 30)),
+            (2, 2, date(1995, 1, 1)),
+            (3, 3, date(2000, 12, 31)),
+            (4, 4, date(2000, 1, 1)),
+            (5, 1, None),
+        ],
+        "lineitem": [
+            (1, 1, 100.0, 0.1),
+            (1, 1, 100.0, 0.1),
+            (1, 2, nan, 0.0),
+            (2, 1, 50.0, 0.0),
+            (3, 2, 80.0, 0.5),
+            (3, 2, 80.0, None),
+            (4, 1, 5.0, 0.0),
+            (5, 1, 5.0, 0.0),
+            (9, 1, 5.0, 0.0),
+        ],
     }
 
 

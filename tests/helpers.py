@@ -48,10 +48,14 @@ def series_frame(spark, rows):
 def assert_same_rows(actual, expected):
     """The same columns, types and rows in any order, with amounts equal but for floating-point error."""
     actual, expected = (table.toArrow() if hasattr(table, "toArrow") else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     order = sorted(actual.schema.names, key=lambda name: actual.schema.field(name).type == "double")
     assert [column.null_count for column in actual] == [column.null_count for column in expected]
-    pd.testing.assert_frame_equal(in_order(actual, order), in_order(expected, order), check_exact=False, rtol=1e-9, atol=1e-6)
+    pd.testing.assert_frame_equal(
+        in_order(actual, order), in_order(expected, order), check_exact=False, rtol=1e-9, atol=1e-6
+    )
 
 
 def assert_close(actual, expected, atol=1e-6, rtol=1e-9):

@@ -29,7 +29,9 @@ def test_known_allocations(spark, clamp):
     rows = [(number, case[0], *map(float, case[1])) for number, case in enumerate(CASES)]
     forecasts = spark.createDataFrame(rows, "id int, unit string, january double, february double")
     units = {case[0] for case in CASES} - {"no goal"} | {"no series"}
-    goals = spark.createDataFrame([(unit, goal) for unit in units for goal in (200.0, 150.0, None)], "unit string, goal double")
+    goals = spark.createDataFrame(
+        [(unit, goal) for unit in units for goal in (200.0, 150.0, None)], "unit string, goal double"
+    )
     weights = clamp_negative(forecasts, ["january", "february"]) if clamp else forecasts
     targets = in_order(allocate(weights, goals, ["unit"], ["january", "february"], ["first", "second"]), ["id"])
     assert_close(targets[["first", "second"]], [case[3 if clamp else 2] for case in CASES])
@@ -61,7 +63,9 @@ def test_two_way_allocation_matches_scaling_series_by_series(spark, data_dir):
         sums = sum_by(series, keys, targets)
         return targets * aims / np.where(sums > 0, sums, 1)
 
-    goals, bases = counted(series.goal), counted(sum_by(series, ["product"], revenue_matrix(data_dir)[:, 12:].sum(axis=1)))
+    goals, bases = counted(series.goal), counted(
+        sum_by(series, ["product"], revenue_matrix(data_dir)[:, 12:].sum(axis=1))
+    )
     targets = scaled_to(counted(series.forecast_total), GROUP, goals)
     aims = targets.sum() * bases / bases[~series["product"].duplicated()].sum()
     for _ in range(20):
@@ -76,7 +80,9 @@ def test_best_method_plan_uses_each_series_backtest_winner(spark, data_dir):
     seasonal_wins = plan.rmse_linear - plan.rmse_seasonal > 0.001
     assert seasonal_wins.any() and (plan.method == np.where(seasonal_wins, "Holt-Winters", "Holt-Linear")).all()
 
-    seasonal = in_order(holt_winters_forecast(spark, data_dir), [*SERIES, "month_start"]).forecast.to_numpy().reshape(-1, 12)
+    seasonal = in_order(
+        holt_winters_forecast(spark, data_dir), [*SERIES, "month_start"]
+    ).forecast.to_numpy().reshape(-1, 12)
     forecasts = np.where(seasonal_wins, seasonal.clip(0).sum(axis=1), linear.forecast_total)
     totals = sum_by(plan, GROUP, forecasts)
     assert_close(plan.forecast_total, forecasts)

@@ -28,8 +28,12 @@ def test_both_methods_are_scored_on_the_held_out_months(spark, data_dir):
 
 def test_held_out_months_do_not_influence_the_forecasts(spark, awkward_dir):
     history = Inputs(spark, awkward_dir).history()
-    altered = history.withColumns({month: history.rev_2016_02 * 3 for month in ("rev_2017_10", "rev_2017_11", "rev_2017_12")})
-    assert_same_rows(*(backtests.score_methods(rows)[0].select(*SERIES, *SEASONAL_FORECASTS) for rows in (history, altered)))
+    altered = history.withColumns(
+        {month: history.rev_2016_02 * 3 for month in ("rev_2017_10", "rev_2017_11", "rev_2017_12")}
+    )
+    assert_same_rows(
+        *(backtests.score_methods(rows)[0].select(*SERIES, *SEASONAL_FORECASTS) for rows in (history, altered))
+    )
 
 
 def test_totals_are_sums_of_the_series_errors(spark, data_dir):
@@ -49,7 +53,9 @@ def test_totals_are_sums_of_the_series_errors(spark, data_dir):
 def test_overlay_shows_each_groups_worst_series(spark, data_dir):
     scores, linear = linear_scores(data_dir)
     scores["group_no"] = scores.groupby(list(GROUP), dropna=False, sort=False).ngroup()
-    ranked = scores[scores.rmse > 0.005].assign(cents=-scores.rmse.round(2)).sort_values(["group_no", "cents"], kind="stable")
+    ranked = scores[scores.rmse > 0.005].assign(cents=-scores.rmse.round(2)).sort_values(
+        ["group_no", "cents"], kind="stable"
+    )
     worst = ranked.groupby("group_no").head(5)
     overlay = in_order(backtests.worst_backtest_overlay(spark, data_dir), [*GROUP, "rank_no", "month_start"])
     assert overlay.line_name.tolist() == (["Train"] * 21 + ["Test"] * 3) * len(worst)
@@ -76,7 +82,9 @@ def test_error_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_a_fair_tenth_of_each_group_is_backtested(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sample = in_order(backtests.sampled_backtest(spark, data_dir), SERIES).assign(true_rmse=linear_scores(data_dir)[0].rmse)
+    sample = in_order(backtests.sampled_backtest(spark, data_dir), SERIES).assign(
+        true_rmse=linear_scores(data_dir)[0].rmse
+    )
     assert_close(sample.rmse, sample.true_rmse.where(sample.sample_weight.notna()))
     for _, group in sample.groupby(list(GROUP), dropna=False):
         drawn, median = group[group.sample_weight.notna()], group.true_rmse.median()

@@ -7,6 +7,7 @@ from quotacast.plans.loading import HISTORY_FACTS
 from quotacast.sources.database import embedded_database
 from quotacast.sources.store import Store
 from quotacast.sources.tables import GOAL_TABLE, HISTORY_TABLE, Inputs
+from quotacast.warehouse.facts import load_summary
 from tests.awkward_tables import GOAL_HEADER, HEADER
 
 MONTHS = ",".join(f"Rev_{year}_{month}" for year in (2016, 2017) for month in range(1, 13))
@@ -30,7 +31,19 @@ def target_sum(spark, report):
 
 def test_plan_from_csv_files(spark, history_csv, tmp_path, capsys):
     (tmp_path / "goals.csv").write_text(f"{GOAL_HEADER}\nNorth,Cloud,1200")
-    main(["plan", "--history-csv", history_csv, "--goal-csv", str(tmp_path / "goals.csv"), "-d", str(tmp_path), "-m", "w"])
+    main(
+        [
+            "plan",
+            "--history-csv",
+            history_csv,
+            "--goal-csv",
+            str(tmp_path / "goals.csv"),
+            "-d",
+            str(tmp_path),
+            "-m",
+            "w",
+        ]
+    )
     paths = printed(capsys)
     assert Path(paths["forecast"]).parent == tmp_path and paths["adjusted forecast"].endswith("_scenario4")
     assert target_sum(spark, paths["adjusted forecast"]) == pytest.approx(1200)
@@ -47,7 +60,9 @@ def test_plan_and_ingest_with_a_database(spark, awkward_dir, history_csv, tmp_pa
         main(["plan", "-d", str(tmp_path)])
         assert target_sum(spark, printed(capsys)["adjusted forecast"]) == pytest.approx(9000.01)
         main(["ingest", history_csv, "--table", "dim_product=product", "--table", "revenue_facts=revenue"])
-        assert database.read("revenue").groupBy("product_id", "bu_region_id").sum("revenue").collect() == [(1, 1, 249.0)]
+        assert database.read("revenue").groupBy(
+            "product_id", "bu_region_id"
+        ).sum("revenue").collect() == [(1, 1, 249.0)]
 
 
 def test_ingest_into_a_folder(spark, awkward_dir, history_csv, tmp_path):
@@ -55,19 +70,49 @@ def test_ingest_into_a_folder(spark, awkward_dir, history_csv, tmp_path):
     assert Store(spark, tmp_path / "store").read(HISTORY_FACTS).count() == 24
 
 
-def test_backtest_prints_each_methods_total(spark, history_csv, capsys):
-    main(["backtest", history_csv])
+def test_load_takes_each_upload_once_and_knows_added_spellings(spark, awkward_dir, tmp_path):
+    uploads, store = tmp_path / "uploads", str(tmp_path / "store")
+    uploads.mkdir()
+    main(["run", "product_dimension_extend", "--data", awkward_dir, "-d", store])
+    for name in ("first.csv", "sent again.csv"):
+        (uploads / name).write_text(f"{HEADER},Rev_2018_01\nNorth,1,,,,ÉLAN,Cloud,5\nNorth,x,,,,Core,Cloud,5", "utf-8")
+        main(["load", str(uploads), "--data", awkward_dir, "-d", store])
+    summary = load_summary(Store(spark, store)).drop("sheet_id").collect()
+    assert sorted(summary) == [("copy", 0, 0.0), ("loaded", 1, 5.0)]
+
+
+def test_query_binds_its_values(spark, awkward_dir, capsys):
+    main(["query", "SELECT count(*) * 111 AS goals FROM total_number WHERE bu = ?;", "Fading", "--data", awkward_dir])
+    assert "111" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("trial", [[], ["--first", "1"]])
+def test_backtest_prints_each_methods_total(spark, history_csv, capsys, trial):
+    main(["backtest", history_csv, *trial])
     assert printed(capsys) == {"Holt-Linear": "3.000000", "Holt-Winters": "3.000000"}
 
 
 def test_any_listed_job_can_be_run(spark, awkward_dir, tmp_path, capsys):
     main(["jobs"])
     assert "history_quality_profile" in printed(capsys)
-    main(["run", "history_quality_profile", "--data", awkward_dir, "--months", "6", "--result", str(tmp_path / "profile")])
+    main(
+        [
+            "run",
+            "history_quality_profile",
+            "--data",
+            awkward_dir,
+            "--months",
+            "6",
+            "--result",
+            str(tmp_path / "profile"),
+        ]
+    )
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 6
 
 
-@pytest.mark.parametrize("arguments", [["plan", "-m", "x"], ["plan"], ["run", "preview_history", "--data", ".", "--year", "2020"]])
+@pytest.mark.parametrize(
+    "arguments", [["plan", "-m", "x"], ["plan"], ["run", "preview_history", "--data", ".", "--year", "2020"]]
+)
 def test_bad_arguments_end_the_program(spark, arguments):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -33,7 +33,9 @@ def test_known_unit_root_statistics(spark, lags, statistic):
 
 def test_about_one_random_walk_in_twenty_passes_for_stationary(spark):
     series, months = series_frame(spark, np.random.default_rng(2).normal(size=(6000, 24)).cumsum(axis=1))
-    assert dickey_fuller(series, ["id"], months, lags=0).where("is_stationary").count() / 6000 == pytest.approx(0.05, abs=0.01)
+    assert dickey_fuller(
+        series, ["id"], months, lags=0
+    ).where("is_stationary").count() / 6000 == pytest.approx(0.05, abs=0.01)
 
 
 def regress(revenue, lags, observations):
@@ -77,7 +79,8 @@ def test_active_account_estimates_are_within_five_percent(spark, data_dir):
         SELECT product_id, month_start, count(*) AS purchase_rows, count(DISTINCT master_account_id) AS accounts_month,
                (SELECT count(DISTINCT master_account_id) FROM purchases AS earlier
                 WHERE earlier.product_id = purchases.product_id
-                  AND date_diff('month', earlier.month_start, purchases.month_start) BETWEEN 0 AND 11) AS accounts_12_months
+                  AND date_diff('month', earlier.month_start, purchases.month_start) BETWEEN 0 AND 11
+               ) AS accounts_12_months
         FROM purchases GROUP BY product_id, month_start
         """,
     )

@@ -29,7 +29,9 @@ def test_the_search_finds_the_best_weights_and_start_on_its_grid(spark):
     revenue = np.random.default_rng(3).normal(0, 10, (40, length)).cumsum(axis=1)
     least = np.full(len(revenue), np.inf)
     for alpha, beta, gamma in itertools.product(grid, repeat=3):
-        responses = [replay(np.zeros(length), alpha, beta, *unit[:2], gamma, unit[2:])[0] for unit in np.eye(period + 2)]
+        responses = [
+            replay(np.zeros(length), alpha, beta, *unit[:2], gamma, unit[2:])[0] for unit in np.eye(period + 2)
+        ]
         errors = replay(revenue.T, alpha, beta, 0, 0, gamma, np.zeros(period))[0]
         start = np.linalg.lstsq(np.column_stack(responses), -errors, rcond=1e-10)[0]
         least = np.minimum(least, np.square(errors + np.column_stack(responses) @ start).sum(axis=0))
@@ -68,7 +70,9 @@ def test_stored_models_replay_and_beat_a_coarse_grid(spark, data_dir):
         errors = replay(by_month, alpha, beta, 0, slope, gamma, effects)[0]
         assert (models.sse <= np.square(errors).sum(axis=0) + 1e-6).all()
 
-    monthly = in_order(holt_winters_forecast(spark, data_dir), [*SERIES, "month_start"]).forecast.to_numpy().reshape(-1, 12)
+    monthly = in_order(
+        holt_winters_forecast(spark, data_dir), [*SERIES, "month_start"]
+    ).forecast.to_numpy().reshape(-1, 12)
     assert_close(monthly[active(revenue)], np.stack(models.forecasts))
     assert not monthly[~active(revenue)].any()
 

@@ -9,12 +9,25 @@ from quotacast.keys import FACT_SERIES, SERIES
 from quotacast.learning import cold_start, lapses, pooled, shapes
 from quotacast.plans import learned
 from quotacast.sources.store import Store
-from tests.helpers import assert_close, assert_same_rows, fit_holt, in_order, revenue_matrix, rmse, run_duckdb, series_frame
+from tests.helpers import (
+    assert_close,
+    assert_same_rows,
+    fit_holt,
+    in_order,
+    revenue_matrix,
+    rmse,
+    run_duckdb,
+    series_frame,
+)
 
 
 def test_pooled_model_beats_separate_trend_lines(spark, data_dir):
-    result, revenue = in_order(learned.pooled_forecast_model(spark, data_dir), [*SERIES, "month_start"]), revenue_matrix(data_dir)
-    actual, linear, shared = (result[name].to_numpy().reshape(-1, 3) for name in ("actual", "linear_forecast", "pooled_forecast"))
+    result, revenue = in_order(
+        learned.pooled_forecast_model(spark, data_dir), [*SERIES, "month_start"]
+    ), revenue_matrix(data_dir)
+    actual, linear, shared = (
+        result[name].to_numpy().reshape(-1, 3) for name in ("actual", "linear_forecast", "pooled_forecast")
+    )
     assert result.month_start[:3].tolist() == list(Months(date(2017, 10, 1), 3))
     assert_close(actual, revenue[:, 21:])
     assert_close(linear, fit_holt(revenue[:, :21].T)[3][:3].T)
@@ -39,7 +52,9 @@ def test_pooled_model_copes_with_nothing_but_flat_series(spark, level):
 
 
 def test_clusters_are_tight_and_their_means_are_stored(spark, data_dir, tmp_path):
-    result, revenue = in_order(learned.series_shape_clusters(spark, data_dir, str(tmp_path)), SERIES), revenue_matrix(data_dir)
+    result, revenue = in_order(
+        learned.series_shape_clusters(spark, data_dir, str(tmp_path)), SERIES
+    ), revenue_matrix(data_dir)
     varying = revenue[revenue.std(axis=1) >= 0.01]
     scores = (varying - varying.mean(axis=1, keepdims=True)) / varying.std(axis=1, keepdims=True)
     assert set(result.cluster_id) == set(range(8))
@@ -57,7 +72,9 @@ def test_clusters_are_tight_and_their_means_are_stored(spark, data_dir, tmp_path
 def test_equal_shapes_share_a_cluster_whatever_their_size(spark):
     kinds = [np.arange(24), -np.arange(24), np.arange(24) % 12]
     series, months = series_frame(spark, [kind * size + 7.3 for size in (0.1, 1.7, 333.3, 1e5) for kind in kinds])
-    clusters = in_order(shapes.assign_clusters(shapes.with_shape(series, ["id"], months), 8), ["id"]).cluster_id.tolist()
+    clusters = in_order(
+        shapes.assign_clusters(shapes.with_shape(series, ["id"], months), 8), ["id"]
+    ).cluster_id.tolist()
     assert sorted(clusters[:3]) == [0, 1, 2] and clusters == clusters[:3] * 4
 
 
@@ -83,7 +100,9 @@ def test_lapse_risk_ranks_well_and_is_calibrated(spark, data_dir):
 
 @pytest.mark.parametrize("others_lapse", ["id % 3 = 0", "false"])
 def test_an_accounts_own_outcomes_do_not_move_its_risk(spark, others_lapse):
-    examples = spark.range(400).selectExpr("id", "id % 40 AS master_account_id", "array(id % 3 + id / 150D, 1D) AS features")
+    examples = spark.range(400).selectExpr(
+        "id", "id % 40 AS master_account_id", "array(id % 3 + id / 150D, 1D) AS features"
+    )
     risks = [
         lapses.with_risk(examples.withColumn("lapsed", F.expr(f"if(master_account_id = 5, {own}, {others_lapse})")))
         for own in ("true", "false")
@@ -97,18 +116,24 @@ def test_opening_estimates_beat_the_best_constant(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     result, revenue = in_order(learned.cold_start_forecast(spark, data_dir), SERIES), revenue_matrix(data_dir)
     firsts = (revenue > 0.005).argmax(axis=1)
-    openings = np.array([max(row[first : first + 6].sum(), 0) if 3 <= first <= 18 else np.nan for row, first in zip(revenue, firsts)])
+    openings = np.array(
+        [max(row[first : first + 6].sum(), 0) if 3 <= first <= 18 else np.nan for row, first in zip(revenue, firsts)]
+    )
     assert_close(result.opening_revenue, openings[~np.isnan(openings) | (np.abs(revenue).max(axis=1) <= 1e-6)])
     assert np.isfinite(result.estimate).all() and (result.estimate >= 0).all()
     logs = np.log1p(result[["opening_revenue", "estimate"]].dropna())
-    model, constant = ((logs.opening_revenue - guess).abs().mean() for guess in (logs.estimate, logs.opening_revenue.median()))
+    model, constant = (
+        (logs.opening_revenue - guess).abs().mean() for guess in (logs.estimate, logs.opening_revenue.median())
+    )
     assert len(logs) < 1000 or model < 0.8 * constant
 
 
 def test_an_accounts_own_openings_do_not_move_its_estimate(spark):
     starters = spark.range(400).selectExpr("id", "id % 40 AS master_account_id", "string(id % 3) AS product")
     estimates = [
-        cold_start.with_estimate(starters.selectExpr("*", f"double(if(master_account_id = 5, {own}, id)) AS opening_revenue"), ["product"])
+        cold_start.with_estimate(
+            starters.selectExpr("*", f"double(if(master_account_id = 5, {own}, id)) AS opening_revenue"), ["product"]
+        )
         for own in (0, 1000000)
     ]
     assert_same_rows(*(estimate.where("master_account_id = 5").select("id", "estimate") for estimate in estimates))

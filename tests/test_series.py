@@ -5,7 +5,15 @@ import pytest
 
 from quotacast.functions.months import Months
 from quotacast.keys import SERIES
-from quotacast.operators.series import clamp_negative, first_series, from_facts, from_wide, has_revenue, series_label, to_long
+from quotacast.operators.series import (
+    clamp_negative,
+    first_series,
+    from_facts,
+    from_wide,
+    has_revenue,
+    series_label,
+    to_long,
+)
 from quotacast.plan_calendar import DEFAULT_CALENDAR
 from quotacast.plans.forecasts import history_series
 from tests.helpers import assert_same_rows

@@ -4,6 +4,7 @@ import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
 from quotacast.functions.csv_fields import split_fields
@@ -11,7 +12,7 @@ from quotacast.plans.browsing import REGION_REVENUE_PARAMETERS, parameterized_re
 from quotacast.sources.csv_files import read_goal_csv, read_history_csv, write_history_csv
 from quotacast.sources.database import Database, embedded_database
 from quotacast.sources.sheets import read_sheet_files, revenue_lines
-from quotacast.sources.tables import Inputs
+from quotacast.sources.tables import Inputs, conform
 from tests.awkward_tables import BOM, GOAL_HEADER, HEADER
 from tests.helpers import assert_same_rows
 
@@ -24,12 +25,16 @@ def written(tmp_path, text):
 
 def test_fields_split_as_pythons_csv_module_wrote_them(spark):
     rng, lines = random.Random(1), []
-    rows = [["".join(rng.choices('a ,"\\é\t', k=rng.randrange(5))) for _ in range(rng.randrange(2, 6))] for _ in range(300)]
+    rows = [
+        ["".join(rng.choices('a ,"\\é\t', k=rng.randrange(5))) for _ in range(rng.randrange(2, 6))] for _ in range(300)
+    ]
     for row in rows:
         text = io.StringIO()
         csv.writer(text, lineterminator="", quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(row)
         lines.append((text.getvalue(),))
-    assert [row[0] for row in spark.createDataFrame(lines, "line string").select(split_fields(F.col("line"))).collect()] == rows
+    assert [
+        row[0] for row in spark.createDataFrame(lines, "line string").select(split_fields(F.col("line"))).collect()
+    ] == rows
 
 
 def test_each_bad_line_gets_its_first_fault(spark, awkward_dir):
@@ -56,11 +61,16 @@ def test_the_history_survives_a_csv_export(spark, data_dir, tmp_path):
 
 
 def test_a_wide_file_may_order_its_columns_freely(spark, tmp_path):
-    text = f'{BOM}BU,Product,Account_Size,Industry,Account_Name,Master_Account_Id,Region,Rev_2018_2,Rev_2018_1\r\nb,p,s,i,"n, x",7,r,"2",\r\n'
-    assert read_history_csv(spark, written(tmp_path, text)).collect() == [("r", 7, "n, x", "i", "s", "p", "b", None, 2.0)]
+    header = "BU,Product,Account_Size,Industry,Account_Name,Master_Account_Id,Region,Rev_2018_2,Rev_2018_1"
+    text = f'{BOM}{header}\r\nb,p,s,i,"n, x",7,r,"2",\r\n'
+    assert read_history_csv(spark, written(tmp_path, text)).collect() == [
+        ("r", 7, "n, x", "i", "s", "p", "b", None, 2.0)
+    ]
 
 
-@pytest.mark.parametrize("header", [HEADER, f"{HEADER},Total", f"{HEADER},Rev_2018_13", HEADER.replace("BU", "Unit") + ",Rev_2018_01"])
+@pytest.mark.parametrize(
+    "header", [HEADER, f"{HEADER},Total", f"{HEADER},Rev_2018_13", HEADER.replace("BU", "Unit") + ",Rev_2018_01"]
+)
 def test_a_bad_header_is_refused(spark, tmp_path, header):
     with pytest.raises(ValueError):
         read_history_csv(spark, written(tmp_path, header))
@@ -71,14 +81,25 @@ def test_an_amount_that_is_not_a_number_fails_the_read(spark, tmp_path):
         read_history_csv(spark, written(tmp_path, f"{HEADER},Rev_2018_01\nr,1,n,i,s,p,b,n/a")).collect()
 
 
+def test_amounts_stored_as_text_are_cast_and_bad_text_fails(spark):
+    assert conform(spark.sql("SELECT '12.5' AS Goal"), {"goal": "double"}, "goals").collect() == [(12.5,)]
+    with pytest.raises(NumberFormatException):
+        conform(spark.sql("SELECT 'open' AS Goal"), {"goal": "double"}, "goals").collect()
+
+
 def test_a_goal_file_with_mark_crlf_and_quotes_is_read(spark, tmp_path):
     file = written(tmp_path, f'{BOM}{GOAL_HEADER}\r\nNorth,Cloud,"7000"\r\nSouth,Cloud,"12.5"')
     goals = read_goal_csv(spark, file, 2018)
-    assert (goals.columns, goals.collect()) == (["region", "bu", "goal"], [("North", "Cloud", 7000.0), ("South", "Cloud", 12.5)])
+    assert (goals.columns, goals.collect()) == (
+        ["region", "bu", "goal"],
+        [("North", "Cloud", 7000.0), ("South", "Cloud", 12.5)],
+    )
 
 
 def test_a_database_is_read_in_ranges_without_losing_rows(spark):
-    rows = spark.range(100).selectExpr("nullif(id % 50, 7) AS account", "if(id % 9 = 0, NULL, concat(' é', id)) AS name")
+    rows = spark.range(100).selectExpr(
+        "nullif(id % 50, 7) AS account", "if(id % 9 = 0, NULL, concat(' é', id)) AS name"
+    )
     with embedded_database(spark) as database:
         database.append("accounts", rows)
         stored = database.read("accounts", split_by="account")
@@ -103,7 +124,9 @@ def test_query_parameters_are_only_ever_values(spark, awkward_dir):
     assert not parameterized_revenue_query(spark, awkward_dir).isEmpty()
     hostile = {**REGION_REVENUE_PARAMETERS, "region": "x' OR '1' = '1"}
     assert parameterized_revenue_query(spark, awkward_dir, parameters=hostile).isEmpty()
-    by_position = parameterized_revenue_query(spark, awkward_dir, "SELECT bu_id FROM dim_bu WHERE bu_name = ?", ["Fading"])
+    by_position = parameterized_revenue_query(
+        spark, awkward_dir, "SELECT bu_id FROM dim_bu WHERE bu_name = ?", ["Fading"]
+    )
     assert by_position.collect() == [(2,)]
 
 

@@ -25,7 +25,9 @@ class Feed:
         self.stream = spark.readStream.schema(FACT_COLUMNS).parquet(self.folder)
 
     def deliver(self, *amounts_and_load_months):
-        rows = [(1, 1, 1, amount, date(2018, 1, 1), datetime(2018, month, 1)) for amount, month in amounts_and_load_months]
+        rows = [
+            (1, 1, 1, amount, date(2018, 1, 1), datetime(2018, month, 1)) for amount, month in amounts_and_load_months
+        ]
         self.spark.createDataFrame(rows, FACT_COLUMNS).coalesce(1).write.mode("append").parquet(self.folder)
 
 
@@ -75,9 +77,19 @@ def test_a_row_sent_again_months_later_is_ignored(spark, tmp_path):
 def test_an_alert_is_raised_updated_and_withdrawn(spark, awkward_dir, tmp_path):
     feed, store = Feed(spark, tmp_path / "feed"), Store(spark, tmp_path / "store")
     models = spark.createDataFrame(
-        [("North", "Cloud", 1, "Core", 90.0, 10.0, 5.0)], ["region", "bu", "master_account_id", "product", "level", "trend", "sigma"]
+        [("North", "Cloud", 1, "Core", 90.0, 10.0, 5.0)], [
+            "region",
+            "bu",
+            "master_account_id",
+            "product",
+            "level",
+            "trend",
+            "sigma",
+        ]
+    )
+    job = jobs.forecast_misses(
+        feed.stream, models, Dimensions.read(Inputs(spark, awkward_dir)), Months.of_year(2018), store
     )
-    job = jobs.forecast_misses(feed.stream, models, Dimensions.read(Inputs(spark, awkward_dir)), Months.of_year(2018), store)
     for amount, alerts in ((500.0, [(100.0, 500.0)]), (-100.0, [(100.0, 400.0)]), (-290.0, [])):
         feed.deliver((amount, 2))
         job.catch_up()
