@@ -11,6 +11,7 @@ from quotacast.keys import GROUP
 from quotacast.operators.dimensions import Dimensions
 from quotacast.operators.joins import join_on
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
+from quotacast.session import work_folder
 from quotacast.sources.sheets import revenue_lines
 from quotacast.sources.store import Store, Table
 from quotacast.sources.tables import Inputs, goal_column
@@ -52,14 +53,15 @@ def sheet_reject_report(spark: SparkSession, data_dir: str, output_dir: str | No
 def ingest_resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Load each sheet exactly once in separate runs of a batch each, until a run finds nothing left to do.
+    """Load each sheet exactly once: stop after the first batch, then start again until nothing is left to do.
 
-    Every run starts from the stored ledger alone. Returns each sheet's status and stored facts.
+    Every start knows only the stored ledger. Returns each sheet's status and stored facts.
     """
-    inputs, folder = Inputs(spark, data_dir), Store(spark, output_dir).folder
+    inputs, folder = Inputs(spark, data_dir), output_dir or work_folder(spark, "store")
     sheets, dimensions = inputs.table("revenue_sheets"), Dimensions.read(inputs)
-    while facts.load_new_sheets(Store(spark, folder), sheets, dimensions, batches, stop_after=1):
-        batches = max(batches - 1, 1)
+    commits = facts.load_new_sheets(Store(spark, folder), sheets, dimensions, batches, stop_after=1)
+    while commits:
+        commits = facts.load_new_sheets(Store(spark, folder), sheets, dimensions, max(batches - 1, 1))
     return facts.load_summary(Store(spark, folder))
 
 
