@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotacast.functions.amounts import HALF_CENT, double, mean, named, non_negative, ratio
+from quotacast.functions.amounts import HALF_CENT, double, mean, non_negative, ratio
 from quotacast.functions.months import Months
 from quotacast.learning.folds import account_fold
 from quotacast.session import concurrently, materialize_measuring
@@ -19,56 +19,54 @@ from quotacast.session import concurrently, materialize_measuring
 _EVEN_ODDS = 0.5
 
 
-def _any_sale(months: Months) -> str:
-    return f"(greatest(0D, {', '.join(months.columns())}) > {HALF_CENT})"
-
-
 def lapse_examples(series: DataFrame, keys: Sequence[str], known: Months, outcome_months: int) -> DataFrame:
     """The series with a sale in the last known quarter, their ``features`` then, and whether they ``lapsed`` after."""
-    quarter, year, latest = known.tail(3), known.tail(12), known.tail(1)
-
-    def sale_share(months: Months) -> str:
-        return mean([f"double({revenue} > {HALF_CENT})" for revenue in months.columns()])
-
-    spans = {
-        "latest": latest,
-        "latest_year_ago": latest.year_before(),
-        "quarter_start": quarter.head(1),
-        "quarter": quarter,
-        "quarter_before": quarter.preceding(3),
-        "quarter_year_ago": quarter.year_before(),
-        "year": year,
-    }
-    comparisons = [
-        ("latest", "year"),
-        ("latest", "latest_year_ago"),
-        ("latest", "quarter_start"),
-        ("quarter", "quarter_before"),
-        ("quarter", "quarter_year_ago"),
-        ("quarter", "year"),
-    ]
-    trends = {f"{now}_to_{then}": ratio(f"mean_{now}", f"mean_{now} + mean_{then}") for now, then in comparisons}
-    habits = [
-        *(sale_share(known.tail(count)) for count in (1, 2, 3, 6)),
-        "regularity",
-        "1 / (12 * regularity)",
-        f"double({_any_sale(known.following(outcome_months).year_before())})",
-        "log1p(mean_year) / 10",
-    ]
-    # A fall means much in a series that buys every month and little in one that buys now and then.
-    features = [*habits, *trends, *(f"regularity * {trend}" for trend in trends)]
+    quarter, outcome = known.tail(3), known.following(outcome_months)
+    newest_first = (f"if({revenue} > {HALF_CENT}, {revenue}, NULL)" for revenue in reversed(quarter.columns()))
     summaries = series.where(_any_sale(quarter)).selectExpr(
         "*",
-        *(f"{non_negative(mean(months.columns()))} AS mean_{name}" for name, months in spans.items()),
-        f"{sale_share(year)} AS regularity",
+        f"coalesce({', '.join(newest_first)}) AS last_sale",
+        f"{_best_month(quarter)} AS best_now",
+        f"{_best_month(quarter.preceding(3))} AS best_before",
+        f"{_best_month(quarter.year_before())} AS best_year_ago",
+        f"{_sale_share(known.tail(12))} AS regularity",
     )
-    return summaries.selectExpr("*", *named(trends.values(), trends)).selectExpr(
-        *keys,
-        f"NOT {_any_sale(known.following(outcome_months))} AS lapsed",
-        f"array({', '.join(features)}) AS features",
+    features = [
+        _sale_share(known.tail(1)),
+        _sale_share(quarter),
+        "regularity",
+        "1 / (12 * regularity)",
+        f"double({_any_sale(outcome.year_before())})",
+        # A missed month means much in a series that always buys and little in one that seldom does.
+        f"regularity * (1 - {_sale_share(known.tail(1))})",
+        _fall("best_now", "last_sale"),
+        _fall("best_before", "last_sale"),
+        _fall("best_year_ago", "last_sale"),
+        _fall("best_before", "best_now"),
+        _fall("best_year_ago", "best_now"),
+    ]
+    return summaries.selectExpr(
+        *keys, f"NOT {_any_sale(outcome)} AS lapsed", f"array({', '.join(features)}) AS features"
     )
 
 
+def _best_month(months: Months) -> str:
+    return f"greatest(0D, {', '.join(months.columns())})"
+
+
+def _any_sale(months: Months) -> str:
+    return f"({_best_month(months)} > {HALF_CENT})"
+
+
+def _sale_share(months: Months) -> str:
+    return mean([f"double({revenue} > {HALF_CENT})" for revenue in months.columns()])
+
+
+def _fall(earlier: str, later: str) -> str:
+    """The share of revenue lost, squared so that ordinary ups and downs count for little."""
+    return f"pow({non_negative(ratio(f'{earlier} - {later}', earlier))}, 2)"
+
+
 def with_risk(examples: DataFrame, folds: int = 2) -> DataFrame:
     """Replace ``features`` by ``risk``. Each fold of accounts is scored by a model of the other folds."""
     sizes = {f"outside_{fold}": f"count_if(fold != {fold})" for fold in range(folds)}
@@ -80,7 +78,7 @@ def with_risk(examples: DataFrame, folds: int = 2) -> DataFrame:
         if not counts[f"outside_{fold}"]:
             return rows.where(inside).selectExpr("*", f"{double(_EVEN_ODDS)} AS risk")
         regression = GeneralizedLinearRegression(
-            family="binomial", predictionCol="risk", regParam=1e-4, maxIter=6, tol=0.05
+            family="binomial", predictionCol="risk", regParam=1e-3, maxIter=6, tol=0.05
         )
         return regression.fit(rows.where(~inside)).transform(rows.where(inside))
 

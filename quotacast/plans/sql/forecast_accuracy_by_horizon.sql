@@ -4,7 +4,9 @@ months AS (
            unnest(range(1, 7))::INT AS horizon, unnest(clamped[1:6]) AS expected, unnest(revenue[25:30]) AS booked
     FROM (${holt_fit})
 )
-SELECT bu_region_id, horizon, sum(expected) AS forecast, sum(booked) AS actual, sum(abs(expected - booked)) AS abs_error,
-       sum(if(unseen, booked, 0)) AS unforeseen, CASE WHEN sum(abs(booked)) >= 0.005 THEN abs_error / sum(abs(booked)) END AS wape
+SELECT bu_region_id, horizon, sum(expected) AS forecast, sum(booked) AS actual,
+       sum(abs(expected - booked)) AS abs_error,
+       sum(if(unseen, booked, 0)) AS unforeseen,
+       CASE WHEN sum(abs(booked)) >= 0.005 THEN abs_error / sum(abs(booked)) END AS wape
 FROM months
 GROUP BY bu_region_id, horizon

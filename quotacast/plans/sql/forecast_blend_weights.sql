@@ -3,7 +3,8 @@ WITH held_out AS (
     FROM (SELECT *, unnest([1, 2, 3]) AS h FROM (${holdout_models}))
 ),
 weights AS (
-    SELECT product, if(max(abs(lead)) > 0.001, least(greatest(sum(lead * change) / sum(lead * lead), 0), 1), 1) AS linear_weight
+    SELECT product,
+           if(max(abs(lead)) > 0.001, least(greatest(sum(lead * change) / sum(lead * lead), 0), 1), 1) AS linear_weight
     FROM held_out GROUP BY product
 )
 SELECT region, bu, master_account_id, months.product, month_start, linear_weight,

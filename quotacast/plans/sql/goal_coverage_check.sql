@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT region, bu, count(*) AS all_series, count(*) FILTER (list_max([abs(amount) FOR amount IN revenue]) > 1e-6) AS active
+    SELECT region, bu, count(*) AS all_series,
+           count(*) FILTER (list_max([abs(amount) FOR amount IN revenue]) > 1e-6) AS active
     FROM (${series}) GROUP BY ALL
 )
 SELECT coalesce(region, goal_region) AS region, coalesce(bu, goal_bu) AS bu, coalesce(all_series, 0) AS series_count,

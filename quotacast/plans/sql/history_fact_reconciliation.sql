@@ -1,7 +1,9 @@
 WITH amounts AS (
-    SELECT region, bu, master_account_id, product, month_start, revenue AS in_history, NULL AS in_facts FROM (${series_months})
+    SELECT region, bu, master_account_id, product, month_start, revenue AS in_history, NULL AS in_facts
+    FROM (${series_months})
     UNION ALL
-    SELECT region, bu, master_account_id, product, month_start, NULL, amount FROM (${named_facts}) WHERE t BETWEEN 1 AND 24
+    SELECT region, bu, master_account_id, product, month_start, NULL, amount
+    FROM (${named_facts}) WHERE t BETWEEN 1 AND 24
 )
 SELECT region, bu, master_account_id, product, month_start, coalesce(sum(in_history), 0) AS history_revenue,
        coalesce(sum(in_facts), 0) AS fact_revenue,

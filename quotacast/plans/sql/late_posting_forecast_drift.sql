@@ -5,7 +5,8 @@ WITH months AS (
     GROUP BY ALL
 ),
 sparse AS (
-    SELECT master_account_id, product_id, bu_region_id, sum(late_rows)::BIGINT AS late_rows, sum(late_revenue) AS late_revenue,
+    SELECT master_account_id, product_id, bu_region_id, sum(late_rows)::BIGINT AS late_rows,
+           sum(late_revenue) AS late_revenue,
            [map(list(t), list(on_time)), map(list(t), list(in_all))] AS versions
     FROM months GROUP BY ALL
 ),

@@ -4,7 +4,8 @@ WITH training AS (
 totals AS (
     SELECT *, greatest(coalesce(listed_goal, 0) - sum(list_sum(revenue[25:30])) OVER same_group, 0) AS remaining_goal,
            sum(list_sum(clamped[1:6])) OVER same_group AS group_total
-    FROM (${holt_fit}) LEFT JOIN (${goals}) ON region IS NOT DISTINCT FROM goal_region AND bu IS NOT DISTINCT FROM goal_bu
+    FROM (${holt_fit})
+    LEFT JOIN (${goals}) ON region IS NOT DISTINCT FROM goal_region AND bu IS NOT DISTINCT FROM goal_bu
     WINDOW same_group AS (PARTITION BY region, bu)
 )
 SELECT master_account_id, product_id, bu_region_id, make_date(2018, 6 + h, 1) AS month_start, clamped[h] AS forecast,

@@ -10,5 +10,6 @@ carried (master_account_id, product_id, bu_region_id, revenue, t, l, b) AS (
            l + b + 0.3 * (revenue[t] - l - b), b + 0.03 * (revenue[t] - l - b)
     FROM carried WHERE t <= 30
 )
-SELECT master_account_id, product_id, bu_region_id, l AS final_level, b AS final_trend, greatest(l + b, 0) AS next_forecast
+SELECT master_account_id, product_id, bu_region_id, l AS final_level, b AS final_trend,
+       greatest(l + b, 0) AS next_forecast
 FROM carried WHERE t = 31

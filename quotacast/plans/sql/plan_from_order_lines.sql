@@ -10,10 +10,12 @@ WITH months AS (
     JOIN part ON l_partkey = p_partkey
     GROUP BY ALL
 ),
-sparse AS (SELECT region, bu, master_account_id, product, map(list(t), list(revenue)) AS by_month FROM months GROUP BY ALL),
+sparse AS (SELECT region, bu, master_account_id, product, map(list(t), list(revenue)) AS by_month
+           FROM months GROUP BY ALL),
 training AS (SELECT *, [coalesce(by_month[m], 0) FOR m IN range(1, 25)] AS y, 0.3 AS alpha, 0.1 AS beta FROM sparse),
 totals AS (
-    SELECT *, 1.1 * sum(list_sum(y[13:24])) OVER same_group AS goal, sum(list_sum(clamped)) OVER same_group AS group_total
+    SELECT *, 1.1 * sum(list_sum(y[13:24])) OVER same_group AS goal,
+           sum(list_sum(clamped)) OVER same_group AS group_total
     FROM (${holt_fit})
     WINDOW same_group AS (PARTITION BY region, bu)
 )

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT region, bu, master_account_id, product, strftime(month_start, 'rev_%Y_%m') AS label, amount FROM (${named_facts})
+    SELECT region, bu, master_account_id, product, strftime(month_start, 'rev_%Y_%m') AS label, amount
+    FROM (${named_facts})
 )
 SELECT region, bu, master_account_id, product, coalesce(COLUMNS('^rev_'), 0)
 FROM cells PIVOT (sum(amount) FOR label IN (

@@ -3,7 +3,8 @@ WITH training AS (
     FROM (SELECT *, unnest(range(12, 22))::INT AS train_months FROM (${series}))
 ),
 misses AS (
-    SELECT *, line[horizon] - revenue[train_months + horizon] AS miss FROM (SELECT *, unnest([1, 2, 3]) AS horizon FROM (${holt_fit}))
+    SELECT *, line[horizon] - revenue[train_months + horizon] AS miss
+    FROM (SELECT *, unnest([1, 2, 3]) AS horizon FROM (${holt_fit}))
 )
 SELECT region, bu, train_months, horizon, count(*) AS series_count, avg(miss) AS bias, avg(abs(miss)) AS mae,
        sqrt(avg(miss * miss)) AS rmse

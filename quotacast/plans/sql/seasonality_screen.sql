@@ -5,7 +5,8 @@ WITH months AS (
     FROM (SELECT *, ${each_history_month} FROM (${series}))
     WINDOW same_series AS (PARTITION BY region, bu, master_account_id, product)
 )
-SELECT region, bu, master_account_id, product, sum(pow(amount - on_line, 2)) AS rss_line, 6 * var_pop(change) AS rss_seasonal,
+SELECT region, bu, master_account_id, product, sum(pow(amount - on_line, 2)) AS rss_line,
+       6 * var_pop(change) AS rss_seasonal,
        avg(change) / 12 AS slope, rss_line - rss_seasonal > 2.818 * rss_seasonal + 0.01 AS is_seasonal
 FROM months
 GROUP BY region, bu, master_account_id, product

@@ -4,7 +4,8 @@ WITH months AS (
     FROM (${restated_revenue}) JOIN dim_product USING (product_id) JOIN (${groups}) USING (bu_region_id)
     GROUP BY ALL
 ),
-sparse AS (SELECT region, bu, master_account_id, product, map(list(t), list(revenue)) AS by_month FROM months GROUP BY ALL),
+sparse AS (SELECT region, bu, master_account_id, product, map(list(t), list(revenue)) AS by_month
+           FROM months GROUP BY ALL),
 training AS (SELECT *, [coalesce(by_month[m], 0) FOR m IN range(1, 25)] AS y, 0.3 AS alpha, 0.1 AS beta FROM sparse),
 totals AS (
     SELECT models.*, coalesce(rev_2018_to_be_allocated, 0) AS goal,
@@ -14,7 +15,8 @@ totals AS (
            ON models.region IS NOT DISTINCT FROM goals.region AND models.bu IS NOT DISTINCT FROM goals.bu
 ),
 plan AS (
-    SELECT *, [CASE WHEN group_total >= 1e-6 THEN forecast * goal / group_total ELSE 0 END FOR forecast IN clamped] AS amounts
+    SELECT *, [CASE WHEN group_total >= 1e-6 THEN forecast * goal / group_total ELSE 0 END FOR forecast IN clamped]
+               AS amounts
     FROM totals
 )
 SELECT region, bu, master_account_id, product, ${plan_year_columns}

@@ -1,7 +1,8 @@
 -- Assuming that only the first series in falling order of forecast / spread stay above zero gives
 -- an upper bound on the group's factor. The true factor is the least of these bounds.
 WITH series AS (
-    SELECT *, if(list_max([abs(amount) FOR amount IN revenue]) > 1e-6, greatest(sigma, 1), 0) AS spread FROM (${linear_plan})
+    SELECT *, if(list_max([abs(amount) FOR amount IN revenue]) > 1e-6, greatest(sigma, 1), 0) AS spread
+    FROM (${linear_plan})
 ),
 bounds AS (
     SELECT *, (goal - sum(forecast_total) OVER kept) / nullif(sum(spread) OVER kept, 0) AS bound

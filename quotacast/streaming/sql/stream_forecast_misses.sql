@@ -5,5 +5,6 @@ WITH booked AS (
 SELECT booked.* EXCLUDE (actual), clamped[month(month_start)] AS forecast, sigma, actual
 FROM booked JOIN (${linear_models}) AS models
   ON booked.region IS NOT DISTINCT FROM models.region AND booked.bu IS NOT DISTINCT FROM models.bu
- AND booked.master_account_id IS NOT DISTINCT FROM models.master_account_id AND booked.product IS NOT DISTINCT FROM models.product
+ AND booked.master_account_id IS NOT DISTINCT FROM models.master_account_id
+ AND booked.product IS NOT DISTINCT FROM models.product
 WHERE abs(actual - forecast) > 3 * sigma + 0.005

@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT master_account_id, product_id, bu_region_id, count(*) AS fact_rows FROM (${facts}) WHERE t BETWEEN 7 AND 30 GROUP BY ALL
+    SELECT master_account_id, product_id, bu_region_id, count(*) AS fact_rows
+    FROM (${facts}) WHERE t BETWEEN 7 AND 30 GROUP BY ALL
 ),
 training AS (SELECT *, revenue[7:30] AS y, 0.3 AS alpha, 0.1 AS beta FROM (${fact_series}))
 SELECT counts.*, final_level, final_trend, list_sum(clamped) AS forecast_total

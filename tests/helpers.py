@@ -12,6 +12,7 @@ from quotacast.keys import SERIES
 from quotacast.plain_sql import plain_sql
 from quotacast.plan_calendar import DEFAULT_CALENDAR
 from quotacast.plans.forecasts import history_series
+from quotacast.plans.stages import holt_winters_forecast
 
 REVENUE = DEFAULT_CALENDAR.history.columns()
 
@@ -38,6 +39,11 @@ def revenue_matrix(data_dir):
     return by_sql(history_series, data_dir)[REVENUE].to_numpy()
 
 
+def seasonal_forecasts(spark, data_dir):
+    """Each series' twelve seasonal forecasts, in key order."""
+    return in_order(holt_winters_forecast(spark, data_dir), [*SERIES, "month_start"]).forecast.values.reshape(-1, 12)
+
+
 def series_frame(spark, rows):
     """Series numbered by ``id`` from lists of monthly revenue, and their months."""
     months = Months(date(2016, 1, 1), len(rows[0]))

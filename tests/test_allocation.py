@@ -6,8 +6,8 @@ from quotacast.operators.allocation import allocate
 from quotacast.operators.series import clamp_negative
 from quotacast.plans.allocations import best_method_plan, plan_whole_cents, two_way_allocation
 from quotacast.plans.backtests import backtest_methods
-from quotacast.plans.stages import allocate_to_goal, attach_goals, holt_winters_forecast
-from tests.helpers import assert_close, by_sql, in_order, revenue_matrix, sum_by
+from quotacast.plans.stages import allocate_to_goal, attach_goals
+from tests.helpers import assert_close, by_sql, in_order, revenue_matrix, seasonal_forecasts, sum_by
 
 # Group, forecasts, targets with negatives kept, and targets with negatives set to 0, for a goal of 200.
 CASES = [
@@ -80,9 +80,7 @@ def test_best_method_plan_uses_each_series_backtest_winner(spark, data_dir):
     seasonal_wins = plan.rmse_linear - plan.rmse_seasonal > 0.001
     assert seasonal_wins.any() and (plan.method == np.where(seasonal_wins, "Holt-Winters", "Holt-Linear")).all()
 
-    seasonal = in_order(
-        holt_winters_forecast(spark, data_dir), [*SERIES, "month_start"]
-    ).forecast.to_numpy().reshape(-1, 12)
+    seasonal = seasonal_forecasts(spark, data_dir)
     forecasts = np.where(seasonal_wins, seasonal.clip(0).sum(axis=1), linear.forecast_total)
     totals = sum_by(plan, GROUP, forecasts)
     assert_close(plan.forecast_total, forecasts)

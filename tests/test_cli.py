@@ -59,10 +59,11 @@ def test_plan_and_ingest_with_a_database(spark, awkward_dir, history_csv, tmp_pa
 
         main(["plan", "-d", str(tmp_path)])
         assert target_sum(spark, printed(capsys)["adjusted forecast"]) == pytest.approx(9000.01)
-        main(["ingest", history_csv, "--table", "dim_product=product", "--table", "revenue_facts=revenue"])
-        assert database.read("revenue").groupBy(
-            "product_id", "bu_region_id"
-        ).sum("revenue").collect() == [(1, 1, 249.0)]
+        own_names = ["--table", "dim_product=product", "--table", "revenue_facts=revenue", "--date-column", "date"]
+        main(["ingest", history_csv, *own_names])
+        assert database.read("revenue").groupBy().sum("revenue").first()[0] == 249.0
+        stored = database.read("revenue").where("year(date) = 2017")
+        assert stored.groupBy("product_id", "bu_region_id").sum("revenue").collect() == [(1, 1, 129.0)]
 
 
 def test_ingest_into_a_folder(spark, awkward_dir, history_csv, tmp_path):

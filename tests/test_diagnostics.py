@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from quotacast.keys import SERIES
+from quotacast.operators.buyers import active_accounts
 from quotacast.operators.diagnostics import decompose, dickey_fuller
 from quotacast.plans.browsing import preview_history
 from quotacast.plans.diagnostics import adf_stationarity
@@ -33,9 +34,8 @@ def test_known_unit_root_statistics(spark, lags, statistic):
 
 def test_about_one_random_walk_in_twenty_passes_for_stationary(spark):
     series, months = series_frame(spark, np.random.default_rng(2).normal(size=(6000, 24)).cumsum(axis=1))
-    assert dickey_fuller(
-        series, ["id"], months, lags=0
-    ).where("is_stationary").count() / 6000 == pytest.approx(0.05, abs=0.01)
+    stationary = dickey_fuller(series, ["id"], months, lags=0).where("is_stationary")
+    assert stationary.count() / 6000 == pytest.approx(0.05, abs=0.01)
 
 
 def regress(revenue, lags, observations):
@@ -90,6 +90,16 @@ def test_active_account_estimates_are_within_five_percent(spark, data_dir):
         assert ((estimates[column] - exact[column]).abs() <= np.maximum(0.05 * exact[column], 3)).all()
 
 
+def test_large_estimates_do_not_change_with_repeats_or_row_order(spark):
+    facts = spark.range(60_000, numPartitions=1).selectExpr(
+        "id AS master_account_id", "1 AS product_id", "1D AS revenue", "make_date(2018, 1 + id % 2, 1) AS revenue_date"
+    )
+    once = active_accounts(facts, ["product_id"])
+    assert_close(in_order(once, ["month_start"]).accounts_12_months, [30_000, 60_000], rtol=0.05)
+    twice = active_accounts(facts.union(facts).repartition(5), ["product_id"])
+    assert set(twice.drop("purchase_rows").collect()) == set(once.drop("purchase_rows").collect())
+
+
 def test_preview_shows_ten_stored_rows(spark, data_dir):
     preview = preview_history(spark, data_dir)
     assert preview.count() == 10

@@ -6,8 +6,7 @@ import pytest
 from quotacast.keys import SERIES
 from quotacast.operators.holt_winters import SEASONAL, HoltWinters
 from quotacast.plans.forecasts import holt_winters_models, tune_holt_weights
-from quotacast.plans.stages import holt_winters_forecast
-from tests.helpers import assert_close, fit_holt, in_order, replay, revenue_matrix, series_frame
+from tests.helpers import assert_close, fit_holt, in_order, replay, revenue_matrix, seasonal_forecasts, series_frame
 
 
 def active(revenue):
@@ -70,9 +69,7 @@ def test_stored_models_replay_and_beat_a_coarse_grid(spark, data_dir):
         errors = replay(by_month, alpha, beta, 0, slope, gamma, effects)[0]
         assert (models.sse <= np.square(errors).sum(axis=0) + 1e-6).all()
 
-    monthly = in_order(
-        holt_winters_forecast(spark, data_dir), [*SERIES, "month_start"]
-    ).forecast.to_numpy().reshape(-1, 12)
+    monthly = seasonal_forecasts(spark, data_dir)
     assert_close(monthly[active(revenue)], np.stack(models.forecasts))
     assert not monthly[~active(revenue)].any()
 

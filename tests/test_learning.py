@@ -22,9 +22,8 @@ from tests.helpers import (
 
 
 def test_pooled_model_beats_separate_trend_lines(spark, data_dir):
-    result, revenue = in_order(
-        learned.pooled_forecast_model(spark, data_dir), [*SERIES, "month_start"]
-    ), revenue_matrix(data_dir)
+    result = in_order(learned.pooled_forecast_model(spark, data_dir), [*SERIES, "month_start"])
+    revenue = revenue_matrix(data_dir)
     actual, linear, shared = (
         result[name].to_numpy().reshape(-1, 3) for name in ("actual", "linear_forecast", "pooled_forecast")
     )
@@ -52,9 +51,8 @@ def test_pooled_model_copes_with_nothing_but_flat_series(spark, level):
 
 
 def test_clusters_are_tight_and_their_means_are_stored(spark, data_dir, tmp_path):
-    result, revenue = in_order(
-        learned.series_shape_clusters(spark, data_dir, str(tmp_path)), SERIES
-    ), revenue_matrix(data_dir)
+    result = in_order(learned.series_shape_clusters(spark, data_dir, str(tmp_path)), SERIES)
+    revenue = revenue_matrix(data_dir)
     varying = revenue[revenue.std(axis=1) >= 0.01]
     scores = (varying - varying.mean(axis=1, keepdims=True)) / varying.std(axis=1, keepdims=True)
     assert set(result.cluster_id) == set(range(8))
@@ -72,9 +70,8 @@ def test_clusters_are_tight_and_their_means_are_stored(spark, data_dir, tmp_path
 def test_equal_shapes_share_a_cluster_whatever_their_size(spark):
     kinds = [np.arange(24), -np.arange(24), np.arange(24) % 12]
     series, months = series_frame(spark, [kind * size + 7.3 for size in (0.1, 1.7, 333.3, 1e5) for kind in kinds])
-    clusters = in_order(
-        shapes.assign_clusters(shapes.with_shape(series, ["id"], months), 8), ["id"]
-    ).cluster_id.tolist()
+    assigned = shapes.assign_clusters(shapes.with_shape(series, ["id"], months), 8)
+    clusters = in_order(assigned, ["id"]).cluster_id.tolist()
     assert sorted(clusters[:3]) == [0, 1, 2] and clusters == clusters[:3] * 4
 
 

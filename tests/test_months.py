@@ -39,7 +39,6 @@ def test_cannot_hold_out_everything():
 def test_labels_parse_and_format(spark):
     labels = ["Rev_2016_01", "Rev_2016_1", "Rev_2017_12", "Rev_2016_13", "Rev_2016_0", "Rev_2016_01\n", "Total", None]
     month = parse_month_label(F.col("label"))
-    rows = spark.createDataFrame([(label,) for label in labels], "label string").select(
-        format_month_label(month)
-    ).collect()
+    frame = spark.createDataFrame([(label,) for label in labels], "label string")
+    rows = frame.select(format_month_label(month)).collect()
     assert [row[0] for row in rows] == ["Rev_2016_01", "Rev_2016_01", "Rev_2017_12", *[None] * 5]

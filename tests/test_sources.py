@@ -1,6 +1,7 @@
 import csv
 import io
 import random
+from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,8 +9,16 @@ from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
 from quotacast.functions.csv_fields import split_fields
+from quotacast.functions.months import Months
+from quotacast.keys import SERIES
 from quotacast.plans.browsing import REGION_REVENUE_PARAMETERS, parameterized_revenue_query
-from quotacast.sources.csv_files import read_goal_csv, read_history_csv, write_history_csv
+from quotacast.sources.csv_files import (
+    read_goal_csv,
+    read_history_csv,
+    read_target_report,
+    write_history_csv,
+    write_target_report,
+)
 from quotacast.sources.database import Database, embedded_database
 from quotacast.sources.sheets import read_sheet_files, revenue_lines
 from quotacast.sources.tables import Inputs, conform
@@ -32,9 +41,8 @@ def test_fields_split_as_pythons_csv_module_wrote_them(spark):
         text = io.StringIO()
         csv.writer(text, lineterminator="", quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(row)
         lines.append((text.getvalue(),))
-    assert [
-        row[0] for row in spark.createDataFrame(lines, "line string").select(split_fields(F.col("line"))).collect()
-    ] == rows
+    split = spark.createDataFrame(lines, "line string").select(split_fields(F.col("line")))
+    assert [row[0] for row in split.collect()] == rows
 
 
 def test_each_bad_line_gets_its_first_fault(spark, awkward_dir):
@@ -60,6 +68,19 @@ def test_the_history_survives_a_csv_export(spark, data_dir, tmp_path):
     assert_same_rows(read_history_csv(spark, export, exported=True), history)
 
 
+def test_any_text_survives_as_a_report_key(spark, tmp_path):
+    rng, horizon = random.Random(2), Months(date(2018, 1, 1), 1)
+    pieces = [*'a ,"\\#é\t\r\n\0', "\r\n", BOM, "\N{LINE SEPARATOR}", "null"]
+
+    def text():
+        return rng.choice([None, *("".join(rng.choices(pieces, k=length)) for length in range(5))])
+
+    rows = [(text(), text(), account, text(), rng.random() * 10 ** rng.randrange(-9, 15)) for account in range(3000)]
+    plan = spark.createDataFrame(rows, [*SERIES, *horizon.columns("target")])
+    write_target_report(plan, horizon, str(tmp_path / "targets"))
+    assert set(read_target_report(spark, str(tmp_path / "targets"), horizon).collect()) == set(rows)
+
+
 def test_a_wide_file_may_order_its_columns_freely(spark, tmp_path):
     header = "BU,Product,Account_Size,Industry,Account_Name,Master_Account_Id,Region,Rev_2018_2,Rev_2018_1"
     text = f'{BOM}{header}\r\nb,p,s,i,"n, x",7,r,"2",\r\n'
