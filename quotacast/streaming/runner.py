@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotacast.session import default_settings
+from quotacast.session import default_settings, runs_in_one_process
 from quotacast.sources.files import Location, is_complete, write_once
 from quotacast.sources.store import Change, Store
 from quotacast.sources.tables import Inputs, conform
@@ -20,6 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every batch saves every state partition, so Spark's 200 are too many for small state or one machine.
+_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class StreamJob:
         """Start from where the job last stopped, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.store.folder}/streams/{self.name}")
-        with default_settings(self.stream.sparkSession, _STATE_ON_DISK if self.large_state else {}):
+        with default_settings(self.stream.sparkSession, self._default_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -67,6 +69,11 @@ class StreamJob:
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
+    def _default_settings(self) -> dict[str, str]:
+        if not self.large_state:
+            return {} if self.output_mode == "append" else _FEW_STATE_PARTITIONS
+        return _STATE_ON_DISK | (_FEW_STATE_PARTITIONS if runs_in_one_process(self.stream.sparkSession) else {})
+
 
 def replay(inputs: Inputs, table: str, store: Store, batches: int) -> DataFrame:
     """An input table as a stream that takes about ``batches`` micro-batches to read what it holds now.
