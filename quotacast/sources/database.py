@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import IntegralType
 
 from quotacast.functions.amounts import finite
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
@@ -55,19 +56,18 @@ class Database:
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A whole table, with filters and column choices pushed down to the database.
 
-        It is read over several connections, in ranges of its slice column or else of the whole
-        number column ``split_by``.
+        It is read over several connections, in ranges of its slice column or else of ``split_by``,
+        provided that it has such a column of whole numbers.
         """
         rows = self._reader().option("dbtable", table).load()
-        split_by = SLICE_COLUMN if SLICE_COLUMN in rows.columns else split_by
-        if split_by is None:
+        numbers = {each.name.lower(): each.name for each in rows.schema if isinstance(each.dataType, IntegralType)}
+        if SLICE_COLUMN in numbers:
+            return self._read_ranges(table, SLICE_COLUMN, 0, _SLICES).drop(SLICE_COLUMN)
+        if split_by not in numbers:
             return rows
-        column = self._quoted(next(name for name in rows.columns if name.lower() == split_by.lower()))
+        column = self._quoted(numbers[split_by])
         low, high = self.query(f"SELECT min({column}) AS low_value, max({column}) AS high_value FROM {table}").first()
-        if low is not None:
-            ranges = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": self.connections}
-            rows = self._reader().options(dbtable=table, partitionColumn=split_by, **ranges).load()
-        return rows.drop(SLICE_COLUMN)
+        return rows if low is None else self._read_ranges(table, split_by, low, high)
 
     def append(self, table: str, rows: DataFrame, sliced: bool = False) -> None:
         """Insert rows, creating the table if need be. NaN and infinities are stored as null.
@@ -80,11 +80,15 @@ class Database:
             for name, kind in rows.dtypes
         ]
         if sliced:
-            columns.append(f"int(pmod(xxhash64(*), {_SLICES})) AS {SLICE_COLUMN}")
+            columns.append(f"int(pmod(xxhash64(monotonically_increasing_id()), {_SLICES})) AS {SLICE_COLUMN}")
         options = {"batchsize": _BATCH_ROWS, "numPartitions": self.connections, **self.options}
         writer = rows.selectExpr(*columns).write.format("jdbc").options(**options)
         writer.options(url=self.url, dbtable=table).mode("append").save()
 
+    def _read_ranges(self, table: str, column: str, low: int, high: int) -> DataFrame:
+        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._reader().options(dbtable=table, **ranges).load()
+
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": _BATCH_ROWS, **self.options}
         return self.spark.read.format("jdbc").options(url=self.url, **options)

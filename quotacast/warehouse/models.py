@@ -27,7 +27,7 @@ def advance_models(store: Store, facts: DataFrame, through: date) -> None:
     """Apply each month after the last one applied, up to and including ``through``.
 
     A month reads only its own facts. Series without any step on with no revenue, and new series
-    start from a level and trend of 0.
+    start from a level and trend of 0. Every model changes, so the merged table replaces the old one.
     """
     for months_back in reversed(range(month_number(through) - store.progress(ROLLING_MODELS.name))):
         month = add_months(through, -months_back)
