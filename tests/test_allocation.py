@@ -1,12 +1,16 @@
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from quotacast.keys import GROUP, SERIES
 from quotacast.operators.allocation import allocate
+from quotacast.operators.constrained_allocation import allocate_by_uncertainty, allocate_with_caps, with_whole_cents
 from quotacast.operators.series import clamp_negative
 from quotacast.plans.allocations import best_method_plan, plan_whole_cents, two_way_allocation
 from quotacast.plans.backtests import backtest_methods
 from quotacast.plans.stages import allocate_to_goal, attach_goals
+from quotacast.session import materialize
 from tests.helpers import assert_close, by_sql, in_order, revenue_matrix, seasonal_forecasts, sum_by
 
 # Group, forecasts, targets with negatives kept, and targets with negatives set to 0, for a goal of 200.
@@ -53,6 +57,43 @@ def test_whole_cents_meet_each_goal_by_largest_remainders(spark, data_dir):
         assert max(group.fraction[group.up == 0], default=0) <= min(group.fraction[group.up == 1], default=1) + 1e-5
 
 
+def test_whole_cents_are_exact_when_all_fractions_tie(spark):
+    count = 30_000
+    targets = spark.range(count).selectExpr(
+        "id", "'all' AS unit", "1000.07D AS goal", "1D AS group_total", f"1000.07D / {count} AS target"
+    )
+    cents = with_whole_cents(targets, ["unit"], ["id"]).groupBy("target_cents").count()
+    assert dict(cents.collect()) == {3: 19_993, 4: 10_007}
+
+
+@pytest.mark.parametrize("goal_share", [0.01, 0.9, 3.0])
+def test_a_large_group_is_filled_to_the_level_that_bisection_finds(spark, goal_share):
+    rng = np.random.default_rng(8)
+    forecast, other = rng.lognormal(5, 3, (2, 30_000)) * (rng.random((2, 30_000)) > 0.1)
+    forecast[:10_000], other[:10_000] = 70.0, 50.0
+    goal = float(goal_share * forecast.sum())
+    rows = pd.DataFrame(
+        {"id": range(30_000), "unit": "all", "forecast_total": forecast, "base": other, "spread": other}
+    )
+    series = materialize(spark.createDataFrame(pa.Table.from_pandas(rows)))
+    goals = spark.createDataFrame([("all", goal)], ["unit", "goal"])
+
+    def meeting_the_goal(targets_at):
+        low, high = -1e12, 1e12
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if targets_at(middle).sum() < goal else (low, middle)
+        return targets_at(high)
+
+    caps = 1.5 * goal * other / other.sum()
+    for operator, targets_at in (
+        (allocate_with_caps, lambda level: np.minimum(caps, level * forecast)),
+        (allocate_by_uncertainty, lambda level: np.maximum(forecast + level * other, 0) * (other > 0)),
+    ):
+        targets = in_order(operator(series, goals, ["unit"]), ["id"]).target_total
+        assert_close(targets, meeting_the_goal(targets_at), atol=1e-5)
+
+
 def test_two_way_allocation_matches_scaling_series_by_series(spark, data_dir):
     series = by_sql(attach_goals, data_dir)
 
