@@ -61,10 +61,12 @@ class Months:
         return add_months(self.first, self.length - 1)
 
     def head(self, count: int) -> Months:
-        return Months(self.first, self._at_most_all(count))
+        self.require(count)
+        return Months(self.first, count)
 
     def tail(self, count: int) -> Months:
-        return self.following(1).preceding(self._at_most_all(count))
+        self.require(count)
+        return Months(add_months(self.first, self.length - count), count)
 
     def following(self, count: int) -> Months:
         return Months(add_months(self.first, self.length), count)
@@ -93,10 +95,9 @@ class Months:
         """SQL: the position of a date's month, from 0 for the first of these months."""
         return f"(year({day}) * 12 + month({day}) - {month_number(self.first) + 1})"
 
-    def _at_most_all(self, count: int) -> int:
+    def require(self, count: int) -> None:
         if count > self.length:
             raise ValueError(f"Need {count} months, but there are only {self.length}.")
-        return count
 
 
 def month_of_header(header: str) -> date | None:

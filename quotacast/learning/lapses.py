@@ -21,6 +21,7 @@ _EVEN_ODDS = 0.5
 
 def lapse_examples(series: DataFrame, keys: Sequence[str], known: Months, outcome_months: int) -> DataFrame:
     """The series with a sale in the last known quarter, their ``features`` then, and whether they ``lapsed`` after."""
+    known.require(12 + 3)
     quarter, outcome = known.tail(3), known.following(outcome_months)
     newest_first = (f"if({revenue} > {HALF_CENT}, {revenue}, NULL)" for revenue in reversed(quarter.columns()))
     summaries = series.where(_any_sale(quarter)).selectExpr(

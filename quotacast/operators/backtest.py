@@ -89,6 +89,7 @@ def against_naive(series: DataFrame, keys: Sequence[str], months: Months, held_o
 
     ``mase`` is its mean absolute scaled error (Hyndman and Koehler 2006), null for a flat history.
     """
+    months.require(12 + held_out)
     train, test = months.hold_out(held_out)
     known = train.columns()
     scores = with_holdout(series, months, LINEAR, "linear", held_out).selectExpr(
@@ -110,6 +111,7 @@ def rolling_origins(
     series: DataFrame, group: Sequence[str], months: Months, shortest: int = 12, ahead: int = HELD_OUT
 ) -> DataFrame:
     """The linear method's bias, mean absolute error and RMSE by group, training length and months ahead."""
+    months.require(shortest + ahead)
     lengths = range(shortest, len(months) - ahead + 1)
     to_errors = np.hstack([_error_map(LINEAR, len(months), length, ahead) for length in lengths])
     scores = per_series(lambda revenue: {"errors": revenue @ to_errors}, months.columns(), "errors array<double>")

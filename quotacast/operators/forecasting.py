@@ -139,6 +139,7 @@ def blend_weights(series: DataFrame, by: Sequence[str], months: Months, held_out
     ``linear_weight`` is the weight from 0 to 1 with the least squared error on the held-out
     months, and 1 where the two forecasts do not differ.
     """
+    months.require(12 + held_out)
     train, test = months.hold_out(held_out)
     year_before = test.year_before().columns()
     leads = differences(test.columns("forecast"), year_before)

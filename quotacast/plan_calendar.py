@@ -24,7 +24,7 @@ class PlanCalendar:
 
     @property
     def last_year(self) -> Months:
-        return self.horizon.year_before()
+        return self.history.tail(12)
 
 
 DEFAULT_CALENDAR = PlanCalendar()
