@@ -23,6 +23,7 @@ from quotacast.functions.amounts import (
 from quotacast.functions.batched import per_series
 from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
+from quotacast.operators.forecasting import intervals
 from quotacast.operators.holt import LINEAR, HoltLinear, clamped_ahead, line_ahead
 from quotacast.operators.holt_winters import HoltWinters
 from quotacast.operators.ranking import mark_first, uniform_hash
@@ -209,3 +210,18 @@ def accuracy_by_horizon(series: DataFrame, group: Sequence[str], train: Months,
         "sum(abs(revenue)) AS volume",
     )
     return sums.selectExpr("* EXCEPT (volume)", f"{ratio('abs_error', 'volume', 'NULL', least=HALF_CENT)} AS wape")
+
+
+def interval_coverage(series: DataFrame, group: Sequence[str], train: Months, ahead: int) -> DataFrame:
+    """By group and month booked: the series forecast, those below and above their 95% range, and the share inside."""
+    booked = train.following(ahead)
+    forecast = series.where(has_revenue(train)).selectExpr("*", f"array({', '.join(booked.columns())}) AS booked")
+    ranges = intervals(forecast, [*group, "booked"], train, ahead)
+    counts = aggregate(
+        ranges.selectExpr("*", f"booked[{booked.offset_of('month_start')}] AS actual"),
+        [*group, "month_start"],
+        "count(*) AS series_count",
+        f"count_if(actual < lower_95 - {HALF_CENT}) AS below_range",
+        f"count_if(actual > upper_95 + {HALF_CENT}) AS above_range",
+    )
+    return counts.selectExpr("*", "1 - (below_range + above_range) / series_count AS coverage")

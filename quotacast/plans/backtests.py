@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from quotacast.functions.amounts import HALF_CENT, named
 from quotacast.functions.frames import aggregate
 from quotacast.functions.months import Months
-from quotacast.keys import FACT_SERIES, GROUP, SERIES
+from quotacast.keys import GROUP, SERIES
 from quotacast.operators import backtest
 from quotacast.operators.backtest import BACKTEST_SEASONAL, HELD_OUT
 from quotacast.operators.holt import LINEAR
+from quotacast.operators.holt_winters import SEASONAL
 from quotacast.operators.ranking import top_per_group
-from quotacast.operators.series import from_facts, from_wide, to_long
+from quotacast.operators.series import from_wide, to_long
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
-from quotacast.plans.forecasts import history_series
+from quotacast.plans.forecasts import fact_series, history_series
 from quotacast.session import materialize, materialize_measuring, work_folder
 from quotacast.sources.csv_files import read_history_csv, write_history_csv
 from quotacast.sources.tables import Inputs
@@ -119,7 +120,25 @@ def forecast_accuracy_by_horizon(
     spark: SparkSession, data_dir: str, booked_months: int = 6, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The year-end forecasts against the revenue booked since, by group and by months ahead."""
-    series = from_facts(
-        Inputs(spark, data_dir, calendar).facts(), FACT_SERIES, calendar.history.extended(booked_months)
-    )
+    series = fact_series(Inputs(spark, data_dir, calendar), booked_months)
     return backtest.accuracy_by_horizon(series, ["bu_region_id"], calendar.history, booked_months)
+
+
+def backtest_on_booked_revenue(
+    spark: SparkSession, data_dir: str, booked_months: int = 6, calendar: PlanCalendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Both methods' total errors on the months booked since year end, by group and for the company.
+
+    No history has to be held back, so this scores the very models that planning uses, with a yearly season.
+    """
+    series = fact_series(Inputs(spark, data_dir, calendar), booked_months)
+    scores = backtest.with_both_holdouts(series, calendar.history.extended(booked_months), booked_months, SEASONAL)
+    return backtest.total_errors(scores, ["bu_region_id"])
+
+
+def forecast_interval_coverage(
+    spark: SparkSession, data_dir: str, booked_months: int = 6, calendar: PlanCalendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """How often the revenue booked since year end fell inside the 95% ranges, by group and month."""
+    series = fact_series(Inputs(spark, data_dir, calendar), booked_months)
+    return backtest.interval_coverage(series, ["bu_region_id"], calendar.history, booked_months)

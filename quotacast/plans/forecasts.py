@@ -9,7 +9,7 @@ from quotacast.keys import FACT_SERIES, SERIES
 from quotacast.operators import forecasting
 from quotacast.operators.holt import LINEAR, clamped_ahead, line_ahead, with_forecast_total
 from quotacast.operators.holt_winters import SEASONAL, TUNED_LINEAR, HoltWinters
-from quotacast.operators.series import from_wide, has_revenue, series_label, to_long
+from quotacast.operators.series import from_facts, from_wide, has_revenue, series_label, to_long
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.session import materialize
 from quotacast.sources.store import Store, Table
@@ -29,6 +29,11 @@ def history_series(spark: SparkSession, data_dir: str, calendar: PlanCalendar =
     return from_wide(Inputs(spark, data_dir, calendar).history(), SERIES, calendar.history)
 
 
+def fact_series(inputs: Inputs, booked_months: int) -> DataFrame:
+    """The facts with one row per series, over the history's months and the first ``booked_months`` of the plan year."""
+    return from_facts(inputs.facts(), FACT_SERIES, inputs.calendar.history.extended(booked_months))
+
+
 def holt_linear_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:

@@ -8,9 +8,9 @@ from quotacast.keys import FACT_SERIES, SERIES
 from quotacast.learning import cold_start, lapses, pooled, shapes
 from quotacast.operators.backtest import HELD_OUT
 from quotacast.operators.holt import LINEAR, STATE
-from quotacast.operators.series import from_facts, from_wide
+from quotacast.operators.series import from_wide
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
-from quotacast.plans.forecasts import history_series
+from quotacast.plans.forecasts import fact_series, history_series
 from quotacast.session import materialize
 from quotacast.sources.store import Store, Table
 from quotacast.sources.tables import Inputs
@@ -55,9 +55,7 @@ def lapse_risk_model(
     spark: SparkSession, data_dir: str, outcome_months: int = 6, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """For series active at year end: the risk, as judged then, of no sale in the months after, and what came of it."""
-    series = from_facts(
-        Inputs(spark, data_dir, calendar).facts(), FACT_SERIES, calendar.history.extended(outcome_months)
-    )
+    series = fact_series(Inputs(spark, data_dir, calendar), outcome_months)
     return lapses.with_risk(lapses.lapse_examples(series, FACT_SERIES, calendar.history, outcome_months))
 
 

@@ -1,13 +1,16 @@
 import math
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
+from quotacast.functions.months import Months
 from quotacast.keys import GROUP, SERIES
 from quotacast.operators.backtest import with_sample
 from quotacast.plans import backtests, stages
 from quotacast.plans.forecasts import history_series
 from quotacast.sources.tables import Inputs
+from tests.awkward_tables import SEASON, write_table
 from tests.helpers import assert_close, assert_same_rows, by_sql, fit_holt, in_order, revenue_matrix, rmse
 
 SEASONAL_FORECASTS = ["seasonal_1", "seasonal_2", "seasonal_3"]
@@ -50,6 +53,18 @@ def test_totals_are_sums_of_the_series_errors(spark, data_dir):
     assert reported == pytest.approx(overall) == {row.method: row.total_error for row in by_method}
 
 
+def test_a_yearly_pattern_wins_on_booked_revenue(spark, tmp_path):
+    revenue = np.array([200.0 + 5 * month + SEASON[month % 12] for month in range(30)])
+    facts = [
+        (1, 1, 7, amount, month, datetime(2018, 8, 1)) for amount, month in zip(revenue, Months(date(2016, 1, 1), 30))
+    ]
+    write_table(tmp_path, "revenue_facts", [*facts, (None, 1, 7, None, *facts[0][4:])])
+    totals = in_order(backtests.backtest_on_booked_revenue(spark, str(tmp_path)), ["is_total"])
+    linear_error = rmse(fit_holt(revenue[:24])[3][:6], revenue[24:])
+    assert_close(totals[["series_count", "total_linear", "total_seasonal"]], [[2, linear_error, 0]] * 2)
+    assert set(totals.better_method) == {"Holt-Winters"}
+
+
 def test_overlay_shows_each_groups_worst_series(spark, data_dir):
     scores, linear = linear_scores(data_dir)
     scores["group_no"] = scores.groupby(list(GROUP), dropna=False, sort=False).ngroup()
