@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from quotacast.sources.tables import GOAL_TABLE, HISTORY_TABLE, Inputs
 
 REVENUE_TABLES = (HISTORY_TABLE, GOAL_TABLE, "revenue_facts", "dim_product", "dim_bu", "dim_region", "dim_bu_region")
 
+# View names are shared by a session, so they must not change hands before a query has resolved them.
+_VIEWS_IN_USE = threading.Lock()
+
 
 def run_query(
     inputs: Inputs, text: str | None, parameters: dict[str, Any] | list[Any] | None = None
@@ -22,7 +26,9 @@ def run_query(
     """
     if not text or text.isspace():
         return None
-    tables = [table for table in REVENUE_TABLES if re.search(rf"\b{table}\b", text, re.IGNORECASE)]
-    for name, table in zip(tables, inputs.tables(*tables)):
-        table.createOrReplaceTempView(name)
-    return inputs.spark.sql(text, args=parameters)
+    names = [name for name in REVENUE_TABLES if re.search(rf"\b{name}\b", text, re.IGNORECASE)]
+    tables = inputs.tables(*names)
+    with _VIEWS_IN_USE:
+        for name, table in zip(names, tables):
+            table.createOrReplaceTempView(name)
+        return inputs.spark.sql(text, args=parameters)
