@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from quotacast.functions.amounts import HALF_CENT, double
 from quotacast.functions.batched import per_series
+from quotacast.functions.frames import computed_once
 from quotacast.functions.months import Months
 from quotacast.operators.holt import LINEAR, HoltLinear
 
@@ -73,15 +74,15 @@ def anomalies(
     """The months whose revenue is more than ``sigmas`` typical errors from the model's one-step prediction."""
     to_errors = method.maps(len(months)).errors
 
-    def find(revenue: np.ndarray) -> dict[str, np.ndarray]:
+    def fit(revenue: np.ndarray) -> dict[str, np.ndarray]:
         errors = revenue @ to_errors
-        sigma = np.sqrt(np.square(errors).mean(axis=1))
-        stands_out = np.abs(errors) > sigmas * sigma[:, None] + HALF_CENT
-        return {"sigma": sigma, "surprise": np.where(stands_out, errors, np.nan)}
+        return {"errors": errors, "sigma": np.sqrt(np.square(errors).mean(axis=1))}
 
-    fits = series.withColumn("fit", per_series(find, months.columns(), "sigma double, surprise array<double>"))
-    rows = _by_month(fits, keys, months, "fit.surprise[offset] AS surprise", "fit.sigma").where("surprise IS NOT NULL")
-    return rows.selectExpr("* EXCEPT (surprise, sigma)", "revenue - surprise AS expected", "surprise / sigma AS score")
+    fits = computed_once(series, "fit", per_series(fit, months.columns(), "errors array<double>, sigma double"))
+    rows = _by_month(fits, keys, months, "fit.errors[offset] AS error", "fit.sigma")
+    return rows.where(f"abs(error) > {double(sigmas)} * sigma + {HALF_CENT}").selectExpr(
+        *keys, "month_start", "revenue", "revenue - error AS expected", "error / sigma AS score"
+    )
 
 
 def _by_month(series: DataFrame, keys: Sequence[str], months: Months, *columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from quotacast import session
 from quotacast.operators.joins import BROADCAST_LIMIT_SETTING
-from quotacast.plans import allocations, backtests, browsing, forecasts, reports, stages
+from quotacast.plans import allocations, backtests, browsing, diagnostics, forecasts, reports, stages
 from tests.helpers import assert_same_rows
 
 
@@ -27,10 +27,28 @@ def test_the_linear_forecast_shuffles_two_sums_once_and_runs_no_python(spark, sa
     assert "account_name" not in plan
 
 
-@pytest.mark.parametrize("job", [stages.holt_winters_forecast, forecasts.tune_holt_weights, stages.series_rmse])
-def test_a_fitted_model_is_computed_once_in_arrow_batches(spark, sample_dir, plan_of, job):
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        (stages.holt_winters_forecast, 1),
+        (stages.series_rmse, 1),
+        (forecasts.tune_holt_weights, 1),
+        (forecasts.forecast_intervals, 1),
+        (forecasts.outlier_robust_forecast, 1),
+        (diagnostics.adf_stationarity, 1),
+        (diagnostics.revenue_anomalies, 1),
+        (diagnostics.seasonal_decomposition, 1),
+        (diagnostics.seasonality_screen, 1),
+        (backtests.backtest_total_error, 2),
+        (backtests.rolling_origin_backtest, 2),
+        (backtests.worst_backtest_overlay, 2),
+        (backtests.forecast_interval_coverage, 2),
+        (backtests.group_smoothing_search, 3),
+    ],
+)
+def test_a_fitted_model_is_computed_once_in_arrow_batches(spark, sample_dir, plan_of, job, shuffles):
     plan = plan_of(job(spark, sample_dir))
-    assert (plan.count("Exchange"), plan.count("ArrowEvalPython"), plan.count("apply(")) == (1, 1, 1)
+    assert (plan.count("Exchange"), plan.count("ArrowEvalPython"), plan.count("apply(")) == (shuffles, 1, 1)
 
 
 def test_group_totals_are_broadcast_only_below_the_limit(spark, awkward_dir, plan_of, settings):
