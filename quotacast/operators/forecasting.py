@@ -24,7 +24,8 @@ from quotacast.functions.months import Months
 from quotacast.operators.holt import LINEAR, HoltLinear, line_ahead
 from quotacast.operators.holt_winters import SEASONAL, HoltWinters
 from quotacast.operators.joins import join_on, lookup
-from quotacast.operators.series import clamp_negative, to_long
+from quotacast.operators.series import to_long
+from quotacast.session import materialize
 
 Method = HoltLinear | HoltWinters
 
@@ -49,13 +50,17 @@ def forecast(
     ahead: int = 12,
     method: str | Method = LINEAR,
     clamp: bool = True,
+    materialized: bool = False,
 ) -> DataFrame:
     """Forecast every series in raw wide rows, giving the keys and ``forecast_YYYY_MM`` columns.
 
-    Series without revenue stay in the result with zeros. ``clamp`` sets negative months to 0.
+    Series without revenue stay in the result with zeros. ``clamp`` sets negative months to 0. Ask
+    for a ``materialized`` result if it will be read more than once, as by an allocation; the linear
+    method then stores only two numbers per series.
     """
-    forecasts = resolve_method(method).forecast_rows(history, keys, months, ahead)
-    return clamp_negative(forecasts, months.following(ahead).columns("forecast")) if clamp else forecasts
+    fitted, amounts = resolve_method(method).compact_forecast(history, keys, months, ahead)
+    columns = named(map(non_negative, amounts) if clamp else amounts, months.following(ahead).columns("forecast"))
+    return (materialize(fitted) if materialized else fitted).selectExpr(*keys, *columns)
 
 
 def intervals(

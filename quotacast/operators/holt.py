@@ -111,10 +111,11 @@ class HoltLinear:
         forecasts = named(line_ahead(ahead), months.following(ahead).columns(measure))
         return self.with_state(series, months).selectExpr("* EXCEPT (level, trend)", *forecasts)
 
-    def forecast_rows(self, history: DataFrame, keys: Sequence[str], months: Months, ahead: int) -> DataFrame:
-        """The keys and ``forecast_YYYY_MM`` columns of every series in raw wide rows."""
-        forecasts = named(line_ahead(ahead), months.following(ahead).columns("forecast"))
-        return self.fit_rows(history, keys, months).selectExpr(*keys, *forecasts)
+    def compact_forecast(
+        self, history: DataFrame, keys: Sequence[str], months: Months, ahead: int
+    ) -> tuple[DataFrame, list[str]]:
+        """The least that has to be kept of each series in raw wide rows, and its forecasts as SQL over that."""
+        return self.fit_rows(history, keys, months), line_ahead(ahead)
 
     def next_state(self, revenue: str) -> list[str]:
         """Select-list entries: ``level`` and ``trend`` after one more month with this revenue."""

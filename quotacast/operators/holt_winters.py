@@ -71,9 +71,12 @@ class HoltWinters:
         fitted = series.withColumn("model", self.model(months, ["forecasts"], ahead))
         return fitted.selectExpr("* EXCEPT (model)", *named(values, months.following(ahead).columns(measure)))
 
-    def forecast_rows(self, history: DataFrame, keys: Sequence[str], months: Months, ahead: int) -> DataFrame:
-        """The keys and ``forecast_YYYY_MM`` columns of every series in raw wide rows."""
-        return self.with_forecast(from_wide(history, keys, months), months, ahead).drop(*months.columns())
+    def compact_forecast(
+        self, history: DataFrame, keys: Sequence[str], months: Months, ahead: int
+    ) -> tuple[DataFrame, list[str]]:
+        """The least that has to be kept of each series in raw wide rows, and its forecasts as SQL over that."""
+        forecasts = self.with_forecast(from_wide(history, keys, months), months, ahead)
+        return forecasts.drop(*months.columns()), months.following(ahead).columns("forecast")
 
 
 SEASONAL = HoltWinters()

@@ -16,7 +16,6 @@ from quotacast.operators.holt_winters import SEASONAL
 from quotacast.operators.series import to_long
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.plans.forecasts import history_series
-from quotacast.session import materialize
 from quotacast.sources.tables import DESCRIPTORS, Inputs
 
 
@@ -77,8 +76,9 @@ def group_totals(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DE
 
 def allocate_to_goal(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """The main plan's forecast and target by series and month, without publishing any report."""
-    horizon, forecasts = calendar.horizon, materialize(forecast_all_series(spark, data_dir, calendar=calendar))
-    plan = allocation.allocate_months(forecasts, Inputs(spark, data_dir, calendar).goals(), GROUP, horizon)
+    inputs, horizon = Inputs(spark, data_dir, calendar), calendar.horizon
+    forecasts = forecast(inputs.history(), SERIES, calendar.history, materialized=True)
+    plan = allocation.allocate_months(forecasts, inputs.goals(), GROUP, horizon)
     return to_long(plan, SERIES, horizon, "forecast", "target")
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from quotacast.keys import SERIES
+from quotacast.operators.forecasting import forecast
 from quotacast.operators.holt_winters import SEASONAL, HoltWinters
 from quotacast.plans.forecasts import holt_winters_models, tune_holt_weights
 from tests.helpers import assert_close, fit_holt, in_order, replay, revenue_matrix, seasonal_forecasts, series_frame
@@ -19,8 +20,8 @@ def test_a_line_plus_a_pattern_is_continued(spark, period, length):
     month = np.arange(length + 14)
     revenue = 200 + 5 * month + pattern[month % period]
     series, months = series_frame(spark, [revenue[:length], np.zeros(length)])
-    forecasts = in_order(HoltWinters(period).forecast_rows(series, ["id"], months, 14), ["id"]).drop(columns="id")
-    assert_close(forecasts, [revenue[length:], np.zeros(14)])
+    forecasts = forecast(series, ["id"], months, ahead=14, method=HoltWinters(period), clamp=False)
+    assert_close(in_order(forecasts, ["id"]).drop(columns="id"), [revenue[length:], np.zeros(14)])
 
 
 def test_the_search_finds_the_best_weights_and_start_on_its_grid(spark):
