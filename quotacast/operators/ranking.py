@@ -41,7 +41,7 @@ def find_crossing(
     reached: str,
     sums: Sequence[str] = (),
     constants: Sequence[str] = (),
-    few_rows: int = 1,
+    close_enough: str = "false",
     buckets: int = _BUCKETS,
 ) -> DataFrame:
     """In each group, find the least ``position`` at which running sums satisfy a condition.
@@ -52,7 +52,7 @@ def find_crossing(
     also use ``constants``, columns with one value per group. Once true it must stay true.
 
     Each pass aggregates a group's stretch into a histogram and keeps the first bucket that satisfies
-    the condition, or the last if none does, until it has one position or at most ``few_rows`` rows.
+    the condition, or the last if none does, until it has one position or is ``close_enough``.
     A billion rows take three passes if most positions lie between 0 and 1. The result has the
     columns above for each group and is ready to be joined.
     """
@@ -68,7 +68,7 @@ def find_crossing(
         histogram = aggregate(inside, [*group, *constants, *outside, "bucket"], *summary).drop("bucket")
         stretches, found = lookup_measuring(
             _first_reaching(histogram, group, measures, reached),
-            open_groups=f"count_if(low < high AND at_rows > {few_rows})",
+            open_groups=f"count_if(low < high AND NOT ({close_enough}))",
         )
         if not found["open_groups"]:
             return stretches
@@ -111,13 +111,19 @@ def mark_first(
     positions. Also adds the group's ``total_rows`` and ``quota``.
     """
     reached = f"before_rows + at_rows >= {quota}"
-    crossing = find_crossing(rows, group, reached, sums, constants, few_rows=buckets, buckets=buckets)
-    cuts = crossing.selectExpr(*group, "total_rows", f"{quota} AS quota", "low", "high", "before_rows")
+    runs_out_inside = f"(before_rows < {quota} AND {quota} < before_rows + at_rows)"
+    close_enough = f"at_rows <= {buckets} OR NOT {runs_out_inside}"
+    cuts = find_crossing(rows, group, reached, sums, constants, close_enough, buckets).selectExpr(
+        *group, "total_rows", f"{quota} AS quota", "low", "high", "before_rows", f"{runs_out_inside} AS is_split"
+    )
     placed = join_on(rows, cuts, group)
-    settled = placed.where("position NOT BETWEEN low AND high").selectExpr("*", "position < low AS chosen")
+    undecided = "(is_split AND position BETWEEN low AND high)"
+    decided = placed.where(f"NOT {undecided}").selectExpr(
+        "*", "if(quota > before_rows, position <= high, position < low) AS chosen"
+    )
     place = F.col("before_rows") + F.row_number().over(Window.partitionBy(*group).orderBy("position", *ties))
-    near_the_cut = placed.where("position BETWEEN low AND high").withColumn("chosen", place <= F.col("quota"))
-    return settled.unionByName(near_the_cut).drop("low", "high", "before_rows")
+    ranked = placed.where(undecided).withColumn("chosen", place <= F.col("quota"))
+    return decided.unionByName(ranked).drop("low", "high", "before_rows", "is_split")
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
