@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotacast.session import materialize_measuring
 
 BROADCAST_LIMIT_SETTING = "spark.quotacast.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 << 20
+_DEFAULT_BROADCAST_LIMIT = 10 << 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,10 +36,15 @@ def lookup(frame: DataFrame) -> DataFrame:
 
 def lookup_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `lookup`, and evaluate SQL aggregates over all rows in the same pass."""
+    stored, measures = materialize_measuring(frame, is_small=fits_broadcast(frame), **aggregates)
+    return F.broadcast(stored) if measures["is_small"] else stored, measures
+
+
+def fits_broadcast(frame: DataFrame) -> str:
+    """Aggregate: whether all rows of the frame's columns are within the broadcast limit."""
     row_bytes = " + ".join(_value_bytes(f"`{name}`", kind) for name, kind in frame.dtypes)
-    stored, measures = materialize_measuring(frame, size_bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates)
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if measures["size_bytes"] <= limit else stored, measures
+    return f"coalesce(sum({row_bytes}), 0) <= {limit}"
 
 
 def _value_bytes(column: str, kind: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotacast.functions.frames import aggregate
+from quotacast.operators.joins import lookup
 from quotacast.session import materialize
 from quotacast.sources.sheets import revenue_lines
 from quotacast.sources.store import Store, Table
@@ -31,7 +32,7 @@ def merge_accounts(store: Store, sheets: DataFrame) -> None:
     accounts = aggregate(lines, ACCOUNTS.keys, *latest, "count(DISTINCT sheet_id) AS sheet_count")
     if store.has(ACCOUNTS):
         accounts = materialize(accounts)
-        known = store.read(ACCOUNTS).join(accounts, list(ACCOUNTS.keys), "left_semi")
+        known = store.read(ACCOUNTS).join(lookup(accounts.select(*ACCOUNTS.keys)), list(ACCOUNTS.keys), "left_semi")
         accounts = aggregate(accounts.unionByName(known), ACCOUNTS.keys, *latest, "sum(sheet_count) AS sheet_count")
     store.commit(ACCOUNTS.upsert(accounts), MERGED_SHEETS.append(sheets.select("sheet_id")))
 

@@ -1,3 +1,5 @@
+"""The commands, run on files that are made up for the tests."""
+
 from pathlib import Path
 
 import pytest

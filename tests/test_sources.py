@@ -1,3 +1,5 @@
+"""Readers and writers. The files, broken ones included, are made up for the tests."""
+
 import csv
 import io
 import random
@@ -152,6 +154,7 @@ def test_database_settings_are_read_but_never_shown(spark, settings):
 
 def test_query_parameters_are_only_ever_values(spark, awkward_dir):
     assert not parameterized_revenue_query(spark, awkward_dir).isEmpty()
+    # A made-up attempt at SQL injection.
     hostile = {**REGION_REVENUE_PARAMETERS, "region": "x' OR '1' = '1"}
     assert parameterized_revenue_query(spark, awkward_dir, parameters=hostile).isEmpty()
     by_position = parameterized_revenue_query(

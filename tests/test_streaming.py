@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from quotacast.functions.months import Months
 from quotacast.operators.dimensions import Dimensions
+from quotacast.operators.joins import BROADCAST_LIMIT_SETTING
 from quotacast.plain_sql import plain_sql
 from quotacast.sources.store import Store
 from quotacast.sources.tables import FACT_SCHEMA, Inputs
@@ -66,6 +67,12 @@ def test_a_batch_that_is_offered_again_after_a_crash_counts_once(spark, awkward_
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), run_duckdb(awkward_dir, plain_sql(job)))
 
 
+@pytest.mark.parametrize("job", [backfills.stream_monthly_revenue, backfills.stream_forecast_misses])
+def test_batches_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, settings, job):
+    settings({BROADCAST_LIMIT_SETTING: "0"})
+    assert_same_rows(job(spark, awkward_dir), run_duckdb(awkward_dir, plain_sql(job)))
+
+
 def test_a_row_sent_again_months_later_is_ignored(spark, tmp_path):
     feed, store = Feed(spark, tmp_path / "feed"), Store(spark, tmp_path / "store")
     for delivery in ([(5.0, 2), (None, 2), (float("nan"), 2)], [(5.0, 9)], [(5.0, 2), (None, 2), (float("nan"), 2)]):
