@@ -95,12 +95,14 @@ def _candidates(period: int, grid: Sequence[float]) -> np.ndarray:
 
 @cache
 def _fitter(length: int, period: int, grid: tuple[float, ...], ahead: int) -> Kernel:
+    """The function that fits a block of series, closed over the matrices that all blocks share."""
     candidates = _candidates(period, grid)
     to_start = least_squares_starts(length, period, candidates)
     to_errors, _ = smooth(np.eye(length), to_start, candidates[:, None, :])
     # Every candidate fits a line plus a fixed pattern exactly, so only the directions beyond those count.
     to_departures = np.linalg.svd(to_errors[0])[0][:, : length - max(period + 1, 2)]
     errors_by_departure = to_departures.T @ to_errors
+    # A candidate's squared error is a weighted sum of the products of pairs of departures.
     left, right = np.triu_indices(to_departures.shape[1])
     forms = errors_by_departure @ errors_by_departure.transpose(0, 2, 1)
     to_sse = (forms[:, left, right] * np.where(left == right, 1, 2)).T

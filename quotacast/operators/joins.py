@@ -37,7 +37,7 @@ def lookup(frame: DataFrame) -> DataFrame:
 def lookup_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `lookup`, and evaluate SQL aggregates over all rows in the same pass."""
     stored, measures = materialize_measuring(frame, is_small=fits_broadcast(frame), **aggregates)
-    return F.broadcast(stored) if measures["is_small"] else stored, measures
+    return (F.broadcast(stored) if measures["is_small"] else stored), measures
 
 
 def fits_broadcast(frame: DataFrame) -> str:

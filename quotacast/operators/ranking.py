@@ -69,7 +69,10 @@ def find_crossing(
         stretches, found = lookup_measuring(
             _first_reaching(histogram, group, measures, reached),
             open_groups=f"count_if(low < high AND NOT ({close_enough}))",
+            unbounded="count_if(NOT high - low < double('inf'))",
         )
+        if found["unbounded"]:
+            raise ValueError("Positions must be finite.")
         if not found["open_groups"]:
             return stretches
         inside = join_on(counted.drop(*constants), stretches, group).where("position BETWEEN low AND high")

@@ -44,7 +44,10 @@ def score_methods(history: DataFrame, held_out: int = HELD_OUT) -> tuple[DataFra
 
 
 def backtest_methods(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Export the history as wide CSV files, and score both methods on their last three months for every series."""
+    """Export the history as wide CSV files, and score both methods on their last three months for every series.
+
+    Returns each series' two errors and its seasonal forecasts, and logs each method's total error.
+    """
     export = work_folder(spark, "history-export")
     write_history_csv(Inputs(spark, data_dir, calendar).history(), export)
     scores, totals = score_methods(read_history_csv(spark, export, exported=True))
@@ -54,30 +57,45 @@ def backtest_methods(spark: SparkSession, data_dir: str, calendar: PlanCalendar
 
 
 def backtest_total_error(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Which method errs less in total, for the company and for each group."""
+    """Which method errs less in total, for the company and for each group.
+
+    Totals are sums of the series' own errors. The company's row has ``is_total`` set.
+    """
     scores = backtest.with_both_holdouts(history_series(spark, data_dir, calendar), calendar.history)
     return backtest.total_errors(scores, GROUP)
 
 
 def backtest_against_naive(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """For every series, whether the linear method beats repeating the last month or the year before."""
+    """For every series, whether the linear method beats repeating the last month or the year before.
+
+    Returns the three errors, the scaled error ``mase``, and ``linear_wins`` where it clearly beats both.
+    """
     return backtest.against_naive(history_series(spark, data_dir, calendar), SERIES, calendar.history)
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The linear method's errors by group from successive cut-offs, so that one lucky quarter cannot decide."""
+    """The linear method's errors by group from successive cut-offs, so that one lucky quarter cannot decide.
+
+    One row per group, ``train_months`` and ``horizon``. A positive ``bias`` means forecasts ran high.
+    """
     return backtest.rolling_origins(history_series(spark, data_dir, calendar), GROUP, calendar.history)
 
 
 def group_smoothing_search(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """For each group, whether other smoothing weights would have forecast the held-out months better."""
+    """For each group, whether other smoothing weights would have forecast the held-out months better.
+
+    One row per group and pair of weights, in percent, with its ``total_rmse``; ``is_best`` marks the winner.
+    """
     return backtest.search_weights(history_series(spark, data_dir, calendar), GROUP, calendar.history)
 
 
 def worst_backtest_overlay(
     spark: SparkSession, data_dir: str, count: int = 5, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Training, held-out and forecast lines on one time axis for each group's worst-forecast series."""
+    """Training, held-out and forecast lines on one time axis for each group's worst-forecast series.
+
+    Series rank by the linear method's error. Both forecast columns are null in the training months.
+    """
     months = calendar.history
     train, test = months.hold_out(HELD_OUT)
     scores = backtest.with_holdout(history_series(spark, data_dir, calendar), months, LINEAR, "linear")
@@ -99,7 +117,10 @@ def worst_backtest_overlay(
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The approximate median and tail of the linear method's backtest errors in each group."""
+    """The approximate median and tail of the linear method's backtest errors in each group.
+
+    A total error hides whether all series are a little off or a few are far off; the quantiles tell.
+    """
     errors = backtest.linear_errors(Inputs(spark, data_dir, calendar).history(), SERIES, calendar.history)
     quantiles = f"percentile_approx(rmse, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS quantiles"
     return aggregate(errors, GROUP, "count(*) AS series_count", quantiles).selectExpr(
@@ -110,7 +131,10 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str, calendar: PlanCal
 def sampled_backtest(
     spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Every series, with a weight and backtest error for a repeatable random tenth of each group."""
+    """Every series, with a weight and backtest error for a repeatable random tenth of each group.
+
+    Summing ``sample_weight * rmse`` estimates the group's total error. Both are null for series not drawn.
+    """
     errors = backtest.linear_errors(Inputs(spark, data_dir, calendar).history(), SERIES, calendar.history)
     sample = backtest.with_sample(materialize(errors), SERIES, GROUP, one_in, seed)
     return sample.selectExpr(*SERIES, "group_series", "sample_weight", "if(sample_weight IS NULL, NULL, rmse) AS rmse")
@@ -119,7 +143,11 @@ def sampled_backtest(
 def forecast_accuracy_by_horizon(
     spark: SparkSession, data_dir: str, booked_months: int = 6, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The year-end forecasts against the revenue booked since, by group and by months ahead."""
+    """The year-end forecasts against the revenue booked since, by group and by months ahead.
+
+    ``wape`` is the absolute error as a share of revenue, and ``unforeseen`` the revenue of series that had no
+    history to be forecast from.
+    """
     series = fact_series(Inputs(spark, data_dir, calendar), booked_months)
     return backtest.accuracy_by_horizon(series, ["bu_region_id"], calendar.history, booked_months)
 

@@ -14,51 +14,82 @@ from quotacast.sources.tables import Inputs
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Every series split by month into trend, seasonal part and remainder."""
+    """Every series split by month into trend, seasonal part and remainder.
+
+    Trend and remainder are null for the first and last six months, which have no full year around them.
+    """
     return diagnostics.decompose(history_series(spark, data_dir, calendar), SERIES, calendar.history)
 
 
 def adf_stationarity(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """An augmented Dickey-Fuller test of every series for a unit root."""
+    """An augmented Dickey-Fuller test of every series for a unit root.
+
+    A stationary series returns to its mean, so a trend fitted to it deserves little trust. The result is null
+    for series too regular to test.
+    """
     return diagnostics.dickey_fuller(history_series(spark, data_dir, calendar), SERIES, calendar.history)
 
 
 def seasonality_screen(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Which series have a real yearly pattern, and so are worth the costlier seasonal model."""
+    """Which series have a real yearly pattern, and so are worth the costlier seasonal model.
+
+    Returns the squared residuals of a line and of a line with month effects, the latter's ``slope``, and
+    ``is_seasonal``.
+    """
     return diagnostics.screen_seasonality(history_series(spark, data_dir, calendar), SERIES, calendar.history)
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The months far from what their series' model expected, such as one-off deals and credit notes."""
+    """The months far from what their series' model expected, such as one-off deals and credit notes.
+
+    ``score`` is the signed error in units of the series' typical error; only those beyond 3 are listed.
+    """
     return diagnostics.anomalies(history_series(spark, data_dir, calendar), SERIES, calendar.history)
 
 
 def skipped_zero_series(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The series that get no forecast because they have no revenue, and why they have none."""
+    """The series that get no forecast because they have no revenue, and why they have none.
+
+    ``reason`` is ``all_missing``, ``all_zero`` or ``rows_cancel``. Such series stay in plans, with targets of
+    0.
+    """
     skipped = quality.zero_series(Inputs(spark, data_dir, calendar).history(), SERIES, calendar.history)
     return skipped.select(*SERIES, series_label(SERIES).alias("series_label"), "history_rows", "reason")
 
 
 def history_quality_profile(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Each month of the history: missing, zero and negative cells, total and extremes."""
+    """Each month of the history: missing, zero and negative cells, total and extremes.
+
+    Every stored row counts, so a month's five counts add up to the size of the table.
+    """
     return quality.profile_months(Inputs(spark, data_dir, calendar).history(), calendar.history)
 
 
 def repeated_series_keys(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The series that the history holds more than once, telling exact copies from separate branches."""
+    """The series that the history holds more than once, telling exact copies from separate branches.
+
+    Planning adds all rows of a series, so ``revenue_in_copies`` is what copies may be inflating it by.
+    """
     return quality.repeated_keys(Inputs(spark, data_dir, calendar).history(), SERIES, calendar.history)
 
 
 def history_fact_reconciliation(
     spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """The series and months in which the wide history and the fact table disagree."""
+    """The series and months in which the wide history and the fact table disagree.
+
+    ``status`` says whether the series is ``only_history``, ``only_facts`` or in both and ``differs``.
+    """
     inputs, months = Inputs(spark, data_dir, calendar), calendar.history
     facts = Dimensions.read(inputs).named_series(inputs.facts().where(months.contain("revenue_date")), months)
     return quality.reconcile(history_series(spark, data_dir, calendar), facts, SERIES, months)
 
 
 def goal_coverage_check(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Groups that would be zeroed for lack of a goal, goals that cannot be spread, and conflicting goals."""
+    """Groups that would be zeroed for lack of a goal, goals that cannot be spread, and conflicting goals.
+
+    ``status`` is the first of ``no_series``, ``no_goal``, ``conflicting_goals``, ``no_revenue``,
+    ``repeated_goal`` and ``ok`` that applies.
+    """
     goals = Inputs(spark, data_dir, calendar).goals()
     return quality.goal_coverage(history_series(spark, data_dir, calendar), goals, GROUP, calendar.history)

@@ -52,7 +52,10 @@ def _fitted(series: DataFrame, method: HoltWinters, calendar: PlanCalendar, fiel
 def holt_winters_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Fit and store the seasonal model of every series with revenue: weights, starting state, error and forecasts."""
+    """Fit and store the seasonal model of every series with revenue: weights, starting state, error and forecasts.
+
+    The stored values are enough to replay the fit. ``start_season`` and ``forecasts`` are arrays of twelve.
+    """
     fields = ["alpha", "beta", "gamma", "start_level", "start_trend", "start_season", "sse", "forecasts"]
     models = _fitted(history_series(spark, data_dir, calendar), SEASONAL, calendar, fields)
     store = Store(spark, output_dir)
@@ -61,7 +64,10 @@ def holt_winters_models(
 
 
 def tune_holt_weights(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The linear method's best smoothing weights and starting state for each series with revenue."""
+    """The linear method's best smoothing weights and starting state for each series with revenue.
+
+    Shows what the fixed weights cost: compare ``sse`` with that of `holt_linear_models`.
+    """
     fields = ["alpha", "beta", "start_level", "start_trend", "sse", "final_level", "final_trend"]
     return _fitted(history_series(spark, data_dir, calendar), TUNED_LINEAR, calendar, fields)
 
@@ -73,7 +79,11 @@ def monthly_model_update(
     closed_months: int = 6,
     calendar: PlanCalendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """Carry the stored year-end models through the plan year's closed months, going on from the last one applied."""
+    """Carry the stored year-end models through the plan year's closed months, going on from the last one applied.
+
+    Closing a month then needs only that month's facts. Returns each series' level and trend, and its
+    ``next_forecast``, floored at 0.
+    """
     facts, store = Inputs(spark, data_dir, calendar).facts(), Store(spark, output_dir)
     start_models(store, facts, calendar.history)
     advance_models(store, facts, through=calendar.history.extended(closed_months).last)
@@ -83,12 +93,18 @@ def monthly_model_update(
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Each series' monthly linear forecast with a 95% range, to show how far it can be trusted."""
+    """Each series' monthly linear forecast with a 95% range, to show how far it can be trusted.
+
+    The range follows from the series' own one-step errors and widens with each month ahead.
+    """
     return forecasting.intervals(history_series(spark, data_dir, calendar), SERIES, calendar.history)
 
 
 def forecast_overlay(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """History and linear forecast on one time axis, as labelled chart lines for each series with revenue."""
+    """History and linear forecast on one time axis, as labelled chart lines for each series with revenue.
+
+    One row per series and month, whose ``line_name`` is ``Train`` or the method's name.
+    """
     months = calendar.history
     models = LINEAR.with_state(history_series(spark, data_dir, calendar).where(has_revenue(months)), months)
     labelled = models.withColumn("series_label", series_label(SERIES))
@@ -98,7 +114,10 @@ def forecast_overlay(spark: SparkSession, data_dir: str, calendar: PlanCalendar
 
 
 def segment_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Monthly forecasts by region, industry and account size, beside the same month of the year before."""
+    """Monthly forecasts by region, industry and account size, beside the same month of the year before.
+
+    Each row of the history counts towards the segment that it names itself. Forecasts are floored at 0.
+    """
     months = calendar.history
     segments = LINEAR.with_state(from_wide(Inputs(spark, data_dir, calendar).history(), SEGMENT, months), months)
     return to_long(
@@ -107,18 +126,27 @@ def segment_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalendar
 
 
 def intermittent_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """A steady monthly forecast for series that buy only now and then, where a trend line would swing."""
+    """A steady monthly forecast for series that buy only now and then, where a trend line would swing.
+
+    Returns the number of months with a sale, the smoothed ``sale_size`` and ``sale_gap``, and their ratio.
+    """
     return forecasting.croston(history_series(spark, data_dir, calendar), SERIES, calendar.history)
 
 
 def outlier_robust_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Each series' yearly forecast once its one-off deals and credit notes are smoothed away."""
+    """Each series' yearly forecast once its one-off deals and credit notes are smoothed away.
+
+    Also returns how many months were replaced and how much revenue that took out of the history.
+    """
     models = forecasting.fit_without_spikes(history_series(spark, data_dir, calendar), SERIES, calendar.history)
     return with_forecast_total(models).drop("level", "trend")
 
 
 def forecast_blend_weights(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Monthly forecasts that blend the trend with last year's months, by a weight learned for each product."""
+    """Monthly forecasts that blend the trend with last year's months, by a weight learned for each product.
+
+    Returns ``linear_weight`` and ``forecast`` by series and month. A low weight marks a seasonal product.
+    """
     months, horizon = calendar.history, calendar.horizon
     series = materialize(history_series(spark, data_dir, calendar))
     weights = forecasting.blend_weights(series, ["product"], months)

@@ -22,7 +22,10 @@ SHAPE_CLUSTERS = Table("shape_clusters")
 def pooled_forecast_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Train and store one model for all series, and show its held-out forecasts beside the linear ones."""
+    """Train and store one model for all series, and show its held-out forecasts beside the linear ones.
+
+    Neither sees the last three months. Returns ``actual`` and both forecasts by series and month.
+    """
     train, test = calendar.history.hold_out(HELD_OUT)
     series, store = materialize(history_series(spark, data_dir, calendar)), Store(spark, output_dir)
     store.commit(POOLED_MODEL.replace(pooled.train(series, train, HELD_OUT)))
@@ -43,7 +46,11 @@ def series_shape_clusters(
     clusters: int = 8,
     calendar: PlanCalendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """Group series by the shape of their history, such as growing, fading or seasonal, and store each kind's mean."""
+    """Group series by the shape of their history, such as growing, fading or seasonal, and store each kind's mean.
+
+    Flat series have no shape and are left out. Returns each other one's ``cluster_id`` and its
+    ``squared_distance`` from the cluster's mean.
+    """
     months, store = calendar.history, Store(spark, output_dir)
     varying = materialize(shapes.with_shape(history_series(spark, data_dir, calendar), SERIES, months))
     assigned = shapes.assign_clusters(varying, clusters)
@@ -54,13 +61,21 @@ def series_shape_clusters(
 def lapse_risk_model(
     spark: SparkSession, data_dir: str, outcome_months: int = 6, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """For series active at year end: the risk, as judged then, of no sale in the months after, and what came of it."""
+    """For series active at year end: the risk, as judged then, of no sale in the months after, and what came of it.
+
+    A high ``risk`` marks a target that rests on business which may vanish. No account is scored by a model that
+    has seen its own outcome.
+    """
     series = fact_series(Inputs(spark, data_dir, calendar), outcome_months)
     return lapses.with_risk(lapses.lapse_examples(series, FACT_SERIES, calendar.history, outcome_months))
 
 
 def cold_start_forecast(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Estimated first six months of series that have no revenue yet, and of past starters beside what they earned."""
+    """Estimated first six months of series that have no revenue yet, and of past starters beside what they earned.
+
+    Planning gives such series no target. The ``estimate`` comes from other accounts' starters with the same
+    region, business unit, product, industry or size.
+    """
     months, details = calendar.history, ("industry", "account_size")
     history = Inputs(spark, data_dir, calendar).history()
     series = from_wide(history, SERIES, months, *(f"min({detail}) AS {detail}" for detail in details))

@@ -25,7 +25,11 @@ REJECT_REPORT = Table("quarantine")
 
 
 def ingest_revenue_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append one fact per month of every uploaded line to the fact table, and return the rows added."""
+    """Append one fact per month of every uploaded line to the fact table, and return the rows added.
+
+    Names become ids. Lines that are invalid or have unknown names go to a quarantine table in the same commit.
+    Every run appends again; `ingest_resume_after_stop` loads each sheet only once.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     before = store.version
     store.commit(*facts.load_changes(inputs.table("revenue_sheets"), Dimensions.read(inputs)))
@@ -43,7 +47,11 @@ def ingest_revenue_facts(
 
 
 def sheet_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every uploaded line that cannot be loaded and why; the quarantine table also has its file and text."""
+    """Every uploaded line that cannot be loaded and why; the quarantine table also has its file and text.
+
+    ``reason`` is the first of ``bad_header``, ``bad_fields``, ``bad_account``, ``bad_amount``,
+    ``unknown_product`` and ``unknown_group`` that applies.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     lines = Dimensions.read(inputs).resolve_lines(revenue_lines(inputs.table("revenue_sheets")))
     store.commit(REJECT_REPORT.replace(facts.rejects_of_lines(lines)))
@@ -68,7 +76,11 @@ def ingest_resume_after_stop(
 def restate_revenue_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge uploads into the stored monthly revenue: restated months replace old amounts, new ones are inserted."""
+    """Merge uploads into the stored monthly revenue: restated months replace old amounts, new ones are inserted.
+
+    The table starts from the facts. The latest upload wins whatever order the batches come in, so merging one
+    again changes nothing. ``sheet_id`` is null where the booked amount still stands.
+    """
     inputs, store, table = Inputs(spark, data_dir), Store(spark, output_dir), monthly_revenue.MONTHLY_REVENUE
     if not store.has(table):
         store.commit(monthly_revenue.opening_balance(inputs.facts()))
@@ -81,7 +93,11 @@ def restate_revenue_upsert(
 def load_goal_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Upsert finance's goal files into the goal table, and say for each group what became of its goal."""
+    """Upsert finance's goal files into the goal table, and say for each group what became of its goal.
+
+    A group's last valid line wins, and invalid lines are set aside. ``action`` is ``kept``, ``updated`` or
+    ``inserted``.
+    """
     inputs, store = Inputs(spark, data_dir, calendar), Store(spark, output_dir)
     original = inputs.goals()
     if not store.has(goals.GOALS):
@@ -99,7 +115,10 @@ def load_goal_sheets(
 def account_dimension_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep a table of each account's latest name, industry and size from the uploaded sheets."""
+    """Keep a table of each account's latest name, industry and size from the uploaded sheets.
+
+    An empty cell never erases an earlier value. ``sheet_count`` is the number of sheets that list the account.
+    """
     sheets, store = Inputs(spark, data_dir).table("revenue_sheets"), Store(spark, output_dir)
     for batch in id_ranges(sheets, batches) or ["true"]:
         accounts.merge_accounts(store, sheets.where(batch))
@@ -109,7 +128,11 @@ def account_dimension_upsert(
 def product_dimension_extend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Map misspelt product names to known products and give ids to new ones, so that no revenue is dropped."""
+    """Map misspelt product names to known products and give ids to new ones, so that no revenue is dropped.
+
+    Returns each unknown spelling with its rows, its ``product_id``, and whether that is an ``alias`` or
+    ``new``. A rerun adds nothing.
+    """
     inputs, store = Inputs(spark, data_dir, calendar), Store(spark, output_dir)
     if not store.has(products.PRODUCTS):
         store.commit(products.PRODUCTS.replace(inputs.table("dim_product")))
@@ -120,7 +143,10 @@ def product_dimension_extend(
 def rebuild_wide_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Replace the stored wide history, which planning reads, with one built from the facts and their dimensions."""
+    """Replace the stored wide history, which planning reads, with one built from the facts and their dimensions.
+
+    Facts whose ids do not resolve are left out. A series with facts only in other months is all 0.
+    """
     inputs, store = Inputs(spark, data_dir, calendar), Store(spark, output_dir)
     store.commit(WIDE_HISTORY.replace(Dimensions.read(inputs).named_series(inputs.facts(), calendar.history)))
     return store.read(WIDE_HISTORY)
