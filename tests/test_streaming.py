@@ -73,6 +73,16 @@ def test_batches_too_large_to_broadcast_give_the_same_result(spark, awkward_dir,
     assert_same_rows(job(spark, awkward_dir), run_duckdb(awkward_dir, plain_sql(job)))
 
 
+def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path):
+    feed, output = Feed(spark, tmp_path / "revenue_facts.parquet"), tmp_path / "with space"
+    for months, expected in (([2, 3, 3, 4], [1, 2, 1]), ([3], [1, 3, 1])):
+        for month in months:
+            feed.deliver((5.0, month))
+        days = backfills.stream_load_monitor(spark, str(tmp_path), str(output))
+        assert [row.fact_rows for row in days.orderBy("load_date").collect()] == expected
+    assert not (output / "feeds").exists()
+
+
 def test_a_row_sent_again_months_later_is_ignored(spark, tmp_path):
     feed, store = Feed(spark, tmp_path / "feed"), Store(spark, tmp_path / "store")
     for delivery in ([(5.0, 2), (None, 2), (float("nan"), 2)], [(5.0, 9)], [(5.0, 2), (None, 2), (float("nan"), 2)]):
