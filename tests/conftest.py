@@ -13,6 +13,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of small queries: do not spend time and memory on describing each of them.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("quotacast-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

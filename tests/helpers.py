@@ -1,6 +1,7 @@
 """Comparing results, and textbook versions of the models to compare them with."""
 
 from datetime import date
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ from quotacast.plans.stages import holt_winters_forecast
 REVENUE = DEFAULT_CALENDAR.history.columns()
 
 
+@cache
 def run_duckdb(data_dir, text):
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
@@ -39,6 +41,7 @@ def revenue_matrix(data_dir):
     return by_sql(history_series, data_dir)[REVENUE].to_numpy()
 
 
+@cache
 def seasonal_forecasts(spark, data_dir):
     """Each series' twelve seasonal forecasts, in key order."""
     return in_order(holt_winters_forecast(spark, data_dir), [*SERIES, "month_start"]).forecast.values.reshape(-1, 12)
