@@ -119,12 +119,14 @@ def _backtest(options: Namespace) -> None:
 def _ingest(options: Namespace) -> None:
     """Append a wide revenue file to the fact table, one fact per line and month."""
     spark = build_session()
-    facts = facts_of_history(read_history_csv(spark, options.csv), Dimensions.read(_inputs(spark, options)))
+    history, dimensions = read_history_csv(spark, options.csv), Dimensions.read(_inputs(spark, options))
+    facts = facts_of_history(history, dimensions)
     if options.output:
         Store(spark, options.output).commit(HISTORY_FACTS.append(facts))
     else:
         table = _table_names(options).get("revenue_facts", "revenue_facts")
         _database(spark).append(table, facts.withColumnRenamed("revenue_date", options.date_column))
+    print(f"lines left out for unknown names: {dimensions.unmatched(history).count()}")
 
 
 def _load(options: Namespace) -> None:

@@ -138,6 +138,7 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, first: int =
             "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {(1 << 33) - 1} AS _place"
         )
     )
+    # One count per partition.
     sizes = dict(placed.groupBy("_range").count().collect())
     starts = itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
     start_of_range = f"array({', '.join(f'{start}L' for start in starts)})[_range]"

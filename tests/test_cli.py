@@ -68,9 +68,13 @@ def test_plan_and_ingest_with_a_database(spark, awkward_dir, history_csv, tmp_pa
         assert stored.groupBy("product_id", "bu_region_id").sum("revenue").collect() == [(1, 1, 129.0)]
 
 
-def test_ingest_into_a_folder(spark, awkward_dir, history_csv, tmp_path):
+def test_ingest_into_a_folder_reports_the_lines_it_leaves_out(spark, awkward_dir, history_csv, tmp_path, capsys):
+    with open(history_csv, "a") as file:
+        for region, product in (("Nowhere", "Plus"), ("North", "Nothing"), ("", "")):
+            file.write(f"{region},2,Bolt,,,{product},Cloud{',1' * 24}\n")
     main(["ingest", history_csv, "--data", awkward_dir, "-d", str(tmp_path / "store")])
     assert Store(spark, tmp_path / "store").read(HISTORY_FACTS).count() == 24
+    assert printed(capsys) == {"lines left out for unknown names": "3"}
 
 
 def test_load_takes_each_upload_once_and_knows_added_spellings(spark, awkward_dir, tmp_path):
