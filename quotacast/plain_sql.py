@@ -24,7 +24,7 @@ def plain_sql(job: Callable) -> str:
 
 
 def _file_of(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return files(job.__module__) / "sql" / f"{job.__name__}.sql"
 
 
 def _expanded(file: Traversable) -> str:
