@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotacast.functions.amounts import HALF_CENT, double, mean, non_negative, ratio
+from quotacast.functions.amounts import HALF_CENT, double, mean, non_negative, ratio, weighted_total
 from quotacast.functions.months import Months
+from quotacast.learning.convergence import require_converged
 from quotacast.learning.folds import account_fold
 from quotacast.session import concurrently, materialize_measuring
 
@@ -68,20 +69,21 @@ def _fall(earlier: str, later: str) -> str:
     return f"pow({non_negative(ratio(f'{earlier} - {later}', earlier))}, 2)"
 
 
-def with_risk(examples: DataFrame, folds: int = 2) -> DataFrame:
+def with_risk(examples: DataFrame, folds: int = 2, max_iterations: int = 1000) -> DataFrame:
     """Replace ``features`` by ``risk``. Each fold of accounts is scored by a model of the other folds."""
     sizes = {f"outside_{fold}": f"count_if(fold != {fold})" for fold in range(folds)}
     folded, counts = materialize_measuring(examples.selectExpr("*", account_fold(folds)), **sizes)
-    rows = folded.withColumns({"features": array_to_vector(F.col("features")), "label": F.col("lapsed").cast("double")})
+    columns = array_to_vector(F.col("features")).alias("features"), F.expr("double(lapsed) AS label")
 
-    def score(fold: int) -> DataFrame:
-        inside = F.col("fold") == fold
+    def risk(fold: int) -> str:
         if not counts[f"outside_{fold}"]:
-            return rows.where(inside).selectExpr("*", f"{double(_EVEN_ODDS)} AS risk")
-        regression = GeneralizedLinearRegression(
-            family="binomial", predictionCol="risk", regParam=1e-3, maxIter=6, tol=0.05
-        )
-        return regression.fit(rows.where(~inside)).transform(rows.where(inside))
-
-    scored = concurrently(examples.sparkSession, *(partial(score, fold) for fold in range(folds)))
-    return reduce(DataFrame.unionByName, scored).drop("features", "label", "fold")
+            return double(_EVEN_ODDS)
+        regression = LogisticRegression(family="binomial", regParam=1e-4, maxIter=max_iterations)
+        model = regression.fit(folded.where(f"fold != {fold}").select(*columns))
+        require_converged("The lapse model", model.summary.totalIterations, max_iterations)
+        evidence = weighted_total([f"features[{i}]" for i in range(model.numFeatures)], model.coefficients.toArray())
+        # The intercept is infinite where all outcomes agree.
+        return f"1 / (1 + exp(-double('{model.intercept}') - {evidence}))"
+
+    risks = concurrently(examples.sparkSession, *(partial(risk, fold) for fold in range(folds)))
+    return folded.selectExpr("* EXCEPT (features, fold)", f"array({', '.join(risks)})[fold] AS risk")

@@ -38,18 +38,16 @@ _PLAIN = [*_OF_ORIGIN, *_OF_MONTH]
 FEATURES = {**{name: name for name in _PLAIN}, **{f"repeating_{name}": f"repeating * {name}" for name in _PLAIN}}
 
 
-def train(series: DataFrame, months: Months, ahead: int, origins: int = 3) -> DataFrame:
-    """The model as one row of coefficients, learned from the last ``origins`` cut-offs within ``months``.
+def train(series: DataFrame, months: Months, ahead: int) -> DataFrame:
+    """The model as one row of coefficients, learned from every cut-off that ``months`` allow.
 
     Each series is weighted down by its own volatility, so that the largest do not decide alone.
     """
-    last_origin = len(months) - ahead
-    if last_origin - origins + 1 < _LOOKBACK:
-        raise ValueError(f"{len(months)} months are too few for {origins} cut-offs and {ahead} months ahead.")
+    months.require(_LOOKBACK + ahead)
     revenue = months.columns()
     volatility = f"{mean_size(differences(revenue[1:], revenue[:-1]))} + 0.01 * abs({mean(revenue)}) + 1"
     active = series.where(has_revenue(months)).selectExpr("*", f"1 / ({volatility}) AS weight")
-    cut_offs = range(last_origin, last_origin - origins, -1)
+    cut_offs = range(_LOOKBACK, len(months) - ahead + 1)
     examples = _examples(active, ["weight"], months, cut_offs, ahead).select(
         array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features"),
         F.expr("revenue[origin + ahead - 1] - typical AS label"),

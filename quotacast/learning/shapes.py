@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotacast.functions.amounts import differences, double, mean, named, root_mean_square, total
 from quotacast.functions.frames import aggregate, computed_once
 from quotacast.functions.months import Months
+from quotacast.learning.convergence import require_converged
 from quotacast.operators.joins import lookup
 from quotacast.session import materialize_measuring
 
@@ -19,8 +20,6 @@ from quotacast.session import materialize_measuring
 _LEAST_DEVIATION = 0.01
 # Shapes are cut to this many steps per unit, so that those equal but for rounding are identical.
 _SHAPE_STEPS = 1e9
-# The search ends when no centre moves further than this, about 1% of the length of a shape.
-_SETTLED = 0.05
 
 
 def with_shape(series: DataFrame, keys: Sequence[str], months: Months) -> DataFrame:
@@ -35,16 +34,15 @@ def with_shape(series: DataFrame, keys: Sequence[str], months: Months) -> DataFr
     return varying.selectExpr(*keys, f"transform(array({', '.join(months.columns())}), {score}) AS shape")
 
 
-def assign_clusters(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
+def assign_clusters(shapes: DataFrame, clusters: int, seed: int = 0, max_iterations: int = 1000) -> DataFrame:
     """Add ``cluster_id`` by k-means on the distinct shapes, each weighted by its number of series."""
     features = array_to_vector(F.col("shape"))
     distinct, found = materialize_measuring(aggregate(shapes, ["shape"], "count(*) AS weight"), shapes="count(*)")
     if found["shapes"] < 2:
         return shapes.selectExpr("*", "0 AS cluster_id")
-    k_means = KMeans(
-        k=min(clusters, found["shapes"]), weightCol="weight", predictionCol="cluster_id", seed=seed, tol=_SETTLED
-    )
-    model = k_means.fit(distinct.withColumn("features", features))
+    k_means = KMeans(weightCol="weight", predictionCol="cluster_id", seed=seed, maxIter=max_iterations)
+    model = k_means.setK(min(clusters, found["shapes"])).fit(distinct.withColumn("features", features))
+    require_converged("The clustering", model.summary.numIter, max_iterations)
     return model.transform(shapes.withColumn("features", features)).drop("features")
 
 

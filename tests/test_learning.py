@@ -134,3 +134,20 @@ def test_an_accounts_own_openings_do_not_move_its_estimate(spark):
         for own in (0, 1000000)
     ]
     assert_same_rows(*(estimate.where("master_account_id = 5").select("id", "estimate") for estimate in estimates))
+
+
+def test_a_fit_that_reaches_its_iteration_limit_is_refused(spark):
+    series, months = series_frame(spark, np.random.default_rng(0).normal(size=(200, 24)))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        shapes.assign_clusters(shapes.with_shape(series, ["id"], months), 8, max_iterations=2)
+    examples = spark.range(400).selectExpr("id AS master_account_id", "array(id / 9D) AS features", "id > 9 AS lapsed")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        lapses.with_risk(examples, max_iterations=2)
+
+
+def test_the_pooled_model_learns_from_the_first_month_too(spark):
+    revenue = np.random.default_rng(0).uniform(50, 150, size=(60, 21))
+    # Mirroring the first month in the second keeps every series' weight nearly equal.
+    mirrored = np.column_stack([2 * revenue[:, 1] - revenue[:, 0], revenue[:, 1:]])
+    first, second = (np.array(pooled.train(*series_frame(spark, rows), 3).first()) for rows in (revenue, mirrored))
+    assert np.abs(first - second).max() > 0.01
