@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import logging
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql.types import NumericType
 
 from quotacast.functions.amounts import finite
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.session import runs_in_one_process, work_folder
 from quotacast.sources.tables import Inputs
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.quotacast.jdbc."
 
-# An optional column of evenly spread numbers, by which a table with skewed keys is read in equal parts.
-SLICE_COLUMN = "read_slice"
-_SLICES = 1 << 16
 _BATCH_ROWS = 5000
+# A cut is as good as any other if it misses the middle by no more than this share of the rows.
+_ABOUT_EVEN = 0.05
 # The SQL state with which Derby reports that a database was closed.
 _DERBY_CLOSED = "08006"
 
@@ -56,38 +59,60 @@ class Database:
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A whole table, with filters and column choices pushed down to the database.
 
-        It is read over several connections, in ranges of its slice column or else of ``split_by``,
-        provided that it has such a column of whole numbers.
+        With ``split_by``, it is read over several connections, in ranges of that column. Where one value
+        holds many rows, or the column is not numeric, the table's other numbers divide the rows further.
         """
         rows = self._reader().option("dbtable", table).load()
-        numbers = {each.name.lower(): each.name for each in rows.schema if isinstance(each.dataType, IntegralType)}
-        if SLICE_COLUMN in numbers:
-            return self._read_ranges(table, SLICE_COLUMN, 0, _SLICES).drop(SLICE_COLUMN)
-        if split_by not in numbers:
+        if split_by is None:
             return rows
-        column = self._quoted(numbers[split_by])
-        low, high = self.query(f"SELECT min({column}) AS low_value, max({column}) AS high_value FROM {table}").first()
-        return rows if low is None else self._read_ranges(table, split_by, low, high)
-
-    def append(self, table: str, rows: DataFrame, sliced: bool = False) -> None:
+        numbers = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
+        conditions = self._even_parts(table, sorted(numbers, key=lambda name: name.lower() != split_by.lower()))
+        if len(conditions) < self.connections:
+            log.warning("The numbers in %s tell apart only %d parts to read side by side.", table, len(conditions))
+        options = {"fetchsize": str(_BATCH_ROWS), **self.options}
+        return self.spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
+
+    def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows, creating the table if need be. NaN and infinities are stored as null.
 
         Each task inserts its rows in one transaction, so a task that fails and is run again adds them
-        once, unless its executor is lost just after the commit. ``sliced`` adds the slice column.
+        once, unless its executor is lost just after the commit.
         """
         columns = [
             f"{finite(f'`{name}`')} AS `{name}`" if kind in ("float", "double") else f"`{name}`"
             for name, kind in rows.dtypes
         ]
-        if sliced:
-            columns.append(f"int(pmod(xxhash64(monotonically_increasing_id()), {_SLICES})) AS {SLICE_COLUMN}")
         options = {"batchsize": _BATCH_ROWS, "numPartitions": self.connections, **self.options}
         writer = rows.selectExpr(*columns).write.format("jdbc").options(**options)
         writer.options(url=self.url, dbtable=table).mode("append").save()
 
-    def _read_ranges(self, table: str, column: str, low: int, high: int) -> DataFrame:
-        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self._reader().options(dbtable=table, **ranges).load()
+    def _even_parts(self, table: str, numbers: Sequence[str]) -> list[str]:
+        """Conditions of which every row meets exactly one. The largest part is halved, again and again."""
+        columns, parts, whole = list(map(self._quoted, numbers)), [(0, "1 = 1")], []
+        while parts and len(parts) + len(whole) < self.connections:
+            _, largest = parts.pop()
+            halves = self._halves(table, largest, columns)
+            parts = sorted(parts + halves)
+            if not halves:
+                whole.append(largest)
+        return whole + [condition for _, condition in parts]
+
+    def _halves(self, table: str, condition: str, columns: Sequence[str]) -> list[tuple[int, str]]:
+        """Row counts and conditions of a cut at the mean of the first column that divides about evenly, or the best."""
+
+        def measure(aggregates: Iterable[str]) -> Row:
+            select_list = ", ".join(f"{sql} AS measure_{i}" for i, sql in enumerate(["count(*)", *aggregates]))
+            return self.query(f"SELECT {select_list} FROM {table} WHERE {condition}").collect()[0]
+
+        _, *means = measure(f"avg({column} * 1.0)" for column in columns)
+        cuts = [(column, mean) for column, mean in zip(columns, means) if mean is not None and math.isfinite(mean)]
+        rows, *above = measure(f"count(CASE WHEN {column} > {mean} THEN 1 END)" for column, mean in cuts)
+        options = [(count, cut) for count, cut in zip(above, cuts) if 0 < count < rows]
+        if not options:
+            return []
+        count, (column, mean) = min(options, key=lambda option: max(abs(option[0] / rows - 0.5), _ABOUT_EVEN))
+        lower = f"({column} <= {mean} OR {column} IS NULL)"
+        return [(rows - count, f"{condition} AND {lower}"), (count, f"{condition} AND {column} > {mean}")]
 
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": _BATCH_ROWS, **self.options}

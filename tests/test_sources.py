@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotacast.functions.csv_fields import split_fields
 from quotacast.functions.months import Months
 from quotacast.keys import SERIES
-from quotacast.plans.browsing import REGION_REVENUE_PARAMETERS, parameterized_revenue_query
+from quotacast.plans.browsing import REGION_REVENUE_PARAMETERS, database_round_trip, parameterized_revenue_query
 from quotacast.sources.csv_files import (
     read_goal_csv,
     read_history_csv,
@@ -23,7 +23,7 @@ from quotacast.sources.csv_files import (
 )
 from quotacast.sources.database import Database, embedded_database
 from quotacast.sources.sheets import read_sheet_files, revenue_lines
-from quotacast.sources.tables import Inputs, conform
+from quotacast.sources.tables import HISTORY_TABLE, Inputs, conform
 from tests.awkward_tables import BOM, GOAL_HEADER, HEADER
 from tests.helpers import assert_same_rows
 
@@ -135,12 +135,22 @@ def test_a_database_is_read_in_ranges_without_losing_rows(spark):
             database.read("no_such_table")
 
 
-def test_a_sliced_table_is_read_evenly_even_if_all_its_rows_are_equal(spark):
+@pytest.mark.parametrize("account", ["if(id % 2 = 0, 7, id)", "string(id)"], ids=["one has half", "not a number"])
+def test_a_database_is_read_evenly_whatever_its_accounts_are(spark, account):
     with embedded_database(spark) as database:
-        database.append("copies", spark.range(2000).selectExpr("7L AS account"), sliced=True)
-        stored = database.read("copies")
+        database.append("sales", spark.range(2000).selectExpr(f"{account} AS account", "id * 0.5D AS amount"))
+        stored = database.read("sales", split_by="account")
         sizes = [row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()]
-        assert (stored.columns, sum(sizes)) == (["account"], 2000) and max(sizes) < 400
+        assert sum(sizes) == 2000 and max(sizes) < 400
+
+
+def test_the_round_trip_appends_to_existing_tables_and_adds_no_column(spark, awkward_dir):
+    history = Inputs(spark, awkward_dir).history()
+    with embedded_database(spark) as database:
+        database.append(HISTORY_TABLE, history.limit(0))
+        database_round_trip(spark, awkward_dir, database)
+        stored = database.query(f"SELECT * FROM {HISTORY_TABLE}")
+        assert (stored.columns, stored.count()) == (history.columns, history.count())
 
 
 def test_database_settings_are_read_but_never_shown(spark, settings):
