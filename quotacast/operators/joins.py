@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotacast.session import materialize_measuring
@@ -36,15 +36,19 @@ def lookup(frame: DataFrame) -> DataFrame:
 
 def lookup_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `lookup`, and evaluate SQL aggregates over all rows in the same pass."""
-    stored, measures = materialize_measuring(frame, is_small=fits_broadcast(frame), **aggregates)
+    is_small = f"{total_bytes(frame)} <= {broadcast_limit(frame.sparkSession)}"
+    stored, measures = materialize_measuring(frame, is_small=is_small, **aggregates)
     return (F.broadcast(stored) if measures["is_small"] else stored), measures
 
 
-def fits_broadcast(frame: DataFrame) -> str:
-    """Aggregate: whether all rows of the frame's columns are within the broadcast limit."""
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def total_bytes(frame: DataFrame) -> str:
+    """Aggregate: the size of the rows, over all of the frame's columns."""
     row_bytes = " + ".join(_value_bytes(f"`{name}`", kind) for name, kind in frame.dtypes)
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return f"coalesce(sum({row_bytes}), 0) <= {limit}"
+    return f"coalesce(sum({row_bytes}), 0)"
 
 
 def _value_bytes(column: str, kind: str) -> str:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+OUTPUT_SETTING = "spark.quotacast.outputDir"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -34,16 +35,24 @@ def build_session(app_name: str = "quotacast", settings: Mapping[str, str] | Non
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply the settings."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Within the block, apply those of the settings that the session has left unset."""
+    return changed_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -54,20 +63,33 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach.
 
-    It comes from ``spark.checkpoint.dir``. Only a one-process session may leave that unset.
+    It comes from ``spark.checkpoint.dir``, or if that is unset lies in the SQL warehouse folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not runs_in_one_process(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quotacast-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _in_warehouse(spark, "checkpoints"))
     return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _unused(shared_folder(spark), purpose)
+
+
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for results that must outlive the checkpoints.
+
+    It lies under ``spark.quotacast.outputDir``, or if that is unset in the SQL warehouse folder.
+    """
+    return _unused(spark.conf.get(OUTPUT_SETTING, None) or _in_warehouse(spark, "outputs"), purpose)
+
+
+def _unused(parent: str, purpose: str) -> str:
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _in_warehouse(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/quotacast-{name}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -27,7 +29,23 @@ class Location:
         """The folder's entries in name order, without those that Spark treats as hidden."""
         entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def last_name(self) -> str | None:
+        """The last of `names`, found without fetching all the others from the JVM."""
+        if not self.exists():
+            return None
+        java, listed = self._spark._jvm.java, self._system.listStatus(self._hadoop_path)
+        entries = self._spark.sparkContext._gateway.new_array(java.lang.Object, len(listed))
+        java.lang.System.arraycopy(listed, 0, entries, 0, len(listed))
+        java.util.Arrays.sort(entries)
+        names = (entries[place].getPath().getName() for place in reversed(range(len(entries))))
+        return next((name for name in names if not name.startswith(_HIDDEN)), None)
+
+    def file_version(self) -> str | None:
+        """Text that changes whenever the file does, or None for a folder."""
+        status = self._system.getFileStatus(self._hadoop_path)
+        return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else None
 
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""

@@ -8,21 +8,25 @@ removed. A store takes one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotacast.session import concurrently, work_folder
+from quotacast.operators.joins import broadcast_limit, join_on, total_bytes
+from quotacast.session import concurrently, materialize, work_folder
 from quotacast.sources.files import Location
 
-# A table with keys is rewritten into one folder once upserts have given it this many.
-_COMPACT_AT_FOLDERS = 32
+# `Store.tidy` merges the folders of this many commits into one, then this many of those, and so on.
+_COMMITS_PER_MERGE = 32
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -30,39 +34,61 @@ class Table:
     """A stored table.
 
     With ``keys`` it has one row per key: the one with the highest ``newest_by`` values, and among
-    equals the one written last. An upsert therefore writes only the changed rows, and reading
-    picks the winners. With ``partition_by``, single partitions can be read and replaced.
+    equals the one written last. ``partition_by`` names a date or number that follows from the keys.
+    An upsert rewrites only the partitions that it touches, so reading is a plain scan.
+
+    A table whose keys change all over, and far more often than it is read, can ``defer_merging``:
+    an upsert then writes only its own rows, and until `Store.compact` reading picks the winners.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     newest_by: tuple[str, ...] = ()
     partition_by: str | None = None
+    defer_merging: bool = False
 
     def append(self, rows: DataFrame) -> Change:
-        return Change(self, rows, replaces="nothing")
+        return Change(self, rows)
 
     def upsert(self, rows: DataFrame) -> Change:
         """Update the keys that exist and insert the others. ``rows`` must hold each key once."""
         if not self.keys:
             raise ValueError(f"Table {self.name} has no keys to upsert by.")
-        return Change(self, rows, replaces="nothing")
+        return Change(self, rows, "nothing" if self.defer_merging else "keys")
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
+        """Like `upsert`, but ``combine`` says what becomes of a key; it can add rows up or drop them.
+
+        It gets ``rows`` and at least the stored rows with their keys, told apart by ``is_new``, and
+        must leave keys without a new row as they are.
+        """
+        return Change(self, rows, "keys", combine)
 
     def replace(self, rows: DataFrame) -> Change:
-        return Change(self, rows, replaces="table")
+        return Change(self, rows, "folders")
 
     def replace_partitions(self, rows: DataFrame) -> Change:
         """Replace the partitions that ``rows`` has values for, and keep the others."""
         if not self.partition_by:
             raise ValueError(f"Table {self.name} has no partitions.")
-        return Change(self, rows, replaces="partitions")
+        return Change(self, rows, "partitions")
+
+    def newest(self, rows: DataFrame, written: str = "is_new") -> DataFrame:
+        """The winning row of each key. A key has one row per write, so no window partition can be large."""
+        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, (*self.newest_by, written)))
+        ranked = rows.repartition(*self.keys).withColumn("_age", F.row_number().over(newest_first))
+        return ranked.where("_age = 1").drop("_age", written)
 
 
 @dataclass(frozen=True)
 class Change:
+    """Rows that replace ``nothing``, their ``keys``, their ``partitions``, or the ``folders`` after a version."""
+
     table: Table
     rows: DataFrame
-    replaces: str
+    replaces: str = "nothing"
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    since_version: int = 0
 
 
 class Store:
@@ -72,10 +98,9 @@ class Store:
         self.spark = spark
         self.folder = str(folder or work_folder(spark, "store"))
         self._log = Location(spark, f"{self.folder}/commits")
-        commits = self._log.names()
         self._state = {"version": 0, "tables": {}, "progress": {}}
-        if commits:
-            self._state = json.loads((self._log / commits[-1]).read_text())
+        if latest := self._log.last_name():
+            self._state = json.loads((self._log / latest).read_text())
 
     @property
     def version(self) -> int:
@@ -89,23 +114,25 @@ class Store:
         """The last step that ``job`` committed, if any."""
         return self._state["progress"].get(job)
 
-    def read(self, table: Table, since_version: int = 0) -> DataFrame:
-        """A table's rows, or only those written after the store was at ``since_version``."""
+    def read(self, table: Table, since_version: int = 0, partitions: Collection | None = None) -> DataFrame:
+        """A table's rows, or only those in these ``partitions`` or written after ``since_version``."""
         if not self.has(table):
             raise FileNotFoundError(f"No table {table.name} has been committed in {self.folder}.")
-        entry, root = self._state["tables"][table.name], f"{self.folder}/{table.name}"
-        schema = StructType.fromJson(entry["schema"])
-        if not entry["folders"]:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{root}/{folder}" for folder in entry["folders"]]
-        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
-        rows = rows.where(F.col("commit") > since_version)
-        if table.keys and len(paths) > 1:
-            # A key has at most one row per folder, so no window partition can be large.
-            newest_first = Window.partitionBy(*table.keys).orderBy(*map(F.desc, (*table.newest_by, "commit")))
-            rows = rows.repartition(*table.keys).withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        schema, root = self._schema(table), f"{self.folder}/{table.name}"
+        folders = [folder for folder in self._folders(table) if _version_of(folder) > since_version]
+        if partitions is not None:
+            folders = _holding(partitions, folders)
+        if not folders:
+            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{name}" for name in folders))
+        if table.defer_merging and len(folders) > 1:
+            rows = table.newest(rows, written="commit")
         return rows.select(*schema.fieldNames())
 
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least those stored rows that equal a row of the materialized ``keys`` in all its columns."""
+        return self._divide(table, keys)[0]
+
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> None:
         """Write one change per table, then publish them together with the jobs' ``progress``."""
         names = [change.table.name for change in changes]
@@ -119,31 +146,101 @@ class Store:
         }
         (self._log / f"{state['version']:012d}.json").create_text(json.dumps(state))
         self._state = state
-        for change, entry in zip(changes, entries):
-            if change.table.keys and change.replaces == "nothing" and len(entry["folders"]) >= _COMPACT_AT_FOLDERS:
-                self.compact(change.table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table into one folder, after which reading it is a plain scan."""
-        self.commit(table.replace(self.read(table)))
+    def compact(self, *tables: Table, since_version: int = 0) -> None:
+        """Rewrite what several commits after ``since_version`` gave a table as if one had written it."""
+        changes = [
+            Change(table, self.read(table, since_version), "folders", since_version=since_version)
+            for table in tables
+            if len({version for version in map(_version_of, self._folders(table)) if version > since_version}) > 1
+        ]
+        if changes:
+            self.commit(*changes)
+
+    def tidy(self, *tables: Table) -> None:
+        """For a job that appends without end, after each commit: keep its tables to about log n folders."""
+        span = 1
+        while (self.version + 1) % (span * _COMMITS_PER_MERGE) == 0:
+            span *= _COMMITS_PER_MERGE
+        self.compact(*tables, since_version=self.version + 1 - span)
 
     def _write(self, change: Change) -> dict:
         """Write a change's rows and return the table's entry for the next commit."""
-        table, rows, kept = change.table, change.rows, []
-        if self.has(table) and change.replaces != "table":
-            entry = self._state["tables"][table.name]
-            kept, stored = entry["folders"], StructType.fromJson(entry["schema"])
-            if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
-                raise ValueError(f"Table {table.name} is {stored.simpleString()}, not {rows.schema.simpleString()}.")
-            rows = rows.select(*stored.fieldNames())
+        table, kept = change.table, self._folders(change.table)
+        if change.replaces == "keys":
+            rows, touched = self._merged(change)
+            kept = sorted({*kept} - {*_holding(touched, kept)})
+        elif change.replaces == "folders":
+            rows = _gathered(table, change.rows)
+            kept = [folder for folder in kept if _version_of(folder) <= change.since_version]
+        else:
+            rows = _gathered(table, self._conformed(table, change.rows))
         folder = f"commit={self.version + 1}/attempt=a{uuid.uuid4().hex[:12]}"
         path = f"{self.folder}/{table.name}/{folder}"
-        if not table.partition_by:
-            rows.write.parquet(path)
-            return {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
-        # Rebalancing gathers a partition's rows into few files, yet splits a large partition.
-        rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
-        partitions = Location(self.spark, path).names()
+        rows.write.parquet(path, partitionBy=table.partition_by)
+        added = [f"{folder}/{name}" for name in Location(self.spark, path).names()] if table.partition_by else [folder]
         if change.replaces == "partitions":
-            kept = [old for old in kept if old.rpartition("/")[2] not in partitions]
-        return {"schema": rows.schema.jsonValue(), "folders": kept + [f"{folder}/{name}" for name in partitions]}
+            kept = sorted({*kept} - {*_holding([*map(_partition_of, added)], kept)})
+        return {"schema": rows.schema.jsonValue(), "folders": kept + added}
+
+    def _merged(self, change: Change) -> tuple[DataFrame, list]:
+        """The new content of the partitions that a change touches, and their values."""
+        table, rows = change.table, change.rows
+        if not self.has(table):
+            rows = change.combine(rows.selectExpr("*", "true AS is_new")) if change.combine else rows
+            return _gathered(table, rows), []
+        rows = materialize(rows if change.combine else self._conformed(table, rows))
+        key_columns = dict.fromkeys(filter(None, (*table.keys, table.partition_by)))
+        matching, untouched, partitions = self._divide(table, rows.select(*key_columns))
+        new, old = rows.selectExpr("*", "true AS is_new"), matching.selectExpr("*", "false AS is_new")
+        combined = self._conformed(table, (change.combine or table.newest)(new.unionByName(old)))
+        return _gathered(table, combined).unionByName(untouched), partitions
+
+    def _divide(self, table: Table, keys: DataFrame) -> tuple[DataFrame, DataFrame, list]:
+        """Of the partitions that ``keys`` touch: the rows that may match, those that do not, and the partitions.
+
+        Partitions that get few keys, as old months do, are divided by a broadcast of those keys, so
+        their other rows reach no shuffle. The rows of all other touched partitions may match.
+        """
+        by_partition = keys.groupBy(table.partition_by or F.lit(None)).agg(F.expr(total_bytes(keys)))
+        sizes = sorted(by_partition.collect(), key=lambda row: row[1])
+        limit, partitions = broadcast_limit(self.spark), [partition for partition, _ in sizes]
+        light = sum(size <= limit for size in itertools.accumulate(size for _, size in sizes))
+        if light < len(partitions):
+            value = F.col(table.partition_by) if table.partition_by else F.lit(None)
+            keys = keys.where(value.isin(partitions[:light]) | value.isNull() & F.lit(None in partitions[:light]))
+        divide = partial(join_on, self.read(table, partitions=partitions[:light]), F.broadcast(keys), keys.columns)
+        heavy = self.read(table, partitions=partitions[light:])
+        return divide("left_semi").unionByName(heavy), divide("left_anti"), partitions
+
+    def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
+        stored = self._schema(table) if self.has(table) else rows.schema
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
+            raise ValueError(f"Table {table.name} is {stored.simpleString()}, not {rows.schema.simpleString()}.")
+        return rows.select(*stored.fieldNames())
+
+    def _schema(self, table: Table) -> StructType:
+        return StructType.fromJson(self._state["tables"][table.name]["schema"])
+
+    def _folders(self, table: Table) -> list[str]:
+        return self._state["tables"][table.name]["folders"] if self.has(table) else []
+
+
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing gathers a partition's rows into few files, yet splits a large partition."""
+    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("/")[0].removeprefix("commit="))
+
+
+def _partition_of(folder: str) -> str:
+    """The value in a folder's name. A table without partitions counts as the one partition of null."""
+    _, _, *partition = folder.split("/")
+    return unquote(partition[0].partition("=")[2]) if partition else _NULL_PARTITION
+
+
+def _holding(partitions: Collection, folders: Sequence[str]) -> list[str]:
+    wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    return [folder for folder in folders if _partition_of(folder) in wanted]

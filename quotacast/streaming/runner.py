@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotacast.session import default_settings, runs_in_one_process
-from quotacast.sources.files import Location, is_complete, write_once
+from quotacast.session import changed_settings, default_settings, runs_in_one_process
+from quotacast.sources.files import Location, write_once
 from quotacast.sources.store import Change, Store
 from quotacast.sources.tables import Inputs, conform
 
+BATCH_LIMIT_SETTING = "spark.quotacast.maxBatchBytes"
+_DEFAULT_BATCH_LIMIT = 64 << 30
+
 _POLL_SECONDS = 0.02
+# A query copies the session's settings as it starts, so jobs that adjust them start one at a time.
+_STARTING = threading.RLock()
+_REPORT_EVERY_TRIGGER = {"spark.sql.streaming.noDataProgressEventInterval": "0"}
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -44,7 +51,7 @@ class StreamJob:
         """Start from where the job last stopped, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.store.folder}/streams/{self.name}")
-        with default_settings(self.stream.sparkSession, self._default_settings()):
+        with _STARTING, default_settings(self.stream.sparkSession, self._default_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -53,10 +60,11 @@ class StreamJob:
 
     def run_one_batch(self) -> None:
         """Process the next micro-batch, if there is one, then stop."""
-        # The first trigger fires at once, and the query is stopped while it waits for the second.
-        query = self.start(processingTime="36500 days")
+        # The first trigger fires at once. It reports its progress when it has committed or found nothing to do.
+        with _STARTING, changed_settings(self.stream.sparkSession, _REPORT_EVERY_TRIGGER):
+            query = self.start(processingTime="36500 days")
         try:
-            while not query.awaitTermination(_POLL_SECONDS) and not query.status["message"].startswith("Waiting"):
+            while not query.awaitTermination(_POLL_SECONDS) and query.lastProgress is None:
                 pass
         finally:
             query.stop()
@@ -64,7 +72,9 @@ class StreamJob:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         done = self.store.progress(self.name)
         if done is None or batch_id > done:
-            self.store.commit(*self.changes(batch), progress={self.name: batch_id})
+            changes = self.changes(batch)
+            self.store.commit(*changes, progress={self.name: batch_id})
+            self.store.tidy(*(change.table for change in changes if change.replaces == "nothing"))
         else:
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -78,19 +88,24 @@ class StreamJob:
 def replay(inputs: Inputs, table: str, store: Store, batches: int) -> DataFrame:
     """An input table as a stream that takes about ``batches`` micro-batches to read what it holds now.
 
-    A table of many files is streamed where it lies, so files added to it later are picked up too.
-    Of a table with too few files, a snapshot in smaller pieces is first written beside the store.
+    No batch takes more than ``spark.quotacast.maxBatchBytes``, unless it is one larger file. A folder
+    is streamed where it lies, however few files it has, so those added later are picked up too. A table
+    that is a single file is first cut into pieces beside the store, and must not change afterwards.
     """
     spark, path, rows = inputs.spark, inputs.path(table), inputs.scan(table)
-    pieces = f"{store.folder}/feeds/{table}"
+    source, feeds = Location(spark, path), Location(spark, f"{store.folder}/feeds/{table}")
+    limit, version = int(spark.conf.get(BATCH_LIMIT_SETTING, str(_DEFAULT_BATCH_LIMIT))), source.file_version()
+    if set(feeds.names()) - {version}:
+        raise ValueError(f"{path} has been replaced since it was first streamed. A table that grows must be a folder.")
 
     def cut(folder: str) -> None:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        pieces = max(batches, math.ceil(source.size() / limit))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
 
-    if len(rows.inputFiles()) < max(batches, 2) or is_complete(spark, pieces):
-        write_once(spark, pieces, cut)
-        path = pieces
+    if version:
+        path = (feeds / version).path
+        write_once(spark, path, cut)
     # Files come whole, so half a batch of slack keeps a small remainder from needing a batch of its own.
-    batch_bytes = math.ceil(Location(spark, path).size() / (batches - 0.5))
+    batch_bytes = min(math.ceil(Location(spark, path).size() / (batches - 0.5)), limit)
     stream = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
     return conform(stream, inputs.schema(table), table)

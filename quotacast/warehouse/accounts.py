@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotacast.functions.frames import aggregate
-from quotacast.operators.joins import lookup
-from quotacast.session import materialize
 from quotacast.sources.sheets import revenue_lines
 from quotacast.sources.store import Store, Table
 
@@ -30,11 +28,9 @@ def merge_accounts(store: Store, sheets: DataFrame) -> None:
     lines = revenue_lines(sheets).where("reason IS NULL").selectExpr(*ACCOUNTS.keys, "sheet_id", *stamped)
     latest = [f"max({detail}) AS {detail}" for detail in _DETAILS]
     accounts = aggregate(lines, ACCOUNTS.keys, *latest, "count(DISTINCT sheet_id) AS sheet_count")
-    if store.has(ACCOUNTS):
-        accounts = materialize(accounts)
-        known = store.read(ACCOUNTS).join(lookup(accounts.select(*ACCOUNTS.keys)), list(ACCOUNTS.keys), "left_semi")
-        accounts = aggregate(accounts.unionByName(known), ACCOUNTS.keys, *latest, "sum(sheet_count) AS sheet_count")
-    store.commit(ACCOUNTS.upsert(accounts), MERGED_SHEETS.append(sheets.select("sheet_id")))
+    totals = [*latest, "sum(sheet_count) AS sheet_count"]
+    merged = ACCOUNTS.merge(accounts, lambda rows: aggregate(rows, ACCOUNTS.keys, *totals))
+    store.commit(merged, MERGED_SHEETS.append(sheets.select("sheet_id")))
 
 
 def read_accounts(store: Store) -> DataFrame:

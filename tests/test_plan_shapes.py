@@ -6,7 +6,7 @@ import pytest
 
 from quotacast import session
 from quotacast.operators.joins import BROADCAST_LIMIT_SETTING
-from quotacast.plans import allocations, backtests, browsing, diagnostics, forecasts, reports, stages
+from quotacast.plans import allocations, backtests, browsing, diagnostics, forecasts, loading, reports, stages
 from tests.helpers import assert_same_rows
 
 
@@ -87,9 +87,16 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, pl
     assert max(map(int, sizes)) < 8000
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default=None: default)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(spark)
+@pytest.mark.parametrize("job", [loading.restate_revenue_upsert, allocations.replan_on_goal_revision])
+def test_a_table_is_read_without_a_shuffle_after_upserts(spark, awkward_dir, plan_of, job):
+    assert not re.search(r"\bExchange|Window|Sort", plan_of(job(spark, awkward_dir)))
+
+
+@pytest.mark.parametrize("configured", [None, "hdfs:///shared"])
+def test_checkpoints_go_to_the_named_folder_or_the_warehouse_and_reports_elsewhere(spark, monkeypatch, configured):
+    values, chosen = {"spark.checkpoint.dir": configured, "spark.sql.warehouse.dir": "hdfs:///tables/"}, [None]
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default=None: values.get(key, default))
+    assert session.shared_folder(spark) == (configured or "hdfs:///tables/quotacast-checkpoints")
+    assert session.output_folder(spark, "plan").startswith("hdfs:///tables/quotacast-outputs/plan-")

@@ -1,8 +1,10 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 
+from quotacast.operators.joins import BROADCAST_LIMIT_SETTING
 from quotacast.sources import store as store_module
 from quotacast.sources.store import Store, Table
 from tests.helpers import file_times
@@ -13,7 +15,7 @@ MONTHS = Table("months", partition_by="month_start")
 
 
 def prices(spark, *rows):
-    return spark.createDataFrame(rows, "item string, edition int, price double")
+    return spark.createDataFrame(rows, "item string, edition int, price double").selectExpr("*", "ascii(item) AS aisle")
 
 
 def test_commits_are_seen_by_a_store_opened_later(spark, tmp_path):
@@ -37,14 +39,38 @@ def test_a_failed_commit_shows_none_of_its_tables(spark, tmp_path):
     assert (reopened.read(LOG).count(), reopened.has(PRICES), reopened.progress("job")) == (3, False, None)
 
 
-@pytest.mark.parametrize("compact_at", [2, 32])
-def test_upserts_keep_the_newest_row_of_each_key(spark, tmp_path, monkeypatch, compact_at):
-    monkeypatch.setattr(store_module, "_COMPACT_AT_FOLDERS", compact_at)
-    store = Store(spark, tmp_path)
-    store.commit(PRICES.upsert(prices(spark, ("a", 2, 1.0), ("b", None, 2.0), (None, 1, 3.0))))
-    store.commit(PRICES.upsert(prices(spark, ("a", 1, 9.0), ("b", 1, 8.0), ("c", 1, 7.0))))
-    store.commit(PRICES.upsert(prices(spark, (None, 1, 6.0))))
-    assert set(store.read(PRICES).collect()) == {("a", 2, 1.0), ("b", 1, 8.0), ("c", 1, 7.0), (None, 1, 6.0)}
+@pytest.mark.parametrize("broadcast_limit", [0, 20, 1 << 20])
+@pytest.mark.parametrize("layout", [{}, {"partition_by": "aisle"}, {"defer_merging": True}], ids=str)
+def test_upserts_keep_the_newest_row_of_each_key(spark, tmp_path, settings, layout, broadcast_limit):
+    settings({BROADCAST_LIMIT_SETTING: str(broadcast_limit)})
+    store, table = Store(spark, tmp_path), replace(PRICES, **layout)
+    store.commit(table.upsert(prices(spark, ("a", 2, 1.0), ("b", None, 2.0), (None, 1, 3.0), ("ab", 1, 4.0))))
+    store.commit(table.upsert(prices(spark, ("a", 1, 9.0), ("b", 1, 8.0), ("c", 1, 7.0), (None, 1, 6.0))))
+    expected = [(None, 1, 6.0), ("a", 2, 1.0), ("ab", 1, 4.0), ("b", 1, 8.0), ("c", 1, 7.0)]
+    assert store.read(table).drop("aisle").orderBy("item").collect() == expected
+    store.compact(table)
+    assert store.read(table).drop("aisle").orderBy("item").collect() == expected
+
+
+def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, tmp_path):
+    store, table = Store(spark, tmp_path), replace(PRICES, partition_by="aisle")
+    store.commit(table.upsert(prices(spark, ("a", 1, 1.0), ("ab", 1, 2.0), ("b", 1, 3.0))))
+    other_files = set(store.read(table, partitions=[ord("b")]).inputFiles())
+    store.commit(table.upsert(prices(spark, ("a", 2, 9.0))))
+    assert other_files and other_files < set(store.read(table).inputFiles())
+    assert sorted(row.item for row in store.read(table, since_version=1).collect()) == ["a", "ab"]
+    assert store.read_matching(table, prices(spark, ("a", 2, 9.0))).count() == 1
+
+
+def test_tidying_keeps_an_endless_log_to_a_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "_COMMITS_PER_MERGE", 3)
+    store, folders = Store(spark, tmp_path), []
+    for number in range(8):
+        store.commit(LOG.append(spark.range(number, number + 1, numPartitions=1)))
+        store.tidy(LOG)
+        folders.append(len({file.rpartition("/")[0] for file in store.read(LOG).inputFiles()}))
+    assert folders == [1, 1, 2, 2, 3, 1, 2, 2]
+    assert sorted(row.id for row in Store(spark, tmp_path).read(LOG).collect()) == list(range(8))
 
 
 def test_a_single_partition_can_be_replaced_and_read(spark, tmp_path):

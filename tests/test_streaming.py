@@ -5,13 +5,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotacast.functions.months import Months
+from quotacast.keys import SERIES
 from quotacast.operators.dimensions import Dimensions
 from quotacast.operators.joins import BROADCAST_LIMIT_SETTING
 from quotacast.plain_sql import plain_sql
 from quotacast.sources.store import Store
 from quotacast.sources.tables import FACT_SCHEMA, Inputs
 from quotacast.streaming import backfills, jobs
-from quotacast.streaming.runner import StreamJob, replay
+from quotacast.streaming.runner import BATCH_LIMIT_SETTING, StreamJob, replay
+from tests.awkward_tables import write_awkward_tables, write_table
 from tests.helpers import assert_same_rows, run_duckdb
 
 FACT_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in FACT_SCHEMA.items())
@@ -25,10 +27,11 @@ class Feed:
         self.spark, self.folder = spark, str(folder)
         self.stream = spark.readStream.schema(FACT_COLUMNS).parquet(self.folder)
 
-    def deliver(self, *amounts_and_load_months):
-        rows = [
-            (1, 1, 1, amount, date(2018, 1, 1), datetime(2018, month, 1)) for amount, month in amounts_and_load_months
-        ]
+    def deliver(self, *facts):
+        def row(amount, load_month, month=1):
+            return 1, 1, 1, amount, date(2018, month, 1), datetime(2018, load_month, 1)
+
+        rows = list(itertools.starmap(row, facts))
         self.spark.createDataFrame(rows, FACT_COLUMNS).coalesce(1).write.mode("append").parquet(self.folder)
 
 
@@ -73,9 +76,10 @@ def test_batches_too_large_to_broadcast_give_the_same_result(spark, awkward_dir,
     assert_same_rows(job(spark, awkward_dir), run_duckdb(awkward_dir, plain_sql(job)))
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_folder_is_streamed_in_place_and_files_added_later_count_once(spark, tmp_path, files):
     feed, output = Feed(spark, tmp_path / "revenue_facts.parquet"), tmp_path / "with space"
-    for months, expected in (([2, 3, 3, 4], [1, 2, 1]), ([3], [1, 3, 1])):
+    for months, expected in (([2] * files, [files]), ([2, 3], [files + 1, 1])):
         for month in months:
             feed.deliver((5.0, month))
         days = backfills.stream_load_monitor(spark, str(tmp_path), str(output))
@@ -83,6 +87,40 @@ def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path
     assert not (output / "feeds").exists()
 
 
+def test_a_single_file_that_is_replaced_between_starts_is_refused(spark, tmp_path):
+    inputs, store = Inputs(spark, write_awkward_tables(tmp_path)), Store(spark, tmp_path / "store")
+    replay(inputs, "revenue_facts", store, batches=3)
+    write_table(tmp_path, "revenue_facts", [])
+    with pytest.raises(ValueError, match="has been replaced"):
+        replay(inputs, "revenue_facts", store, batches=3)
+
+
+def test_no_batch_takes_more_than_the_byte_limit_or_one_file(spark, tmp_path, settings):
+    settings({BATCH_LIMIT_SETTING: "100"})
+    feed = Feed(spark, tmp_path / "revenue_facts.parquet")
+    for month in (2, 3, 4):
+        feed.deliver((5.0, month))
+    backfills.stream_load_monitor(spark, str(tmp_path), str(tmp_path / "store"), batches=1)
+    assert Store(spark, tmp_path / "store").version == 3
+
+
+def test_a_late_fact_does_not_pull_in_the_months_between(spark, tmp_path, monkeypatch):
+    feed, store, read, opened = Feed(spark, tmp_path / "feed"), Store(spark, tmp_path / "store"), Store.read, set()
+    feed.deliver(*((5.0, month + 1, month) for month in range(1, 7)))
+    jobs.monthly_revenue(feed.stream, store).catch_up()
+
+    def watching(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.update(file.split("/")[-2] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "read", watching)
+    feed.deliver((1.0, 7, 1), (5.0, 8, 7))
+    jobs.monthly_revenue(feed.stream, store).catch_up()
+    assert opened == {"month_start=2018-01-01", "load_month=2018-07-01"}
+    assert [row.revenue for row in store.read(jobs.SERIES_MONTHS).orderBy("month_start").collect()] == [6, *[5] * 6]
+
+
 def test_a_row_sent_again_months_later_is_ignored(spark, tmp_path):
     feed, store = Feed(spark, tmp_path / "feed"), Store(spark, tmp_path / "store")
     for delivery in ([(5.0, 2), (None, 2), (float("nan"), 2)], [(5.0, 9)], [(5.0, 2), (None, 2), (float("nan"), 2)]):
@@ -91,23 +129,18 @@ def test_a_row_sent_again_months_later_is_ignored(spark, tmp_path):
     assert store.read(jobs.SERIES_MONTHS).collect() == [(1, 1, 1, date(2018, 1, 1), 4, 10.0, date(2018, 9, 1))]
 
 
-def test_an_alert_is_raised_updated_and_withdrawn(spark, awkward_dir, tmp_path):
+def test_an_alert_is_raised_updated_and_withdrawn_without_rewriting_other_months(spark, awkward_dir, tmp_path):
     feed, store = Feed(spark, tmp_path / "feed"), Store(spark, tmp_path / "store")
-    models = spark.createDataFrame(
-        [("North", "Cloud", 1, "Core", 90.0, 10.0, 5.0)], [
-            "region",
-            "bu",
-            "master_account_id",
-            "product",
-            "level",
-            "trend",
-            "sigma",
-        ]
-    )
+    model = ("North", "Cloud", 1, "Core", 90.0, 10.0, 5.0)
+    models = spark.createDataFrame([model], [*SERIES, "level", "trend", "sigma"])
     job = jobs.forecast_misses(
         feed.stream, models, Dimensions.read(Inputs(spark, awkward_dir)), Months.of_year(2018), store
     )
+    feed.deliver((900.0, 4, 3))
+    job.catch_up()
+    march_files = set(store.read(jobs.ALERTS).inputFiles())
     for amount, alerts in ((500.0, [(100.0, 500.0)]), (-100.0, [(100.0, 400.0)]), (-290.0, [])):
         feed.deliver((amount, 2))
         job.catch_up()
-        assert store.read(jobs.ALERTS).select("forecast", "actual").collect() == alerts
+        assert sorted(store.read(jobs.ALERTS).select("forecast", "actual").collect()) == [*alerts, (120.0, 900.0)]
+        assert march_files <= set(store.read(jobs.ALERTS).inputFiles())
