@@ -19,7 +19,6 @@ from quotacast.operators.joins import lookup
 from quotacast.operators.series import first_series
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.plans.backtests import score_methods
-from quotacast.plans.loading import HISTORY_FACTS
 from quotacast.plans.planning import publish_plan
 from quotacast.session import build_session
 from quotacast.sources.csv_files import read_goal_csv, read_history_csv
@@ -28,7 +27,8 @@ from quotacast.sources.questions import run_query
 from quotacast.sources.sheets import read_sheet_files
 from quotacast.sources.store import Store
 from quotacast.sources.tables import Inputs
-from quotacast.warehouse.facts import facts_of_history, load_new_sheets, load_summary
+from quotacast.warehouse.facts import append_history_facts, facts_of_history, load_new_sheets, load_summary
+from quotacast.warehouse.inputs import StoredInputs
 from quotacast.warehouse.products import SPELLINGS, product_names
 
 _WIDE_CSV = "a wide revenue file, or a folder of them with one header"
@@ -44,13 +44,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     tables, calendar, result = (ArgumentParser(add_help=False) for _ in range(3))
     tables.add_argument("--data", help=f"folder of input tables; without it, the database at {SETTING_PREFIX}url")
+    tables.add_argument("--store", help="folder of stored tables that update those of --data (default: the output)")
     tables.add_argument("--table", action="append", default=[], metavar="NAME=OTHER", help="its name in the database")
     calendar.add_argument("--year", type=int, help=f"the plan year (default {DEFAULT_CALENDAR.plan_year})")
     calendar.add_argument("--months", type=int, help=f"months of history (default {DEFAULT_CALENDAR.history_length})")
     result.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
 
     parser = ArgumentParser(prog="quotacast", description=__doc__)
-    parser.set_defaults(year=None, months=None)
+    parser.set_defaults(year=None, months=None, output=None)
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, function: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
@@ -120,10 +121,10 @@ def _ingest(options: Namespace) -> None:
     """Append a wide revenue file to the fact table, one fact per line and month."""
     spark = build_session()
     history, dimensions = read_history_csv(spark, options.csv), Dimensions.read(_inputs(spark, options))
-    facts = facts_of_history(history, dimensions)
     if options.output:
-        Store(spark, options.output).commit(HISTORY_FACTS.append(facts))
+        Store(spark, options.output).commit(append_history_facts(history, dimensions))
     else:
+        facts = facts_of_history(history, dimensions)
         table = _table_names(options).get("revenue_facts", "revenue_facts")
         _database(spark).append(table, facts.withColumnRenamed("revenue_date", options.date_column))
     print(f"lines left out for unknown names: {dimensions.unmatched(history).count()}")
@@ -177,7 +178,7 @@ def _calendar(options: Namespace) -> PlanCalendar:
 
 def _inputs(spark: SparkSession, options: Namespace) -> Inputs:
     if options.data:
-        return Inputs(spark, options.data, _calendar(options))
+        return StoredInputs(spark, options.data, options.store or options.output, _calendar(options))
     return DatabaseInputs(_database(spark), _calendar(options), _table_names(options))
 
 

@@ -17,9 +17,8 @@ from quotacast.sources.store import Store, Table
 from quotacast.sources.tables import Inputs, goal_column
 from quotacast.warehouse import accounts, facts, goals, monthly_revenue, products
 from quotacast.warehouse.batches import id_ranges
+from quotacast.warehouse.inputs import WIDE_HISTORY, StoredInputs
 
-WIDE_HISTORY = Table("wide_history")
-HISTORY_FACTS = Table("history_facts")
 DISTINCT_FACTS = Table("distinct_facts", partition_by="month_start")
 REJECT_REPORT = Table("quarantine")
 
@@ -42,8 +41,8 @@ def ingest_revenue_facts(
     """Normalise the wide history into one fact per row and month, append them, and return the rows added."""
     inputs, store = Inputs(spark, data_dir, calendar), Store(spark, output_dir)
     before = store.version
-    store.commit(HISTORY_FACTS.append(facts.facts_of_history(inputs.history(), Dimensions.read(inputs))))
-    return store.read(HISTORY_FACTS, since_version=before)
+    store.commit(facts.append_history_facts(inputs.history(), Dimensions.read(inputs)))
+    return store.read(facts.FACTS, since_version=before).drop("sheet_id")
 
 
 def sheet_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -145,11 +144,12 @@ def rebuild_wide_history(
 ) -> DataFrame:
     """Replace the stored wide history, which planning reads, with one built from the facts and their dimensions.
 
-    Facts whose ids do not resolve are left out. A series with facts only in other months is all 0.
+    What earlier jobs have loaded or restated in ``output_dir`` counts. Facts whose ids do not resolve are left
+    out. A series with facts only in other months is all 0.
     """
-    inputs, store = Inputs(spark, data_dir, calendar), Store(spark, output_dir)
-    store.commit(WIDE_HISTORY.replace(Dimensions.read(inputs).named_series(inputs.facts(), calendar.history)))
-    return store.read(WIDE_HISTORY)
+    inputs = StoredInputs(spark, data_dir, output_dir, calendar)
+    inputs.store.commit(WIDE_HISTORY.replace(Dimensions.read(inputs).named_series(inputs.facts(), calendar.history)))
+    return inputs.store.read(WIDE_HISTORY)
 
 
 def fact_repeat_cleanup(

@@ -16,8 +16,8 @@ from quotacast.operators.joins import join_on, lookup
 from quotacast.operators.series import from_wide, to_long
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.plans.planning import PlanningRun, Scenario, minute_stamp
-from quotacast.session import concurrently, materialize, work_folder
-from quotacast.sources.tables import Inputs
+from quotacast.session import concurrently, materialize, output_folder
+from quotacast.warehouse.inputs import StoredInputs
 
 SCENARIOS = tuple(Scenario(method, clamp) for method in (LINEAR, SEASONAL) for clamp in (False, True))
 
@@ -32,13 +32,13 @@ def scenario_matrix(
     The history is read once and each method is fitted once. A scenario then differs from the others
     only in its clamp and in one factor per series.
     """
-    inputs, months, horizon = Inputs(spark, data_dir, calendar), calendar.history, calendar.horizon
+    inputs, months, horizon = StoredInputs(spark, data_dir, output_dir, calendar), calendar.history, calendar.horizon
     series = from_wide(inputs.history(), SERIES, months)
     for method, measure in _MEASURE_OF.items():
         series = method.with_forecast(series, months, len(horizon), measure)
     plans = _with_scales(materialize(series.drop(*months.columns())), inputs.goals(), horizon)
 
-    folder, stamp = output_dir or work_folder(spark, "scenarios"), minute_stamp()
+    folder, stamp = output_dir or output_folder(spark, "scenarios"), minute_stamp()
     runs = [PlanningRun.stamped(spark, folder, stamp, scenario, calendar) for scenario in SCENARIOS]
     concurrently(spark, *(partial(_publish, run, plans) for run in runs))
 

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quotacast.operators.dimensions import Dimensions
 from quotacast.operators.forecasting import resolve_method
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
-from quotacast.plans.loading import WIDE_HISTORY
 from quotacast.plans.planning import PlanningRun, Scenario, as_revenue
-from quotacast.sources.files import is_complete
 from quotacast.sources.store import Change, Store
 from quotacast.sources.tables import Inputs
 from quotacast.warehouse.goals import GOALS, goal_updates, opening_goals
+from quotacast.warehouse.inputs import WIDE_HISTORY
 from quotacast.warehouse.monthly_revenue import MONTHLY_REVENUE, opening_balance, restatement
 
 _STAGES_DONE = "yearly_cycle"
@@ -48,7 +47,7 @@ def sheets_to_plan(
 
     _run_unfinished(store, [open_tables, merge_uploads, rebuild_history])
     run = PlanningRun.stamped(spark, f"{store.folder}/reports", str(calendar.plan_year), scenario, calendar)
-    if not is_complete(spark, run.target_path):
+    if not run.is_finished():
         run.finish(store.read(WIDE_HISTORY), store.read(GOALS))
     return as_revenue(run.published_targets(), "target", calendar.horizon)
 

@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 
 from quotacast.cli import main
-from quotacast.plans.loading import HISTORY_FACTS
 from quotacast.sources.database import embedded_database
 from quotacast.sources.store import Store
 from quotacast.sources.tables import GOAL_TABLE, HISTORY_TABLE, Inputs
-from quotacast.warehouse.facts import load_summary
+from quotacast.warehouse.facts import FACTS, load_summary
 from tests.awkward_tables import GOAL_HEADER, HEADER
 
 MONTHS = ",".join(f"Rev_{year}_{month}" for year in (2016, 2017) for month in range(1, 13))
@@ -73,7 +72,7 @@ def test_ingest_into_a_folder_reports_the_lines_it_leaves_out(spark, awkward_dir
         for region, product in (("Nowhere", "Plus"), ("North", "Nothing"), ("", "")):
             file.write(f"{region},2,Bolt,,,{product},Cloud{',1' * 24}\n")
     main(["ingest", history_csv, "--data", awkward_dir, "-d", str(tmp_path / "store")])
-    assert Store(spark, tmp_path / "store").read(HISTORY_FACTS).count() == 24
+    assert Store(spark, tmp_path / "store").read(FACTS).count() == 24
     assert printed(capsys) == {"lines left out for unknown names": "3"}
 
 
