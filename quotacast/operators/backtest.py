@@ -73,14 +73,17 @@ def with_both_holdouts(
 def total_errors(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each method's total error by group, and over all series in the row marked ``is_total``.
 
-    A total is the sum of the series' own errors, not one error pooled over them.
+    A total is the sum of the series' own errors, not one error pooled over them. The row over all
+    series is there even if there are none.
     """
-    totals = scores.groupingSets([list(group), []], *group).agg(
+    counted = scores.selectExpr(*group, "rmse_linear", "rmse_seasonal", "1L AS series")
+    rows = counted.unionByName(scores.sparkSession.sql("SELECT 0L AS series"), allowMissingColumns=True)
+    totals = rows.groupingSets([list(group), []], *group).agg(
         (F.grouping_id() != 0).alias("is_total"),
-        F.count("*").alias("series_count"),
-        F.sum("rmse_linear").alias("total_linear"),
-        F.sum("rmse_seasonal").alias("total_seasonal"),
+        F.sum("series").alias("series_count"),
+        *(F.expr(sum_or_zero(f"rmse_{label}")).alias(f"total_{label}") for label in ("linear", "seasonal")),
     )
+    totals = totals.where("is_total OR series_count > 0")
     winner = better_method("total_linear", "total_seasonal")
     return totals.selectExpr("is_total", "* EXCEPT (is_total)", f"{winner} AS better_method")
 

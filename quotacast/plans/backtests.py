@@ -15,8 +15,9 @@ from quotacast.operators import backtest
 from quotacast.operators.backtest import BACKTEST_SEASONAL, HELD_OUT
 from quotacast.operators.holt import LINEAR
 from quotacast.operators.holt_winters import SEASONAL
+from quotacast.operators.joins import join_on, lookup
 from quotacast.operators.ranking import top_per_group
-from quotacast.operators.series import from_wide, to_long
+from quotacast.operators.series import from_wide, series_label, to_long
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.plans.forecasts import fact_series, history_series
 from quotacast.session import materialize, materialize_measuring, work_folder
@@ -116,6 +117,27 @@ def worst_backtest_overlay(
     )
 
 
+def series_chart_lines(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Every series' revenue, backtest and forecast by both methods on one time axis, ready for charts.
+
+    ``line_name`` is ``Train``, then ``Test`` for the held-out months, which are forecast from the training months
+    alone, then ``Forecast`` for the plan year. Negative forecasts are kept.
+    """
+    months, horizon = calendar.history, calendar.horizon
+    train, test = months.hold_out(HELD_OUT)
+    series = backtest.with_both_holdouts(history_series(spark, data_dir, calendar), months)
+    lines = {
+        "line_name": ["'Train'"] * len(train) + ["'Test'"] * len(test) + ["'Forecast'"] * len(horizon),
+        "revenue": months.columns() + ["double(NULL)"] * len(horizon),
+    }
+    for label, method in (("linear", LINEAR), ("seasonal", SEASONAL)):
+        series = method.with_forecast(series, months, len(horizon), label)
+        lines[f"{label}_forecast"] = ["double(NULL)"] * len(train) + test.extended(len(horizon)).columns(label)
+    labelled = series.withColumn("series_label", series_label(SERIES))
+    rows = to_long(labelled, [*SERIES, "series_label"], months.extended(len(horizon)), **lines)
+    return rows.select(*SERIES, "month_start", "series_label", *lines)
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """The approximate median and tail of the linear method's backtest errors in each group.
 
@@ -133,11 +155,15 @@ def sampled_backtest(
 ) -> DataFrame:
     """Every series, with a weight and backtest error for a repeatable random tenth of each group.
 
-    Summing ``sample_weight * rmse`` estimates the group's total error. Both are null for series not drawn.
+    The draw reads only the keys, and only drawn series are fitted. Summing ``sample_weight * rmse`` estimates the
+    group's total error. Both are null for series not drawn.
     """
-    errors = backtest.linear_errors(Inputs(spark, data_dir, calendar).history(), SERIES, calendar.history)
-    sample = backtest.with_sample(materialize(errors), SERIES, GROUP, one_in, seed)
-    return sample.selectExpr(*SERIES, "group_series", "sample_weight", "if(sample_weight IS NULL, NULL, rmse) AS rmse")
+    history = Inputs(spark, data_dir, calendar).history()
+    keys = materialize(history.select(*SERIES).distinct())
+    sample = materialize(backtest.with_sample(keys, SERIES, GROUP, one_in, seed))
+    drawn_rows = join_on(history, lookup(sample.where("sample_weight IS NOT NULL")), SERIES)
+    errors = backtest.linear_errors(drawn_rows, sample.columns, calendar.history)
+    return errors.unionByName(sample.where("sample_weight IS NULL"), allowMissingColumns=True)
 
 
 def forecast_accuracy_by_horizon(

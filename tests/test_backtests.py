@@ -7,6 +7,7 @@ import pytest
 from quotacast.functions.months import Months
 from quotacast.keys import GROUP, SERIES
 from quotacast.operators.backtest import with_sample
+from quotacast.operators.holt import HoltLinear
 from quotacast.plans import backtests, stages
 from quotacast.plans.forecasts import history_series
 from quotacast.sources.tables import Inputs
@@ -115,3 +116,21 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark):
         return {row.id for row in with_sample(rows, ["id"], ["unit"], 10, seed).where("sample_weight > 0").collect()}
 
     assert drawn(series.repartition(5), 1) == drawn(series, 1) != drawn(series, 2)
+
+
+def test_an_empty_history_still_has_its_total_row(spark, tmp_path):
+    write_table(tmp_path, "account_historical_revenue", [])
+    totals = backtests.backtest_total_error(spark, str(tmp_path))
+    assert totals.collect() == [(True, None, None, 0, 0.0, 0.0, "Holt-Linear")]
+
+
+def test_a_sampled_backtest_fits_only_the_drawn_series(spark, awkward_dir, monkeypatch):
+    fit_rows, fitted = HoltLinear.fit_rows, []
+
+    def watching(method, history, *arguments):
+        fitted.extend(history.select(*SERIES).distinct().collect())
+        return fit_rows(method, history, *arguments)
+
+    monkeypatch.setattr(HoltLinear, "fit_rows", watching)
+    drawn = backtests.sampled_backtest(spark, awkward_dir).where("rmse IS NOT NULL")
+    assert set(drawn.select(*SERIES).collect()) == set(fitted)
