@@ -40,17 +40,22 @@ MODEL_FIELDS = {
 # share is of the series' own sum of squares, and settles series that every candidate fits exactly.
 _TIE_SHARE_OF_ERROR = 1e-9
 _TIE_SHARE_OF_REVENUE = 1e-24
+# The steps by which a weight is refined, and the share of the error that a step must save.
+_STEPS = (0.04, 0.01, 0.001)
+_LEAST_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
 class HoltWinters:
     """Additive trend and an additive season of ``period`` months, or no season for period 0.
 
-    Each smoothing weight is chosen from ``grid``.
+    Each smoothing weight is chosen from ``grid``. With ``refine``, the weights then move on from
+    there, one at a time and in steps down to 0.001, for as long as that lowers the error.
     """
 
     period: int = 12
     grid: tuple[float, ...] = (0.0, 0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
+    refine: bool = False
 
     name: ClassVar[str] = "Holt-Winters"
 
@@ -63,7 +68,7 @@ class HoltWinters:
         if len(months) < max(2 * self.period, 3):
             raise ValueError(f"{len(months)} months are too few to fit a trend and a season of {self.period}.")
         schema = ", ".join(f"{field} {MODEL_FIELDS[field]}" for field in fields)
-        return per_series(_fitter(len(months), self.period, self.grid, ahead), months.columns(), schema)
+        return per_series(_fitter(len(months), self.period, self.grid, self.refine, ahead), months.columns(), schema)
 
     def with_forecast(self, series: DataFrame, months: Months, ahead: int, measure: str = "forecast") -> DataFrame:
         """Add a ``measure`` column for each of the ``ahead`` months that follow ``months``."""
@@ -80,7 +85,9 @@ class HoltWinters:
 
 
 SEASONAL = HoltWinters()
-TUNED_LINEAR = HoltWinters(period=0, grid=tuple(step / 10 for step in range(11)))
+_TENTHS = tuple(step / 10 for step in range(11))
+FREE_SEASONAL = HoltWinters(grid=_TENTHS, refine=True)
+TUNED_LINEAR = HoltWinters(period=0, grid=_TENTHS)
 
 
 def _candidates(period: int, grid: Sequence[float]) -> np.ndarray:
@@ -94,7 +101,7 @@ def _candidates(period: int, grid: Sequence[float]) -> np.ndarray:
 
 
 @cache
-def _fitter(length: int, period: int, grid: tuple[float, ...], ahead: int) -> Kernel:
+def _fitter(length: int, period: int, grid: tuple[float, ...], refine: bool, ahead: int) -> Kernel:
     """The function that fits a block of series, closed over the matrices that all blocks share."""
     candidates = _candidates(period, grid)
     to_start = least_squares_starts(length, period, candidates)
@@ -116,10 +123,12 @@ def _fitter(length: int, period: int, grid: tuple[float, ...], ahead: int) -> Ke
         tied = sse.min(axis=1) * (1 + _TIE_SHARE_OF_ERROR) + residue
         best = np.zeros(len(revenue), dtype=int)
         best[active] = np.argmax(sse <= tied[:, None], axis=1)
-        start = (revenue[:, None, :] @ to_start[best])[:, 0]
-        errors, final = smooth(revenue, start, candidates[best])
+        weights, start = candidates[best], (revenue[:, None, :] @ to_start[best])[:, 0]
+        if refine:
+            weights, start = _compass_search(revenue, weights, period)
+        errors, final = smooth(revenue, start, weights)
         return {
-            **dict(zip(("alpha", "beta", "gamma"), candidates[best].T)),
+            **dict(zip(("alpha", "beta", "gamma"), weights.T)),
             "start_level": start[:, 0],
             "start_trend": start[:, 1],
             "start_season": start[:, 2:],
@@ -130,3 +139,28 @@ def _fitter(length: int, period: int, grid: tuple[float, ...], ahead: int) -> Ke
         }
 
     return fit
+
+
+def _compass_search(revenue: np.ndarray, weights: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' weights and starting state once no single step of a single weight lowers its error."""
+
+    def best_start(rows: np.ndarray, trial: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Many series try the same weights, and share the matrices that follow from them.
+        distinct, which = np.unique(trial, axis=0, return_inverse=True)
+        start = (revenue[rows, None, :] @ least_squares_starts(revenue.shape[1], period, distinct)[which])[:, 0]
+        return start, np.square(smooth(revenue[rows], start, trial)[0]).sum(axis=1)
+
+    moves = [sign * step * axis for step in _STEPS for axis in np.eye(3) for sign in (1, -1)]
+    residue = _TIE_SHARE_OF_REVENUE * np.square(revenue).sum(axis=1)
+    weights, moving = weights.copy(), np.arange(len(revenue))
+    start, sse = best_start(moving, weights)
+    while len(moving):
+        before = sse[moving]
+        for move in moves:
+            trial = (weights[moving] + move).clip(0, 1).round(9)
+            trial_start, trial_sse = best_start(moving, trial)
+            better = trial_sse < sse[moving] * (1 - _LEAST_GAIN) - residue[moving]
+            rows = moving[better]
+            weights[rows], start[rows], sse[rows] = trial[better], trial_start[better], trial_sse[better]
+        moving = moving[sse[moving] < before]
+    return weights, start

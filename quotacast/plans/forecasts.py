@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from quotacast.functions.amounts import non_negative
 from quotacast.keys import FACT_SERIES, SERIES
 from quotacast.operators import forecasting
-from quotacast.operators.holt import LINEAR, clamped_ahead, line_ahead, with_forecast_total
-from quotacast.operators.holt_winters import SEASONAL, TUNED_LINEAR, HoltWinters
-from quotacast.operators.series import from_facts, from_wide, has_revenue, series_label, to_long
+from quotacast.operators.holt import LINEAR, clamped_ahead, with_forecast_total
+from quotacast.operators.holt_winters import FREE_SEASONAL, TUNED_LINEAR, HoltWinters
+from quotacast.operators.series import clamp_negative, from_facts, from_wide, has_revenue, series_label, to_long
 from quotacast.plan_calendar import DEFAULT_CALENDAR, PlanCalendar
 from quotacast.session import materialize
-from quotacast.sources.store import Store, Table
+from quotacast.sources.store import Store
 from quotacast.sources.tables import Inputs
+from quotacast.warehouse import fitted_models
 from quotacast.warehouse.models import ROLLING_MODELS, advance_models, start_models
 
-LINEAR_MODELS = Table("linear_models")
-SEASONAL_MODELS = Table("seasonal_models")
-
 SEGMENT = ("region", "industry", "account_size")
 
 _FINAL_STATE = ("level AS final_level", "trend AS final_trend")
+_SEASONAL_FIT = ["alpha", "beta", "gamma", "start_level", "start_trend", "start_season", "sse", "forecasts"]
 
 
 def history_series(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -38,10 +37,9 @@ def holt_linear_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: PlanCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Fit and store every series' linear model; h months ahead is ``final_level + h * final_trend``."""
-    fits = LINEAR.with_fit(history_series(spark, data_dir, calendar), calendar.history)
     store = Store(spark, output_dir)
-    store.commit(LINEAR_MODELS.replace(fits.selectExpr(*SERIES, "start_level", "start_trend", "sse", *_FINAL_STATE)))
-    return store.read(LINEAR_MODELS)
+    store.commit(fitted_models.linear_models(history_series(spark, data_dir, calendar), calendar.history))
+    return store.read(fitted_models.LINEAR_MODELS).drop("method", "last_month")
 
 
 def _fitted(series: DataFrame, method: HoltWinters, calendar: PlanCalendar, fields: list[str]) -> DataFrame:
@@ -56,11 +54,40 @@ def holt_winters_models(
 
     The stored values are enough to replay the fit. ``start_season`` and ``forecasts`` are arrays of twelve.
     """
-    fields = ["alpha", "beta", "gamma", "start_level", "start_trend", "start_season", "sse", "forecasts"]
-    models = _fitted(history_series(spark, data_dir, calendar), SEASONAL, calendar, fields)
     store = Store(spark, output_dir)
-    store.commit(SEASONAL_MODELS.replace(models))
-    return store.read(SEASONAL_MODELS)
+    store.commit(fitted_models.seasonal_models(history_series(spark, data_dir, calendar), calendar.history))
+    return store.read(fitted_models.SEASONAL_MODELS).where("has_revenue").select(*SERIES, *_SEASONAL_FIT)
+
+
+def forecast_from_stored_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = 24,
+    calendar: PlanCalendar = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Both methods' forecasts, floored at 0, for any number of months ahead from the models in ``output_dir``.
+
+    The history is read only if a method's models are not stored there yet; they are then fitted and stored first.
+    """
+    store = Store(spark, output_dir)
+    fits = {
+        fitted_models.LINEAR_MODELS: fitted_models.linear_models,
+        fitted_models.SEASONAL_MODELS: fitted_models.seasonal_models,
+    }
+    if missing := [fit for table, fit in fits.items() if not store.has(table)]:
+        series = materialize(history_series(spark, data_dir, calendar))
+        store.commit(*(fit(series, calendar.history) for fit in missing))
+    methods = {"linear_forecast": "l", "seasonal_forecast": "w"}
+    return clamp_negative(fitted_models.stored_forecasts(store, horizon, **methods), list(methods))
+
+
+def holt_winters_free_fit(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Like `holt_winters_models`, with smoothing weights searched freely for the least error instead of a few values.
+
+    It costs several times as much, and shows what the faster search that planning uses gives away.
+    """
+    return _fitted(history_series(spark, data_dir, calendar), FREE_SEASONAL, calendar, _SEASONAL_FIT)
 
 
 def tune_holt_weights(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -100,16 +127,19 @@ def forecast_intervals(spark: SparkSession, data_dir: str, calendar: PlanCalenda
     return forecasting.intervals(history_series(spark, data_dir, calendar), SERIES, calendar.history)
 
 
-def forecast_overlay(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    """History and linear forecast on one time axis, as labelled chart lines for each series with revenue.
+def forecast_overlay(
+    spark: SparkSession, data_dir: str, method: str = "l", calendar: PlanCalendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """History and forecast on one time axis, as labelled chart lines for each series with revenue.
 
-    One row per series and month, whose ``line_name`` is ``Train`` or the method's name.
+    One row per series and month, whose ``line_name`` is ``Train`` or the name of the ``method``, ``l`` or ``w``.
     """
-    months = calendar.history
-    models = LINEAR.with_state(history_series(spark, data_dir, calendar).where(has_revenue(months)), months)
-    labelled = models.withColumn("series_label", series_label(SERIES))
-    rows = to_long(labelled, [*SERIES, "series_label"], months.extended(12), amount=months.columns() + line_ahead(12))
-    line_name = f"if({months.contain('month_start')}, 'Train', '{LINEAR.name}')"
+    months, chosen = calendar.history, forecasting.resolve_method(method)
+    forecasts = chosen.with_forecast(history_series(spark, data_dir, calendar).where(has_revenue(months)), months, 12)
+    labelled = forecasts.withColumn("series_label", series_label(SERIES))
+    amounts = months.columns() + calendar.horizon.columns("forecast")
+    rows = to_long(labelled, [*SERIES, "series_label"], months.extended(12), amount=amounts)
+    line_name = f"if({months.contain('month_start')}, 'Train', '{chosen.name}')"
     return rows.selectExpr(*SERIES, "month_start", "series_label", f"{line_name} AS line_name", "amount")
 
 

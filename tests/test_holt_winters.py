@@ -6,7 +6,16 @@ import pytest
 from quotacast.keys import SERIES
 from quotacast.operators.forecasting import forecast
 from quotacast.operators.holt_winters import SEASONAL, HoltWinters
-from quotacast.plans.forecasts import holt_winters_models, tune_holt_weights
+from quotacast.plans.forecasts import (
+    forecast_from_stored_models,
+    forecast_overlay,
+    holt_linear_models,
+    holt_winters_free_fit,
+    holt_winters_models,
+    tune_holt_weights,
+)
+from quotacast.sources.store import Store
+from quotacast.warehouse.fitted_models import stored_forecasts
 from tests.helpers import assert_close, fit_holt, in_order, replay, revenue_matrix, seasonal_forecasts, series_frame
 
 
@@ -82,3 +91,42 @@ def test_tuned_linear_models_replay_and_are_the_best_on_the_grid(spark, data_dir
     assert_close(models[["sse", "final_level", "final_trend"]].T, [np.square(errors).sum(axis=0), level, trend])
     pairs = itertools.product(np.linspace(0, 1, 11), repeat=2)
     assert_close(models.sse, np.min([np.square(fit_holt(by_month, *pair)[0]).sum(axis=0) for pair in pairs], axis=0))
+
+
+def least_error(revenue, alpha, beta, gamma):
+    """The least squared error that any starting state gives with these weights, for each column of ``revenue``."""
+    responses = replay(np.zeros(24), alpha, beta, *np.eye(14)[:2], gamma, np.eye(14)[2:])[0]
+    errors = replay(revenue, alpha, beta, 0, 0, gamma, np.zeros(12))[0]
+    return np.square(errors - responses @ np.linalg.lstsq(responses, errors, rcond=1e-10)[0]).sum(axis=0)
+
+
+def test_a_free_fit_beats_every_grid_point_and_every_neighbour(spark, data_dir):
+    models, revenue = in_order(holt_winters_free_fit(spark, data_dir), SERIES), revenue_matrix(data_dir)
+    revenue = revenue[active(revenue)]
+    grid = itertools.product(np.linspace(0, 1, 11), repeat=3)
+    assert (models.sse <= 0.001 + 1.0001 * np.min([least_error(revenue.T, *point) for point in grid], axis=0)).all()
+    for weights, alike in models.groupby(["alpha", "beta", "gamma"]):
+        for neighbour in (weights + 0.01 * np.vstack([np.eye(3), -np.eye(3)])).clip(0, 1):
+            assert (alike.sse <= 0.001 + 1.0001 * least_error(revenue[alike.index].T, *neighbour)).all()
+    state = models.start_level.values, models.start_trend.values, models.gamma.values, np.stack(models.start_season).T
+    errors, _, _, forecasts = replay(revenue.T, models.alpha.values, models.beta.values, *state)
+    assert_close(models.sse, np.square(errors).sum(axis=0))
+    assert_close(np.stack(models.forecasts), forecasts.T)
+
+
+def test_stored_models_forecast_any_horizon_without_the_history(spark, data_dir, tmp_path):
+    folder, by_month = str(tmp_path), [*SERIES, "month_start"]
+    holt_linear_models(spark, data_dir, folder)
+    with pytest.raises(FileNotFoundError, match="seasonal_models"):
+        stored_forecasts(Store(spark, folder), 3, forecast="w")
+    holt_winters_models(spark, data_dir, folder)
+    rows = in_order(forecast_from_stored_models(spark, "no tables", folder, horizon=30), by_month)
+    _, level, trend, _ = fit_holt(revenue_matrix(data_dir).T)
+    assert_close(rows.linear_forecast, (level[:, None] + np.arange(1, 31) * trend[:, None]).clip(0).ravel())
+    assert_close(rows.seasonal_forecast.values.reshape(-1, 30)[:, :12], seasonal_forecasts(spark, data_dir).clip(0))
+
+
+def test_the_overlay_draws_the_chosen_method(spark, awkward_dir):
+    lines = in_order(forecast_overlay(spark, awkward_dir, "w"), [*SERIES, "month_start"])
+    expected = seasonal_forecasts(spark, awkward_dir)[active(revenue_matrix(awkward_dir))]
+    assert_close(lines.amount[lines.line_name == "Holt-Winters"], expected.ravel())
