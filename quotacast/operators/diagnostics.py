@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.polynomial.polynomial import polyval
 from pyspark.sql import DataFrame
 
 from quotacast.functions.amounts import HALF_CENT, double
@@ -18,8 +20,17 @@ _F_5PCT_TWO_YEARS = 2.818
 # Keeps floating-point residue in series that a line fits exactly from passing for a season.
 _LEAST_SEASONAL_GAIN = 0.01
 
-# MacKinnon's (2010) 5% critical value with a constant, as coefficients of 1, 1/N, 1/N^2 and 1/N^3.
-_ADF_CRITICAL_5PCT = (-2.86154, -2.8903, -4.234, -40.04)
+# MacKinnon's (2010) critical values with a constant, as coefficients of 1, 1/N, 1/N^2 and 1/N^3.
+_ADF_CRITICAL_VALUES = {
+    "critical_1pct": (-3.43035, -6.5393, -16.786, -79.433),
+    "critical_5pct": (-2.86154, -2.8903, -4.234, -40.04),
+    "critical_10pct": (-2.56677, -1.5384, -2.809),
+}
+# MacKinnon's (1994) normal score of the statistic, as coefficients of its powers: one polynomial from the
+# lowest statistic to the middle one, and another from there to the highest.
+_ADF_LOWEST, _ADF_MIDDLE, _ADF_HIGHEST = -18.83, -1.61, 2.74
+_ADF_LOW_SCORE = (2.1659, 1.4412, 0.038269)
+_ADF_HIGH_SCORE = (1.7339, 0.93202, -0.12745, -0.010368)
 _WORST_CONDITION = 1e6
 _PERFECT_FIT_SHARE = 1e-9
 
@@ -93,11 +104,11 @@ def _by_month(series: DataFrame, keys: Sequence[str], months: Months, *columns:
 
 
 def dickey_fuller(series: DataFrame, keys: Sequence[str], months: Months, lags: int | None = None) -> DataFrame:
-    """The augmented Dickey-Fuller test with a constant (Said and Dickey 1984), at 5%, for each series.
+    """The augmented Dickey-Fuller test with a constant (Said and Dickey 1984) for each series.
 
     Unless ``lags`` is given, each series takes the number of lagged differences with the best AIC,
     up to Schwert's (1989) limit. The result is null where the regression is ill-conditioned or
-    fits perfectly, as for constant and straight-line series.
+    fits perfectly, as for constant and straight-line series. ``is_stationary`` is the verdict at 5%.
     """
     length = len(months)
     feasible = length // 2 - 2
@@ -110,17 +121,28 @@ def dickey_fuller(series: DataFrame, keys: Sequence[str], months: Months, lags:
         statistic = np.full(len(revenue), np.nan)
         for count in np.unique(chosen[chosen >= 0]):
             statistic[chosen == count] = _unit_root_statistic(revenue[chosen == count], count)
-        return {"lags": chosen.astype(np.int32), "statistic": statistic}
+        return {"lags": chosen.astype(np.int32), "statistic": statistic, "p_value": _p_value(statistic)}
 
-    critical = " + ".join(f"{double(term)} / pow(nobs, {power})" for power, term in enumerate(_ADF_CRITICAL_5PCT))
+    critical_values = (
+        " + ".join(f"{double(term)} / pow(nobs, {power})" for power, term in enumerate(terms)) + f" AS {name}"
+        for name, terms in _ADF_CRITICAL_VALUES.items()
+    )
+    tested = per_series(test, months.columns(), "lags int, statistic double, p_value double").alias("test")
     return (
-        series.select(*keys, per_series(test, months.columns(), "lags int, statistic double").alias("test"))
-        .selectExpr(*keys, "if(test.statistic IS NULL, NULL, test.lags) AS lags", "test.statistic")
-        .selectExpr(*keys, "lags", f"{length - 1} - lags AS nobs", "statistic")
-        .selectExpr("*", f"{critical} AS critical_5pct", f"statistic < {critical} AS is_stationary")
+        series.select(*keys, tested)
+        .selectExpr("*", "if(test.statistic IS NULL, NULL, test.lags) AS lags")
+        .selectExpr(*keys, "lags", f"{length - 1} - lags AS nobs", "test.statistic", "test.p_value")
+        .selectExpr("*", *critical_values)
+        .selectExpr("*", "statistic < critical_5pct AS is_stationary")
     )
 
 
+def _p_value(statistic: np.ndarray) -> np.ndarray:
+    score = np.where(statistic <= _ADF_MIDDLE, polyval(statistic, _ADF_LOW_SCORE), polyval(statistic, _ADF_HIGH_SCORE))
+    below_score = np.fromiter(map(math.erfc, -score / math.sqrt(2)), float) / 2
+    return np.select([statistic < _ADF_LOWEST, statistic > _ADF_HIGHEST], [0.0, 1.0], below_score)
+
+
 def _best_lags(revenue: np.ndarray, most_lags: int) -> np.ndarray:
     """Each series' number of lags with the least AIC on a common sample, or -1 if no fit is sound."""
     triangle, observations = _regression_triangle(revenue, most_lags), revenue.shape[1] - 1 - most_lags

@@ -27,7 +27,14 @@ def adf_stationarity(spark: SparkSession, data_dir: str, calendar: PlanCalendar
     A stationary series returns to its mean, so a trend fitted to it deserves little trust. The result is null
     for series too regular to test.
     """
-    return diagnostics.dickey_fuller(history_series(spark, data_dir, calendar), SERIES, calendar.history)
+    tests = diagnostics.dickey_fuller(history_series(spark, data_dir, calendar), SERIES, calendar.history)
+    return tests.drop("p_value", "critical_1pct", "critical_10pct")
+
+
+def adf_significance(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The tests of `adf_stationarity` with their p-values and their 1%, 5% and 10% critical values."""
+    tests = diagnostics.dickey_fuller(history_series(spark, data_dir, calendar), SERIES, calendar.history)
+    return tests.drop("is_stationary")
 
 
 def seasonality_screen(spark: SparkSession, data_dir: str, calendar: PlanCalendar = DEFAULT_CALENDAR) -> DataFrame:

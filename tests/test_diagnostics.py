@@ -5,7 +5,7 @@ from quotacast.keys import SERIES
 from quotacast.operators.buyers import active_accounts
 from quotacast.operators.diagnostics import decompose, dickey_fuller
 from quotacast.plans.browsing import preview_history
-from quotacast.plans.diagnostics import adf_stationarity
+from quotacast.plans.diagnostics import adf_significance, adf_stationarity
 from quotacast.plans.reports import approx_active_accounts
 from tests.helpers import assert_close, in_order, revenue_matrix, run_duckdb, series_frame
 
@@ -104,3 +104,18 @@ def test_preview_shows_ten_stored_rows(spark, data_dir):
     preview = preview_history(spark, data_dir)
     assert preview.count() == 10
     assert preview.exceptAll(spark.read.parquet(f"{data_dir}/account_historical_revenue.parquet")).isEmpty()
+
+
+def test_p_values_of_random_walks_are_uniform_and_agree_with_the_critical_values(spark):
+    series, months = series_frame(spark, np.random.default_rng(3).normal(size=(3000, 120)).cumsum(axis=1))
+    tests = in_order(dickey_fuller(series, ["id"], months, lags=0), ["id"])
+    assert_close(np.quantile(tests.p_value, [0.05, 0.25, 0.5, 0.9]), [0.05, 0.25, 0.5, 0.9], atol=0.025)
+    rejected = [(tests.statistic < tests[f"critical_{level}pct"]).mean() for level in (1, 5, 10)]
+    assert_close(rejected, [0.01, 0.05, 0.1], atol=0.003, rtol=0.15)
+
+
+def test_significance_completes_the_same_tests(spark, awkward_dir):
+    plain, full = (in_order(job(spark, awkward_dir), SERIES) for job in (adf_stationarity, adf_significance))
+    shared = ["lags", "nobs", "statistic", "critical_5pct"]
+    assert_close(full[shared], plain[shared])
+    assert set(full.drop(columns=list(SERIES)).isna().sum(axis=1)) == {0, 7}
