@@ -12,8 +12,9 @@ import tiktoken
 
 from quotacast.llm.text_blocks import Texts, cut_bytes, offsets_of
 
-# How the byte-level pre-tokenizer splits a text before any bytes are merged.
-_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# How the byte-level pre-tokenizer splits a text before any bytes are merged. Taking white space 64
+# characters at a time changes no match, and keeps a very long run of it from overflowing the stack.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|(?:\s{64}(?=\s\s))*+\s+(?!\S)|\s"
 
 # Bytes that a vocabulary file spells as themselves. The others follow in order from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
