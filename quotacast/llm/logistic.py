@@ -38,9 +38,12 @@ def fit_calibrated(features: np.ndarray, labels: np.ndarray, trusted: int, penal
     prior = LogOdds(np.zeros(features.shape[1]), prior_log_odds(labels[:trusted]))
     if not 2 <= labels[:trusted].sum() <= trusted - 2:
         return prior
-    raw, held_out = _fit(features, labels, penalty)
+    varying = features.any(axis=0) & ~features.all(axis=0)
+    raw, held_out = _fit(features[:, varying], labels, penalty)
     (slope,), shift = _fit(held_out[:trusted, None], labels[:trusted], penalty=1.0)[0]
-    return LogOdds(slope * raw.weights, float(slope * raw.bias + shift)) if slope > 0 else prior
+    weights = np.zeros(len(varying))
+    weights[varying] = slope * raw.weights
+    return LogOdds(weights, float(slope * raw.bias + shift)) if slope > 0 else prior
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[LogOdds, np.ndarray]:

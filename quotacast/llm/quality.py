@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from quotacast.llm.frames import stored
 from quotacast.llm.logistic import LogOdds, fit_calibrated, prior_log_odds
-from quotacast.llm.quality_views import METADATA_FEATURES, choose_cue_words, metadata_view, text_features, text_view
+from quotacast.llm.quality_views import (
+    METADATA_FEATURES,
+    Lexicon,
+    learn_lexicons,
+    metadata_view,
+    text_features,
+    text_view,
+)
 from quotacast.session import materialize
 
 _OTHER_VIEW = {"text": "metadata", "metadata": "text"}
@@ -32,7 +39,7 @@ class CoTraining:
     They are fitted on a repeatable sample of at most ``max_labelled`` labelled documents. In exchange
     number n, a view hands over up to n times ``examples_per_class`` documents of each class for which
     its probability is ``confidence`` or more, chosen anew from the whole corpus, so that an early
-    mistake can be withdrawn. Nothing else is collected.
+    mistake can be withdrawn. Besides those, only ``cue_words`` word hashes per target are collected.
     """
 
     metadata_columns: tuple[str, ...] = ("source", "lang", "n_chars")
@@ -40,15 +47,15 @@ class CoTraining:
     exchanges: int = 3
     examples_per_class: int = 300
     confidence: float = 0.98
-    cue_words: int = 32
-    penalty: float = 0.3
+    cue_words: int = 2048
+    penalty: float = 1.0
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """Calibrated classifiers by target and view. ``pseudo_labels`` counts what each got from the other view."""
 
-    cue_words: Sequence[int]
+    lexicons: Sequence[Lexicon]
     metadata_columns: Sequence[str]
     priors: dict[str, float]
     classifiers: dict[tuple[str, str], LogOdds]
@@ -60,7 +67,7 @@ class QualityModel:
         For each target it holds the probabilities by the ``text``, by the ``metadata`` and ``combined``.
         Every row is scored by itself and on its whole text; a null text counts as empty.
         """
-        with_views = docs.withColumn("scores", _views(docs, self.cue_words, self.metadata_columns))
+        with_views = docs.withColumn("scores", _views(docs, self.lexicons, self.metadata_columns))
         return with_views.withColumn("scores", self.scores_of(F.col("scores")))
 
     def scores_of(self, views: Column) -> Column:
@@ -84,21 +91,21 @@ def co_train(
     either class gets its base rate everywhere, which is 0.5 without any labels.
     """
     sample = F.broadcast(materialize(_sample_labels(docs, labels, targets, training.max_labelled)))
-    cue_words = choose_cue_words(docs.select("doc_id", "text").join(sample, "doc_id"), targets, training.cue_words)
-    corpus = stored(docs.select("doc_id", _views(docs, cue_words, training.metadata_columns).alias("views")), "views")
+    lexicons = learn_lexicons(docs.select("doc_id", "text").join(sample, "doc_id"), targets, training.cue_words)
+    corpus = stored(docs.select("doc_id", _views(docs, lexicons, training.metadata_columns).alias("views")), "views")
     labelled = corpus.join(sample, "doc_id").groupBy("doc_id", *targets).agg(F.min("views").alias("views"))
     labelled = labelled.toArrow().sort_by("doc_id")
     unlabelled = corpus.join(sample, "doc_id", "left_anti")
 
-    model = _fit(labelled, None, cue_words, targets, training)
+    model = _fit(labelled, None, lexicons, targets, training)
     for exchange in range(1, training.exchanges + 1):
         taught = _confident_examples(unlabelled, model, exchange * training.examples_per_class, training.confidence)
-        model = _fit(labelled, taught, cue_words, targets, training)
+        model = _fit(labelled, taught, lexicons, targets, training)
     return model, corpus.select("doc_id", model.scores_of(F.col("views")).alias("scores"))
 
 
-def _views(docs: DataFrame, cue_words: Sequence[int], metadata_columns: Sequence[str]) -> Column:
-    return F.struct(text_view(cue_words).alias("text"), metadata_view(docs, metadata_columns).alias("metadata"))
+def _views(docs: DataFrame, lexicons: Sequence[Lexicon], metadata_columns: Sequence[str]) -> Column:
+    return F.struct(text_view(lexicons).alias("text"), metadata_view(docs, metadata_columns).alias("metadata"))
 
 
 def _sample_labels(docs: DataFrame, labels: DataFrame, targets: Sequence[str], limit: int) -> DataFrame:
@@ -131,9 +138,13 @@ def _confident_examples(unlabelled: DataFrame, model: QualityModel, per_class: i
 
 
 def _fit(
-    labelled: pa.Table, taught: pa.Table | None, cue_words: Sequence[int], targets: Sequence[str], training: CoTraining
+    labelled: pa.Table,
+    taught: pa.Table | None,
+    lexicons: Sequence[Lexicon],
+    targets: Sequence[str],
+    training: CoTraining,
 ) -> QualityModel:
-    widths = {"text": text_features(cue_words), "metadata": METADATA_FEATURES}
+    widths = {"text": text_features(lexicons), "metadata": METADATA_FEATURES}
     priors, classifiers, pseudo_labels = {}, {}, {}
     for target in targets:
         known = labelled.filter(pc.field(target).is_valid())
@@ -147,7 +158,7 @@ def _fit(
             features, labels = np.concatenate(features), np.concatenate(labels)
             classifiers[target, view] = fit_calibrated(features, labels, len(known), training.penalty)
             pseudo_labels[target, view] = len(labels) - len(known)
-    return QualityModel(cue_words, training.metadata_columns, priors, classifiers, pseudo_labels)
+    return QualityModel(lexicons, training.metadata_columns, priors, classifiers, pseudo_labels)
 
 
 def _matrix(features: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -6,6 +6,7 @@ text, and the metadata view only the other columns.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from quotacast.functions.frames import aggregate
 from quotacast.llm.text_blocks import Texts, lists_by_row, owners, per_text
 from quotacast.llm.words import NON_ALPHANUMERIC, Words, scramble
 from quotacast.session import materialize
@@ -31,25 +33,28 @@ _BYTE_CLASSES = (
 _STEPS = np.array([0.005, 0.02, 0.05, 0.08, 0.12, 0.2, 0.35, 0.5, 0.7, 0.9])
 _REPEATED_RUNS = (1, 2, 5)
 _SHAPE_FEATURES = len(_STEPS) * (len(_BYTE_CLASSES) + len(_REPEATED_RUNS) + 3)
+# Cue words are pooled by how far they shift a target's log-odds, and each of these counts reached is a feature.
+_WEAK_LEAN, _STRONG_LEAN = 1.5, 3.0
+_CUE_COUNTS = np.array([1, 2, 4, 8])
 
+# Sorted hashes of words that speak about equally strongly for one class of one target.
+Lexicon = np.ndarray
 
-def text_features(cue_words: Sequence[int]) -> int:
-    return _SHAPE_FEATURES + len(cue_words)
 
+def text_features(lexicons: Sequence[Lexicon]) -> int:
+    return _SHAPE_FEATURES + len(lexicons) * len(_CUE_COUNTS)
 
-def text_view(cue_words: Sequence[int]) -> Column:
-    """The shape of the whole text (kinds of characters, word lengths, repetition) and the cue words in it."""
-    cues = np.sort(np.array(cue_words, np.int64))
+
+def text_view(lexicons: Sequence[Lexicon]) -> Column:
+    """The shape of the whole text (kinds of characters, word lengths, repetition) and its words of each lexicon."""
 
     def view(texts: Texts) -> dict:
         words = Words.of(texts, NON_ALPHANUMERIC)
         hashes, rows = words.hashes(), owners(words.offsets)
-        shares = np.column_stack([*_byte_shares(texts), *_word_shares(words, hashes, rows)])
-        has_cue = np.zeros((texts.size, len(cues)), bool)
-        found = _positions_of(cues, hashes.view(np.int64))
-        has_cue[rows[found], np.searchsorted(cues, hashes.view(np.int64)[found])] = True
-        holds = np.hstack([(shares[:, :, None] > _STEPS).reshape(texts.size, -1), has_cue])
-        return {"features": lists_by_row(*np.nonzero(holds), texts.size)}
+        shares = [*_byte_shares(texts), *_word_shares(words, hashes, rows)]
+        counts = [_distinct_cues(lexicon, hashes.view(np.int64), rows, texts.size) for lexicon in lexicons]
+        holds = [share[:, None] > _STEPS for share in shares] + [count[:, None] >= _CUE_COUNTS for count in counts]
+        return {"features": lists_by_row(*np.nonzero(np.hstack(holds)), texts.size)}
 
     return per_text(view, "text", "features array<int>").features
 
@@ -64,34 +69,52 @@ def metadata_view(docs: DataFrame, columns: Sequence[str]) -> Column:
     return F.array_distinct(F.array(*hashed).cast("array<int>"))
 
 
-def choose_cue_words(labelled: DataFrame, targets: Sequence[str], per_target: int, min_texts: int = 3) -> list[int]:
-    """Hashes of the words whose presence says most about each 0/1 target column, by chi-square."""
+def learn_lexicons(labelled: DataFrame, targets: Sequence[str], per_target: int, min_texts: int = 3) -> list[Lexicon]:
+    """The words whose presence says most about each 0/1 target column, pooled by direction and strength.
+
+    A word must pass the likelihood-ratio test (Dunning 1993) by more than the best of so many would by chance.
+    """
 
     def distinct_words(texts: Texts) -> dict:
         words = Words.of(texts, NON_ALPHANUMERIC)
         return {"words": [np.unique(own) for own in np.split(words.hashes().view(np.int64), words.offsets[1:-1])]}
 
+    words = per_text(distinct_words, "text", "words array<long>").words
+    texts = labelled.select(F.array(*targets).alias("labels"), words.alias("words"))
     # A null among each text's words makes the totals one more group of the same aggregate.
-    words = F.array_append(per_text(distinct_words, "text", "words array<long>").words, None)
-    known = [F.count(target).alias(f"known_{i}") for i, target in enumerate(targets)]
-    positive = [F.sum(F.col(target).cast("double")).alias(f"positive_{i}") for i, target in enumerate(targets)]
-    occurrences = labelled.select(*targets, words.alias("text")).withColumn("text", F.explode("text"))
-    counts = materialize(occurrences.groupBy(F.col("text").alias("word")).agg(*known, *positive))
-    totals, chosen = counts.where("word IS NULL").first(), set()
-    for i in range(len(targets) if totals else 0):
-        texts, texts_with = totals[f"known_{i}"], F.col(f"known_{i}")
-        surplus = F.col(f"positive_{i}") * texts - texts_with * (totals[f"positive_{i}"] or 0)
-        candidates = counts.where(texts_with.between(min_texts, texts - 1))
-        best = candidates.orderBy(F.desc(surplus * surplus / texts_with / (texts - texts_with)), "word")
-        chosen.update(row.word for row in best.limit(per_target).collect())
-    return sorted(chosen)
-
-
-def _positions_of(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    occurrences = texts.selectExpr("posexplode(labels) AS (target, label)", "explode(words || array(NULL)) AS word")
+    counts = aggregate(occurrences, ["target", "word"], "count(label) AS texts", "sum(label) AS positive")
+    counts = materialize(counts.where(F.col("texts") >= min_texts))
+    totals, lexicons = aggregate(counts, ["target"], "max(texts)", "max(positive)", "count(*)"), []
+    for target, known, positive, tried in totals.collect():
+        if 0 < positive < known:
+            cues = _cue_words(counts.where(F.col("target") == target), known, positive, tried).limit(per_target)
+            lexicons += aggregate(cues, ["target", "pool"], "sort_array(collect_list(word)) AS words").collect()
+    return [np.array(lexicon.words) for lexicon in sorted(lexicons)]
+
+
+def _cue_words(counts: DataFrame, known: int, positive: int, tried: int) -> DataFrame:
+    """The words that pass the test, best first, each with its ``pool``."""
+
+    def fit(yes: Column, total: Column) -> Column:
+        return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0.0) for part in (yes, total - yes))
+
+    rate, yes, total = positive / known, F.col("positive"), F.col("texts")
+    gain = fit(yes, total) + fit(positive - yes, known - total) - fit(F.lit(positive), F.lit(known))
+    lean = F.log((yes + rate) / (total - yes + 1 - rate) * (1 - rate) / rate)
+    pool = F.signum(lean) * F.when(F.abs(lean) > _STRONG_LEAN, 2).otherwise(1)
+    telling = counts.where((gain > math.log(tried)) & (F.abs(lean) > _WEAK_LEAN))
+    return telling.withColumn("pool", pool).orderBy(gain.desc(), "word")
+
+
+def _distinct_cues(lexicon: Lexicon, hashes: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    # A table over the low bits of the hashes rules out nearly all words at one look.
     maybe = np.zeros(1 << 16, bool)
-    maybe[wanted.astype(np.uint16)] = True
+    maybe[lexicon.astype(np.uint16)] = True
     likely = np.flatnonzero(maybe[hashes.astype(np.uint16)])
-    return likely[np.isin(hashes[likely], wanted)]
+    found = likely[np.isin(hashes[likely], lexicon)]
+    pairs = np.unique(rows[found] * len(lexicon) + np.searchsorted(lexicon, hashes[found]))
+    return np.bincount(pairs // len(lexicon), minlength=size)
 
 
 def _byte_shares(texts: Texts) -> list[np.ndarray]:
