@@ -22,9 +22,6 @@ from quotacast.llm.tokens import Encoder, Vocabulary
 
 SEQUENCE_TOKENS = 2048
 
-# Larger blocks repeat more words, and a word is encoded once per block.
-_ENCODED_AT_ONCE = 8 << 20
-
 
 def cut_into_pieces(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, end_id: int = 1
@@ -41,7 +38,7 @@ def cut_into_pieces(
         encoder = Encoder(vocabulary)
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for texts in Texts.of(batch["text"]).blocks(_ENCODED_AT_ONCE):
+            for texts in Texts.of(batch["text"]).blocks():
                 ids, offsets = encoder.encode(texts)
                 yield _pieces(doc_ids, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
                 doc_ids = doc_ids[texts.size :]
@@ -64,8 +61,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     drawn = pieces.select(F.struct("*").alias("piece"), "length", draw.alias("draw"))
 
     def place(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("draw", "ascending")])
-        bins, offsets = first_fit(group["length"].to_pylist(), capacity)
+        lengths = group["length"].to_numpy()
+        longest_first = np.lexsort((group["draw"].to_numpy(), -lengths))
+        bins, offsets = np.empty((2, len(lengths)), np.int64)
+        bins[longest_first], offsets[longest_first] = first_fit(lengths[longest_first].tolist(), capacity)
         return pa.table({"piece": group["piece"], "sequence_id": bins * groups + key[0].as_py(), "offset": offsets})
 
     dealt = drawn.withColumn("group", F.pmod("draw", F.lit(groups)))
