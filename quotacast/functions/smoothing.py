@@ -45,6 +45,16 @@ def least_squares_starts(months: int, period: int, candidates: np.ndarray) -> np
     return -errors_by_revenue @ np.linalg.pinv(errors_by_state) @ free_states
 
 
+def best_starts(revenue: np.ndarray, period: int, weights: np.ndarray) -> np.ndarray:
+    """The least-squares starting state of each series, under a row of weights of its own."""
+    free_states = _free_states(period)
+    distinct, which = np.unique(weights, axis=0, return_inverse=True)
+    errors_by_state = np.ascontiguousarray(smooth(np.zeros(revenue.shape[1]), free_states, distinct[:, None, :])[0])
+    to_state = np.linalg.solve(errors_by_state @ errors_by_state.transpose(0, 2, 1), errors_by_state)
+    errors, _ = smooth(revenue, np.zeros(period + 2), weights)
+    return -(to_state[which] @ errors[:, :, None])[:, :, 0] @ free_states
+
+
 def extrapolate(final: np.ndarray, months: int, horizon: int) -> np.ndarray:
     """The next ``horizon`` values from the states reached after ``months`` months."""
     ahead = np.arange(horizon)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from quotacast.functions.amounts import NEGLIGIBLE, named
 from quotacast.functions.batched import Kernel, per_series
 from quotacast.functions.months import Months
-from quotacast.functions.smoothing import extrapolate, least_squares_starts, smooth
+from quotacast.functions.smoothing import best_starts, extrapolate, least_squares_starts, smooth
 from quotacast.operators.series import from_wide
 
 MODEL_FIELDS = {
@@ -125,7 +125,8 @@ def _fitter(length: int, period: int, grid: tuple[float, ...], refine: bool, ahe
         best[active] = np.argmax(sse <= tied[:, None], axis=1)
         weights, start = candidates[best], (revenue[:, None, :] @ to_start[best])[:, 0]
         if refine:
-            weights, start = _compass_search(revenue, weights, period)
+            weights = _compass_search(revenue, weights, period)
+            start = best_starts(revenue, period, weights)
         errors, final = smooth(revenue, start, weights)
         return {
             **dict(zip(("alpha", "beta", "gamma"), weights.T)),
@@ -141,26 +142,25 @@ def _fitter(length: int, period: int, grid: tuple[float, ...], refine: bool, ahe
     return fit
 
 
-def _compass_search(revenue: np.ndarray, weights: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each series' weights and starting state once no single step of a single weight lowers its error."""
+def _compass_search(revenue: np.ndarray, weights: np.ndarray, period: int) -> np.ndarray:
+    """Each series' weights once no single step of a single weight lowers its error."""
 
-    def best_start(rows: np.ndarray, trial: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # Many series try the same weights, and share the matrices that follow from them.
-        distinct, which = np.unique(trial, axis=0, return_inverse=True)
-        start = (revenue[rows, None, :] @ least_squares_starts(revenue.shape[1], period, distinct)[which])[:, 0]
-        return start, np.square(smooth(revenue[rows], start, trial)[0]).sum(axis=1)
+    def least_error(rows: np.ndarray, trial: np.ndarray) -> np.ndarray:
+        return np.square(smooth(revenue[rows], best_starts(revenue[rows], period, trial), trial)[0]).sum(axis=1)
 
-    moves = [sign * step * axis for step in _STEPS for axis in np.eye(3) for sign in (1, -1)]
+    steps = np.outer((1, -1), _STEPS).reshape(-1, 1)
     residue = _TIE_SHARE_OF_REVENUE * np.square(revenue).sum(axis=1)
     weights, moving = weights.copy(), np.arange(len(revenue))
-    start, sse = best_start(moving, weights)
+    sse = least_error(moving, weights)
     while len(moving):
         before = sse[moving]
-        for move in moves:
-            trial = (weights[moving] + move).clip(0, 1).round(9)
-            trial_start, trial_sse = best_start(moving, trial)
-            better = trial_sse < sse[moving] * (1 - _LEAST_GAIN) - residue[moving]
-            rows = moving[better]
-            weights[rows], start[rows], sse[rows] = trial[better], trial_start[better], trial_sse[better]
+        for axis in np.eye(3):
+            trials = (weights[moving, None] + steps * axis).clip(0, 1).round(9)
+            differs = (trials != weights[moving, None]).any(axis=2)
+            errors = np.full(differs.shape, np.inf)
+            errors[differs] = least_error(moving[np.nonzero(differs)[0]], trials[differs])
+            better = np.flatnonzero(errors.min(axis=1) < sse[moving] * (1 - _LEAST_GAIN) - residue[moving])
+            best = better, errors[better].argmin(axis=1)
+            weights[moving[better]], sse[moving[better]] = trials[best], errors[best]
         moving = moving[sse[moving] < before]
-    return weights, start
+    return weights
