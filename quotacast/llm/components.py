@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotacast.llm.frames import splittable
 from quotacast.session import materialize
 
 
@@ -36,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("child").agg(F.min("parent").alias("smallest"))
+    return splittable(edges.groupBy("child").agg(F.min("parent").alias("smallest")))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from quotacast.session import work_folder
@@ -26,5 +26,22 @@ def content_address(text: str = "text") -> Column:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Naming this count in ``repartition`` keeps Spark from merging few bytes but much work into one task."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an int column that numbers groups of like size, and give them to the tasks in turn.
+
+    Hashing so few groups would give some tasks several and others none, and Spark would merge tasks
+    that have few bytes but much work.
+    """
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back by its own key to rows among which that key may be hot.
+
+    Spark divides a skewed join among tasks only if it has shuffled both sides for that join. A
+    ``coalesce`` that merges nothing makes it forget that this side is partitioned by the key already.
+    """
+    return totals.coalesce(2**31 - 1).hint("merge")

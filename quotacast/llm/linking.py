@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotacast.llm.frames import shuffle_partitions
+from quotacast.llm.frames import dealt_in_turn, shuffle_partitions
 from quotacast.llm.text_blocks import ranges
 from quotacast.operators.joins import lookup, lookup_measuring
 from quotacast.session import materialize, materialize_measuring
@@ -85,10 +85,10 @@ def _link_tiles(rows: DataFrame, test: PairTest, total_bytes: int) -> DataFrame:
         roots = ids[_first_connected(starts, role, test(table))]
         return pa.table({"group": group, "id": ids, "root": roots}).filter(ids != roots)
 
-    tasks = shuffle_partitions(rows.sparkSession)
-    batch = F.pmod(F.xxhash64("group", "tile"), F.lit(max(4 * tasks, math.ceil(total_bytes / _BATCH_BYTES))))
+    count = max(shuffle_partitions(rows.sparkSession), math.ceil(total_bytes / _BATCH_BYTES))
+    batch = F.pmod(F.xxhash64("group", "tile"), F.lit(count)).cast("int")
     batches = rows.select(batch.alias("batch"), "group", "tile", "role", "id", "centrality", "payload")
-    return batches.repartition(tasks, "batch").groupBy("batch").applyInArrow(link, "group long, id long, root long")
+    return dealt_in_turn(batches, "batch").applyInArrow(link, "group long, id long, root long")
 
 
 def _first_connected(starts: np.ndarray, roles: np.ndarray, similar: Callable) -> np.ndarray:

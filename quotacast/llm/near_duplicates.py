@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotacast.llm.components import connected_components
-from quotacast.llm.frames import stored
+from quotacast.llm.frames import splittable, stored
 from quotacast.llm.linking import spanning_links
 from quotacast.llm.shingles import match_threshold, shingle_sets, signatures
 from quotacast.llm.text_blocks import Texts, offsets_of, per_text
@@ -87,7 +87,7 @@ def near_duplicate_components(docs: DataFrame, join: SignatureJoin = SignatureJo
     first_id = F.min("doc_id").alias("id")
     sets = materialize(by_set.agg(first_id, F.first("keys").alias("keys"), F.first("sketch").alias("sketch")))
     components = connected_components(_confirmed_links(docs, _families(sets, join), join))
-    labelled = signed.select("doc_id", "n_shingles", "digest").join(by_set.agg(first_id), "digest", "left")
+    labelled = signed.select("doc_id", "n_shingles", "digest").join(splittable(by_set.agg(first_id)), "digest", "left")
     return (
         labelled.join(components, "id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
@@ -98,12 +98,12 @@ def near_duplicate_components(docs: DataFrame, join: SignatureJoin = SignatureJo
 def drop_near_duplicates(docs: DataFrame, join: SignatureJoin = SignatureJoin()) -> DataFrame:
     """The rows of ``docs``, with all their columns, of the first document of each component.
 
-    A row that is repeated under one ``doc_id`` stays once. Rows without an id all stay.
+    A text that is repeated under one ``doc_id`` stays once. Rows without an id all stay.
     """
     verdicts = near_duplicate_components(docs, join).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     unusual = lookup(verdicts.where("NOT kept OR rows > 1").select("doc_id", "kept"))
-    repeated = docs.join(unusual.where("kept"), "doc_id", "left_semi").distinct()
+    repeated = docs.join(unusual.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(unusual, "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
 
 
@@ -111,7 +111,7 @@ def _prefixes(sets: DataFrame, join: SignatureJoin) -> DataFrame:
     """The shared lists in each set's ``prefix``, and its ``centrality``: its collisions with all sets."""
     postings = sets.select("id", F.explode("keys").alias("key"))
     shared_lists = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    by_set = postings.join(shared_lists.hint("merge"), "key").groupBy("id")
+    by_set = postings.join(splittable(shared_lists), "key").groupBy("id")
     ordered = by_set.agg(
         F.sort_array(F.collect_list(F.struct("length", "key"))).alias("lists"), F.sum("length").alias("centrality")
     )
