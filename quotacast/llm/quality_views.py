@@ -34,10 +34,14 @@ _STEPS = np.array([0.005, 0.02, 0.05, 0.08, 0.12, 0.2, 0.35, 0.5, 0.7, 0.9])
 _REPEATED_RUNS = (1, 2, 5)
 _SHAPE_FEATURES = len(_STEPS) * (len(_BYTE_CLASSES) + len(_REPEATED_RUNS) + 3)
 # Cue words are pooled by how far they shift a target's log-odds, and each of these counts reached is a feature.
-_WEAK_LEAN, _STRONG_LEAN = 1.5, 3.0
+_LEANS = (1.5, 3.0)
 _CUE_COUNTS = np.array([1, 2, 4, 8])
+# Chance findings that are tolerated for each cue word that is beyond doubt.
+_CHANCE_SHARE = 0.25
+# So many of a target's best words are each a lexicon of their own as well.
+_SINGLE_WORDS = 32
 
-# Sorted hashes of words that speak about equally strongly for one class of one target.
+# Hashes of words that speak about equally strongly for one class of one target.
 Lexicon = np.ndarray
 
 
@@ -52,7 +56,7 @@ def text_view(lexicons: Sequence[Lexicon]) -> Column:
         words = Words.of(texts, NON_ALPHANUMERIC)
         hashes, rows = words.hashes(), owners(words.offsets)
         shares = [*_byte_shares(texts), *_word_shares(words, hashes, rows)]
-        counts = [_distinct_cues(lexicon, hashes.view(np.int64), rows, texts.size) for lexicon in lexicons]
+        counts = _cue_counts(lexicons, hashes.view(np.int64), rows, texts.size)
         holds = [share[:, None] > _STEPS for share in shares] + [count[:, None] >= _CUE_COUNTS for count in counts]
         return {"features": lists_by_row(*np.nonzero(np.hstack(holds)), texts.size)}
 
@@ -72,7 +76,8 @@ def metadata_view(docs: DataFrame, columns: Sequence[str]) -> Column:
 def learn_lexicons(labelled: DataFrame, targets: Sequence[str], per_target: int, min_texts: int = 3) -> list[Lexicon]:
     """The words whose presence says most about each 0/1 target column, pooled by direction and strength.
 
-    A word must pass the likelihood-ratio test (Dunning 1993) by more than the best of so many would by chance.
+    To be pooled, a word must pass the likelihood-ratio test (Dunning 1993) by more than the best of so many
+    would by chance. The more words do, the lower that bar, as in controlling the false discovery rate.
     """
 
     def distinct_words(texts: Texts) -> dict:
@@ -86,15 +91,16 @@ def learn_lexicons(labelled: DataFrame, targets: Sequence[str], per_target: int,
     counts = aggregate(occurrences, ["target", "word"], "count(label) AS texts", "sum(label) AS positive")
     counts = materialize(counts.where(F.col("texts") >= min_texts))
     totals, lexicons = aggregate(counts, ["target"], "max(texts)", "max(positive)", "count(*)"), []
-    for target, known, positive, tried in totals.collect():
+    for target, known, positive, tried in sorted(totals.collect()):
         if 0 < positive < known:
-            cues = _cue_words(counts.where(F.col("target") == target), known, positive, tried).limit(per_target)
-            lexicons += aggregate(cues, ["target", "pool"], "sort_array(collect_list(word)) AS words").collect()
-    return [np.array(lexicon.words) for lexicon in sorted(lexicons)]
+            tested = _tested(counts.where(f"target = {target} AND word IS NOT NULL"), known, positive)
+            best = tested.orderBy(F.desc("gain"), "word").limit(per_target).toArrow()
+            lexicons += _pooled(*(column.to_numpy() for column in best), tried)
+    return lexicons
 
 
-def _cue_words(counts: DataFrame, known: int, positive: int, tried: int) -> DataFrame:
-    """The words that pass the test, best first, each with its ``pool``."""
+def _tested(counts: DataFrame, known: int, positive: int) -> DataFrame:
+    """``word, gain, lean``: the log-likelihood that knowing the word gains, and how far it shifts the log-odds."""
 
     def fit(yes: Column, total: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0.0) for part in (yes, total - yes))
@@ -102,19 +108,25 @@ def _cue_words(counts: DataFrame, known: int, positive: int, tried: int) -> Data
     rate, yes, total = positive / known, F.col("positive"), F.col("texts")
     gain = fit(yes, total) + fit(positive - yes, known - total) - fit(F.lit(positive), F.lit(known))
     lean = F.log((yes + rate) / (total - yes + 1 - rate) * (1 - rate) / rate)
-    pool = F.signum(lean) * F.when(F.abs(lean) > _STRONG_LEAN, 2).otherwise(1)
-    telling = counts.where((gain > math.log(tried)) & (F.abs(lean) > _WEAK_LEAN))
-    return telling.withColumn("pool", pool).orderBy(gain.desc(), "word")
+    return counts.select("word", gain.alias("gain"), lean.alias("lean"))
 
 
-def _distinct_cues(lexicon: Lexicon, hashes: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+def _pooled(words: np.ndarray, gains: np.ndarray, leans: np.ndarray, tried: int) -> list[Lexicon]:
+    tolerated = max(1.0, _CHANCE_SHARE * (gains > math.log(tried)).sum())
+    pools = np.sign(leans) * np.searchsorted(_LEANS, np.abs(leans)) * (gains > math.log(tried / tolerated))
+    return [*words[:_SINGLE_WORDS, None], *(words[pools == pool] for pool in np.unique(pools) if pool)]
+
+
+def _cue_counts(lexicons: Sequence[Lexicon], hashes: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """For each lexicon, how many different words of it each text has."""
+    cues = np.unique(np.concatenate([hashes[:0], *lexicons]))
     # A table over the low bits of the hashes rules out nearly all words at one look.
     maybe = np.zeros(1 << 16, bool)
-    maybe[lexicon.astype(np.uint16)] = True
+    maybe[cues.astype(np.uint16)] = True
     likely = np.flatnonzero(maybe[hashes.astype(np.uint16)])
-    found = likely[np.isin(hashes[likely], lexicon)]
-    pairs = np.unique(rows[found] * len(lexicon) + np.searchsorted(lexicon, hashes[found]))
-    return np.bincount(pairs // len(lexicon), minlength=size)
+    found = likely[np.isin(hashes[likely], cues)]
+    rows, which = np.divmod(np.unique(rows[found] * len(cues) + np.searchsorted(cues, hashes[found])), len(cues))
+    return [np.bincount(rows[np.isin(cues[which], lexicon)], minlength=size) for lexicon in lexicons]
 
 
 def _byte_shares(texts: Texts) -> list[np.ndarray]:
