@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotacast.llm.frames import content_address, text_or_empty
+from quotacast.llm.frames import content_address, splittable, text_or_empty
 from quotacast.llm.spans import replace_spans
 from quotacast.operators.joins import lookup_measuring
 from quotacast.sources.store import Store, Table
@@ -73,7 +73,7 @@ def find_secrets(versions: DataFrame, store: Store, rules: Sequence[Rule] = DEFA
     by_blob = current.groupBy("blob").agg(F.sort_array(F.collect_list("finding")).alias("secrets"))
     rows = versions.drop("secrets").select(F.struct("*").alias("row"), content_address().alias("blob"))
     secrets = F.coalesce("secrets", F.array().cast(_FINDINGS)).alias("secrets")
-    return rows.join(by_blob.hint("merge"), "blob", "left").select("row.*", secrets)
+    return rows.join(splittable(by_blob), "blob", "left").select("row.*", secrets)
 
 
 def redacted(text: Column, secrets: Column) -> Column:
