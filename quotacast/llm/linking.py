@@ -23,6 +23,8 @@ _PROBE, _PEER, _TARGET = 0, 1, 2
 
 # Small tiles are handled together, about this many payload bytes per call.
 _BATCH_BYTES = 8 << 20
+# However small their payloads, a chunk has about this many members at most, which bounds its comparisons.
+_CHUNK_MEMBERS = 1024
 
 
 def spanning_links(members: DataFrame, test: PairTest, chunk_bytes: int) -> DataFrame:
@@ -32,7 +34,7 @@ def spanning_links(members: DataFrame, test: PairTest, chunk_bytes: int) -> Data
     not compared once they are connected, so near copies cost about one comparison each, and there
     are fewer links than members.
 
-    A group above ``chunk_bytes`` is cut into chunks that each get a copy of its most central member,
+    A large group is cut into chunks of ``chunk_bytes`` that each get a copy of its most central member,
     the pivot. Whatever reaches the pivot within its own chunk is thereby connected across chunks.
     Only the members that do not are compared with the other chunks, one pair of chunks at a time.
     """
@@ -67,7 +69,7 @@ def _link_across_chunks(placed: DataFrame, links: DataFrame, test: PairTest, chu
 
 
 def _chunk_count(chunk_bytes: int) -> Column:
-    return F.ceil(F.sum(F.length("payload")) / chunk_bytes)
+    return F.ceil(F.greatest(F.sum(F.length("payload")) / chunk_bytes, F.count("*") / _CHUNK_MEMBERS))
 
 
 def _chunk_of(count: str) -> Column:
