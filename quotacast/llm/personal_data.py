@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotacast.functions.frames import computed_once
-from quotacast.llm.frames import content_address, stored, text_or_empty
+from quotacast.llm.frames import content_address, splittable, stored, text_or_empty
 from quotacast.llm.spans import let, map_matches, replace_spans, with_reach
 from quotacast.operators.joins import lookup
 
@@ -85,8 +85,8 @@ IDENTIFIERS = (
 
 
 def initial_letters(term: Column) -> Column:
-    """The default generalisation: the first half of a term, three characters at most, and a star."""
-    return F.concat(F.left(term, F.least(F.floor(F.length(term) / 2).cast("int"), F.lit(3))), F.lit("*"))
+    """The default generalisation: the class of all terms that begin with the same three characters."""
+    return F.concat(F.substring(term, 1, 3), F.lit("*"))
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     rows = docs.drop("spans").select(F.struct("*").alias("row"), content_address().alias("address"))
     spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
-    return rows.join(by_text.hint("merge"), "address", "left").select("row.*", spans)
+    return rows.join(splittable(by_text), "address", "left").select("row.*", spans)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -176,7 +176,7 @@ def _disclosures(docs: DataFrame, carriers: DataFrame, policy: Policy) -> DataFr
     terms = docs.select(forms(_terms(text_or_empty()))).groupBy("term").agg(F.count("*").alias("with_term"))
     near = mentions.select("row_number", "text_id", "entity", forms(F.col("context"))).distinct()
     pairs = near.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count_distinct("text_id").alias("texts"))
-    counts = pairs.where(F.col("texts") >= policy.min_texts).join(entities.hint("merge"), "entity")
+    counts = pairs.where(F.col("texts") >= policy.min_texts).join(splittable(entities), "entity")
     counts = counts.join(terms.hint("merge"), "term")
 
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
