@@ -73,9 +73,7 @@ def lists_by_row(rows: np.ndarray, values: np.ndarray | pa.Array, size: int) ->
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(size + 1)).astype(np.int32), values)
 
 
-def per_text(
-    kernel: Callable[[Texts], Mapping[str, Sequence]], text: str, schema: str, block_bytes: int = BLOCK_BYTES
-) -> Column:
+def per_text(kernel: Callable[[Texts], Mapping[str, Sequence]], text: str, schema: str) -> Column:
     """A struct column computed from the column ``text``, in which null counts as empty.
 
     The kernel takes a block of whole texts and returns, for each field of ``schema``, a value per text.
@@ -84,7 +82,7 @@ def per_text(
     fields = list(to_arrow_type(result_type))
 
     def apply(texts: pa.Array) -> pa.Array:
-        results = [kernel(block) for block in Texts.of(texts).blocks(block_bytes)]
+        results = [kernel(block) for block in Texts.of(texts).blocks()]
         columns = [pa.concat_arrays([_typed(result[field.name], field.type) for result in results]) for field in fields]
         return pa.StructArray.from_arrays(columns, fields=fields)
 
