@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotacast.llm.frames import shuffle_partitions, stored, text_or_empty
+from quotacast.llm.frames import dealt_in_turn, stored, text_or_empty
 from quotacast.llm.text_blocks import Texts, cut_bytes, offsets_of, ranges
 from quotacast.llm.tokens import Encoder, Vocabulary
 
@@ -67,10 +67,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
         bins[longest_first], offsets[longest_first] = first_fit(lengths[longest_first].tolist(), capacity)
         return pa.table({"piece": group["piece"], "sequence_id": bins * groups + key[0].as_py(), "offset": offsets})
 
-    dealt = drawn.withColumn("group", F.pmod("draw", F.lit(groups)))
-    dealt = dealt.repartition(shuffle_partitions(pieces.sparkSession), "group")
+    dealt = dealt_in_turn(drawn.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int")), "group")
     schema = StructType([drawn.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("group").applyInArrow(place, schema).select("piece.*", "sequence_id", "offset")
+    return dealt.applyInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
 
 def padded_sequences(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
