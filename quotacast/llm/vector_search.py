@@ -10,11 +10,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotacast.llm.cover_tree import CoverTree, DualTreeSearch
-from quotacast.llm.frames import shuffle_partitions
+from quotacast.llm.frames import dealt_in_turn, shuffle_partitions
 from quotacast.session import materialize_measuring
 
 _TREE = "ids array<long>, points array<long>, centres array<long>, radii array<double>, children array<long>"
@@ -52,9 +52,9 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, skip_own_id: bool = False
             columns = state.matches()
         return pa.table(list(columns), ["query_id", "id", "score"])
 
-    def tiles(trees: DataFrame, query_block: Column, lane: Column):
+    def tiles(trees: DataFrame, query_block: Column, lane: Column) -> GroupedData:
         placed = trees.select("*", query_block.alias("query_block"), lane.alias("lane"))
-        return placed.repartition(tasks, "query_block", "lane").groupBy("query_block", "lane")
+        return dealt_in_turn(placed.selectExpr("*", f"int(query_block * {lanes} + lane) AS tile"), "tile")
 
     query_tiles = tiles(_trees(queries, query_blocks, width), F.col("block"), _each_below(lanes))
     data_tiles = tiles(_trees(data, data_blocks, width), _each_below(query_blocks), F.col("block") % lanes)
@@ -84,9 +84,8 @@ def _trees(vectors: DataFrame, blocks: int, width: int) -> DataFrame:
         return pa.table({"block": [key[0].as_py()], **fields})
 
     padded = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width - F.size("vector"))).alias("vector")
-    dealt = vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", padded)
-    dealt = dealt.repartition(shuffle_partitions(vectors.sparkSession), "block")
-    return dealt.groupBy("block").applyInArrow(build, f"block long, {_TREE}")
+    dealt = vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id", padded)
+    return dealt_in_turn(dealt, "block").applyInArrow(build, f"block long, {_TREE}")
 
 
 def _tree_at(trees: pa.Table, row: int) -> CoverTree:
