@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotacast.llm.byte_network import ByteNetwork
 from quotacast.llm.frames import text_or_empty
 from quotacast.llm.text_blocks import Texts, offsets_of, per_text, ranges
-from quotacast.operators.joins import lookup
+from quotacast.operators.joins import lookup_measuring
 
 UNDETERMINED = "und"
 
@@ -97,9 +97,10 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     content, draw = F.col("text").cast("binary"), F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(1 << 52))
     offset = F.pmod(draw, F.greatest(F.length(content) - training.excerpt_bytes + 1, F.lit(1))).cast("int")
     # A uniform draw times the size of the language is about the text's rank within it.
-    sizes = lookup(labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    sizes, found = lookup_measuring(sizes, languages="greatest(count(*), 1)")
     ranked = labelled.join(sizes, "lang").withColumn("rank", draw / (1 << 52) * F.col("texts"))
-    chosen = ranked.where((F.col("rank") < training.max_documents) & F.col("text").rlike(_LETTER))
+    chosen = ranked.where((F.col("rank") < training.max_documents / found["languages"]) & F.col("text").rlike(_LETTER))
     excerpts = chosen.select("rank", "lang", F.substring(content, offset + 1, training.excerpt_bytes).alias("excerpt"))
     return excerpts.distinct().orderBy("rank", "lang").limit(training.max_documents).toArrow()
 
