@@ -3,17 +3,22 @@
 Every non-empty line under a valid header gives one row, with its ``line_no`` (from 1, counting
 empty lines). ``reason`` is null for a valid line and otherwise names its first fault. A sheet
 with an invalid header gives one row, ``bad_header``, and an empty sheet gives none.
+
+A long sheet may be held in parts, one row each. ``lines_before`` then says how many lines of the sheet
+precede a part's own, and ``repeats_header`` that a copy of the header has been put in front of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotacast.functions.csv_fields import PLAIN_DECIMAL, split_fields, split_lines
-from quotacast.functions.frames import computed_once
+from quotacast.functions.frames import aggregate, computed_once
 from quotacast.functions.months import parse_month_label
 from quotacast.keys import HEADERS
+from quotacast.operators.joins import lookup
+from quotacast.session import materialize
 
 LINE_ORIGIN = ("sheet_id", "file_name", "uploaded_at", "line_no", "line")
 REJECT_COLUMNS = ("sheet_id", "file_name", "line_no", "line", "reason")
@@ -25,18 +30,34 @@ _ACCOUNT = r"\A[0-9]{1,18}\z"
 _AMOUNT_PER_LINE = rf"\A(?:{PLAIN_DECIMAL})?+(?:\n(?:{PLAIN_DECIMAL})?+)*+\z"
 
 
-def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under a path as uploads. A file's id follows from its name and time."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .selectExpr(
-            "shiftrightunsigned(xxhash64(path, modificationTime), 1) AS sheet_id",
-            "path AS file_name",
-            "CAST(modificationTime AS timestamp_ntz) AS uploaded_at",
-            "CAST(content AS string) AS csv_text",
-        )
+def read_sheet_files(spark: SparkSession, path: str, whole_bytes: int = 4 << 20, part_lines: int = 8192) -> DataFrame:
+    """The CSV files under a path as uploads. A file's id follows from its name and time.
+
+    A file above ``whole_bytes`` is read by many tasks and comes in parts of ``part_lines``, so it may have any size.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    upload = (
+        "shiftrightunsigned(xxhash64(path, modificationTime), 1) AS sheet_id",
+        "path AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS uploaded_at",
     )
+    short = files.where(F.col("length") <= whole_bytes).selectExpr(*upload, "CAST(content AS string) AS csv_text")
+    long = files.where(F.col("length") > whole_bytes).selectExpr("_metadata.file_path AS file", *upload)
+    if long.isEmpty():
+        return short
+    text = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > whole_bytes)
+    parts = _in_parts(_numbered_lines(text), part_lines).join(lookup(long), "file").drop("file")
+    return _as_parts(short).unionByName(parts)
+
+
+def sheet_digests(sheets: DataFrame) -> DataFrame:
+    """``sheet_id, digest, header_ok`` of each revenue sheet. That of several parts is the digest of their digests."""
+    rows = with_revenue_header(sheets).withColumn("digest", F.sha2("csv_text", 256))
+    if "lines_before" not in sheets.columns:
+        return rows.select("sheet_id", "digest", "header_ok")
+    in_order = "array_join(sort_array(collect_list(struct(lines_before, digest))).digest, '')"
+    digest = f"if(count(*) = 1, min(digest), sha2({in_order}, 256)) AS digest"
+    return aggregate(rows, ["sheet_id"], digest, "any(header_ok) AS header_ok")
 
 
 def with_revenue_header(sheets: DataFrame) -> DataFrame:
@@ -111,6 +132,36 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """``file, line_no, line`` from a scan of text files. Each split is counted where it is read."""
+    origin = "_metadata.file_path AS file", "_metadata.file_block_start AS split"
+    lines = materialize(text.selectExpr(*origin, "monotonically_increasing_id() AS row_no", "value AS line"))
+    splits = aggregate(lines, ["file", "split"], "max(row_no) AS last_row_no", "count(*) AS lines")
+    splits = splits.withColumn("last_line_no", F.sum("lines").over(Window.partitionBy("file").orderBy("split")))
+    placed = lines.join(lookup(splits), ["file", "split"])
+    return placed.selectExpr("file", "int(last_line_no - last_row_no + row_no) AS line_no", "line")
+
+
+def _in_parts(lines: DataFrame, part_lines: int) -> DataFrame:
+    """``file, lines_before, repeats_header, csv_text`` for every ``part_lines`` lines of a file."""
+    filled = lines.where(~F.col("line").isin("", "\r"))
+    headers = aggregate(filled, ["file"], "min(line_no) AS header_no", "min_by(line, line_no) AS header")
+    cut = lines.withColumn("lines_before", F.expr(f"line_no - 1 - (line_no - 1) % {part_lines}"))
+    parts = aggregate(cut, ["file", "lines_before"], "sort_array(collect_list(struct(line_no, line))).line AS lines")
+    parts = parts.join(lookup(headers), "file", "left")
+    parts = parts.withColumn("repeats_header", F.expr("(lines_before >= header_no) IS TRUE"))
+    headed = F.expr("if(repeats_header, array_prepend(lines, header), lines)")
+    text = F.concat(F.array_join(headed, "\n"), F.lit("\n")).alias("csv_text")
+    return parts.select("file", "lines_before", "repeats_header", text)
+
+
+def _as_parts(sheets: DataFrame) -> DataFrame:
+    """A sheet that is held whole is its own only part."""
+    if "lines_before" in sheets.columns:
+        return sheets
+    return sheets.withColumns({"lines_before": F.lit(0), "repeats_header": F.lit(False)})
+
+
 def _with_header(sheets: DataFrame) -> DataFrame:
     """Add each sheet's ``lines``, the number of its first non-empty line, and that line's fields."""
     split = computed_once(sheets, "lines", split_lines(F.col("csv_text")))
@@ -121,10 +172,12 @@ def _with_header(sheets: DataFrame) -> DataFrame:
 
 def _lines(sheets: DataFrame, *keep: str) -> DataFrame:
     """The lines to report on, split into ``fields``: those under a valid header, or else the header."""
-    blocks = sheets.selectExpr(
+    parts = _as_parts(sheets).where("header_ok OR NOT repeats_header")
+    blocks = parts.selectExpr(
         "sheet_id",
         "file_name",
         "uploaded_at",
+        "lines_before - int(repeats_header) AS line_shift",
         "header_no",
         "header_ok",
         *keep,
@@ -137,5 +190,6 @@ def _lines(sheets: DataFrame, *keep: str) -> DataFrame:
         .selectExpr("* EXCEPT (block)", "posexplode(block) AS (offset, line)")
         .selectExpr("* EXCEPT (block_no, offset)", f"block_no * {_BLOCK_LINES} + offset + 1 AS line_no")
         .where("if(header_ok, line_no > header_no AND line != '', line_no = header_no)")
+        .selectExpr("* EXCEPT (line_no, line_shift)", "line_no + line_shift AS line_no")
     )
     return computed_once(lines, "fields", split_fields(F.col("line")))
