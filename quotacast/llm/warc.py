@@ -13,6 +13,7 @@ import itertools
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,20 +27,25 @@ _RECORD_END = 2 * _CRLF
 _BATCH_ROWS = 256
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, whole_bytes: int = 32 << 20) -> DataFrame:
     """``record``: every record, as bytes, of the plain or gzipped WARC files under ``path``.
 
-    A task holds one file as it is stored. Whatever lies between records is skipped, and a file that
-    breaks off gives the records before the break.
+    Spark reads files of up to ``whole_bytes`` in one piece. A larger one is streamed by its task, so it
+    may have any size, but must lie on a file system that ``pyarrow.fs`` can open. Whatever lies between
+    records is skipped, and a file that breaks off gives the records before the break.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (file.as_py() for batch in batches for file in batch["content"]):
-            stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-            for records in itertools.batched(split_records(stream), _BATCH_ROWS):
-                yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
+        for uri, content in (file for batch in batches for file in zip(batch["uri"], batch["content"])):
+            with io.BufferedReader(io.BytesIO(content.as_py()) if content.is_valid else _open(uri.as_py())) as stored:
+                stream = gzip.open(stored) if stored.peek().startswith(b"\x1f\x8b") else stored
+                for records in itertools.batched(split_records(stream), _BATCH_ROWS):
+                    yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, "record binary")
+    files = spark.read.format("binaryFile").load(path).withColumn("uri", F.col("_metadata.file_path"))
+    is_small = F.col("length") <= whole_bytes
+    small, large = files.where(is_small).select("uri", "content"), files.where(~is_small).select("uri")
+    return small.unionByName(large, allowMissingColumns=True).mapInArrow(split, "record binary")
 
 
 def derive(records: DataFrame) -> DataFrame:
@@ -117,6 +123,12 @@ def record_id(name: Column) -> Column:
     return F.regexp_replace(F.sha2(name, 256), parts, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
+def _open(uri: str) -> pa.NativeFile:
+    """A file's bytes as they are stored. Hadoop's ``s3a`` scheme is Arrow's ``s3``."""
+    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return system.open_input_stream(path, compression=None)
+
+
 def _block(warc_type: str, content_type: str, block: Column) -> Column:
     kinds = F.lit(warc_type).alias("warc_type"), F.lit(content_type).alias("content_type")
     return F.struct(*kinds, block.alias("block"))

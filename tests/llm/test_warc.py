@@ -115,3 +115,13 @@ def test_unclosed_markup_takes_linear_time(bit):
     started = time.process_time()
     read_page(f"&#{bit * 50_000}<a {bit * 50_000}>")
     assert time.process_time() - started < 2
+
+
+def test_large_archives_are_streamed_and_never_held_whole(spark, tmp_path, settings):
+    # Made-up records, and an archive that is cut off on purpose.
+    records = [b"WARC/1.1\r\nContent-Length: 4\r\n\r\n%04d\r\n\r\n" % number for number in range(601)]
+    (tmp_path / "plain 100%.warc").write_bytes(b"".join(records[:300]))
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records[300:]))[:-40])
+    (tmp_path / "small.warc").write_bytes(records[600])
+    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
+    assert sorted(row.record for row in read_records(spark, str(tmp_path), whole_bytes=100).collect()) == records
