@@ -10,6 +10,7 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
