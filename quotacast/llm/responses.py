@@ -7,13 +7,10 @@ from __future__ import annotations
 
 import base64
 import contextlib
-import gzip
 import hashlib
 import html
 import re
 import zlib
-from collections.abc import Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
 
@@ -39,7 +36,6 @@ RESPONSE = pa.schema(
 MAX_INFLATED_BYTES = 256 << 20
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,12})\s")
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]{1,12})[^\n]*+\n")
 _STATUS = re.compile(r"HTTP/\S+ ([0-9]{3})")
 _CHARSET = re.compile(rb"(?i)charset\s*+=\s*+[\"']?([\w.:-]+)")
@@ -53,19 +49,6 @@ _BLOCK_ELEMENTS = frozenset(
 )
 
 
-def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of a WARC file, each delimited by its ``Content-Length``."""
-    with contextlib.suppress(EOFError, gzip.BadGzipFile, zlib.error):
-        for line in stream:
-            if line.startswith(b"WARC/"):
-                lines = [line]
-                while lines[-1].strip():
-                    lines.append(stream.readline())
-                head = b"".join(lines)
-                if length := _CONTENT_LENGTH.search(head):
-                    yield head + stream.read(int(length[1])) + b"\r\n\r\n"
-
-
 def decode_response(record: bytes) -> dict | None:
     """The fields of `RESPONSE`, or None if the record is not a WARC response."""
     version, warc_headers, rest = _split_message(record)

@@ -7,10 +7,8 @@ files, and the conversion record holds the text as in WET files. Both name the r
 
 from __future__ import annotations
 
-import gzip
 import io
-import itertools
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,28 +16,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotacast.llm.responses import RESPONSE, decode_response, split_records
+from quotacast.llm.archives import split_records
+from quotacast.llm.responses import RESPONSE, decode_response
 from quotacast.llm.spans import let
 
 _CRLF = "\r\n"
 _RECORD_END = 2 * _CRLF
-# Records or responses handed back to Spark at a time.
+# Records or responses are handed back to Spark once they reach either limit.
 _BATCH_ROWS = 256
+_BATCH_BYTES = 8 << 20
 
 
 def read_records(spark: SparkSession, path: str, whole_bytes: int = 32 << 20) -> DataFrame:
     """``record``: every record, as bytes, of the plain or gzipped WARC files under ``path``.
 
     Spark reads files of up to ``whole_bytes`` in one piece. A larger one is streamed by its task, so it
-    may have any size, but must lie on a file system that ``pyarrow.fs`` can open. Whatever lies between
-    records is skipped, and a file that breaks off gives the records before the break.
+    may have any size, but must lie on a file system that ``pyarrow.fs`` can open. Damage costs only the
+    records that it hits; `split_records` says what becomes of those.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri, content in (file for batch in batches for file in zip(batch["uri"], batch["content"])):
-            with io.BufferedReader(io.BytesIO(content.as_py()) if content.is_valid else _open(uri.as_py())) as stored:
-                stream = gzip.open(stored) if stored.peek().startswith(b"\x1f\x8b") else stored
-                for records in itertools.batched(split_records(stream), _BATCH_ROWS):
+            with io.BytesIO(content.as_py()) if content.is_valid else _open(uri.as_py()) as stored:
+                for records in _batched(split_records(stored), len):
                     yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
 
     files = spark.read.format("binaryFile").load(path).withColumn("uri", F.col("_metadata.file_path"))
@@ -63,7 +62,7 @@ def derive(records: DataFrame) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoded = (decode_response(record.as_py() or b"") for batch in batches for record in batch["record"])
-        for responses in itertools.batched(filter(None, decoded), _BATCH_ROWS):
+        for responses in _batched(filter(None, decoded), lambda response: len(response.get("text", ""))):
             yield pa.RecordBatch.from_pylist(responses, RESPONSE)
 
     responses = records.select(F.col("record").cast("binary")).mapInArrow(decode, from_arrow_schema(RESPONSE))
@@ -123,10 +122,22 @@ def record_id(name: Column) -> Column:
     return F.regexp_replace(F.sha2(name, 256), parts, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
-def _open(uri: str) -> pa.NativeFile:
+def _batched(rows: Iterable, size_of: Callable) -> Iterator[list]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += size_of(row)
+        if len(batch) == _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _open(uri: str) -> io.BufferedReader:
     """A file's bytes as they are stored. Hadoop's ``s3a`` scheme is Arrow's ``s3``."""
     system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return system.open_input_stream(path, compression=None)
+    return io.BufferedReader(system.open_input_file(path), _BATCH_BYTES)
 
 
 def _block(warc_type: str, content_type: str, block: Column) -> Column:

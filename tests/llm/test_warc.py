@@ -3,13 +3,16 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import random
 import time
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from quotacast.llm.archives import split_records
 from quotacast.llm.responses import decode_response, read_page
 from quotacast.llm.warc import derive, read_records, write_derivatives
 
@@ -125,3 +128,35 @@ def test_large_archives_are_streamed_and_never_held_whole(spark, tmp_path, setti
     (tmp_path / "small.warc").write_bytes(records[600])
     settings({"spark.sql.sources.binaryFile.maxLength": "100"})
     assert sorted(row.record for row in read_records(spark, str(tmp_path), whole_bytes=100).collect()) == records
+
+
+@pytest.mark.parametrize("members", ["none", "one", "per record"])
+def test_records_of_any_size_are_split_exactly(members):
+    draw = random.Random(0)
+    records = [capture(size, draw.randbytes(size)) for size in [0, 1, 300_000, *range(65_100, 65_300), 2]]
+    records.append(capture("zeros", bytes(1_000_000)))
+    parts = [b"junk" * 50_000 + b"\n", *records]
+    whole = b"".join(parts)
+    file = {"none": whole, "one": gzip.compress(whole, 1), "per record": b"".join(map(gzip.compress, parts))}[members]
+    assert list(split_records(io.BytesIO(file + bytes(7)))) == records
+
+
+@given(st.integers(0, 400), st.binary(max_size=20), st.integers(0, 400))
+def test_a_damaged_gzip_member_costs_no_other_record(at, noise, lost):
+    records = [capture(number, PAGE.encode()) for number in range(6)]
+    members = [gzip.compress(record) for record in records]
+    members[2] = members[2][:at] + noise + members[2][at + lost :]
+    found = list(split_records(io.BytesIO(b"".join(members))))
+    assert (found[:2], found[-3:]) == (records[:2], records[3:]) and len(found) <= 6
+
+
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("declared", [b"100", b"900000", b"999999999999"])
+def test_a_false_length_is_reported_and_swallows_no_other_record(spark, tmp_path, declared, whole_bytes):
+    first, damaged, last = (capture(name, b"text") for name in "abc")
+    damaged = damaged.replace(b"Length: " + parsed(damaged)[0]["Content-Length"].encode(), b"Length: " + declared)
+    (tmp_path / "plain.warc").write_bytes(first + damaged + last)
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(first) + b"noise" + gzip.compress(damaged + last))
+    rows = derive(read_records(spark, str(tmp_path), whole_bytes)).where("warc_type = 'metadata'").collect()
+    expected = [("<urn:a>", True), ("<urn:b>", False), ("<urn:c>", True)]
+    assert sorted((row.refers_to, row.source_intact) for row in rows) == sorted(expected * 2)
