@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from quotacast.session import work_folder
+from quotacast.session import materialize, work_folder
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -38,6 +40,15 @@ def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
 
 
+def told_apart(rows: DataFrame, crowded: Column, key: str, new_key: Callable[[Column], Column]) -> DataFrame:
+    """Give the ``crowded`` rows a ``key`` made from a number of their own, since no hash can part equal rows.
+
+    Only those rows are checkpointed, so that a task which runs again sees the same numbers.
+    """
+    numbered = materialize(rows.where(crowded).withColumn(key, new_key(F.monotonically_increasing_id())))
+    return rows.where(~crowded).unionByName(numbered)
+
+
 def splittable(totals: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back by its own key to rows among which that key may be hot.
 

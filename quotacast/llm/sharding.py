@@ -18,7 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotacast.session import materialize_measuring
+from quotacast.llm.frames import told_apart
+from quotacast.session import materialize, materialize_measuring
 
 _DRAWS_PER_RANGE = 16
 # Bounds what is collected: about sixteen times this many keys. Beyond it ranges grow instead.
@@ -34,6 +35,7 @@ class _Range(NamedTuple):
     size: int = 0
     rows: int = 0
     divisible: bool = False
+    largest: int = 0
 
 
 def assign_shards(
@@ -49,20 +51,24 @@ def assign_shards(
 
     Shards and slots follow the order of ``key`` and then ``tie_breaker``, which are whole numbers,
     strings or binary; null sorts first. Records with one key share a shard, unless they are so many
-    that this would unbalance it; then the tie-breaker divides them. Rows that are equal in both stay
-    together, each in a slot of its own. A size that is null or below 1 counts as 1. With fewer
-    records than shards, some shards stay empty.
+    that this would unbalance it; then the tie-breaker divides them. Rows that are equal in both each
+    get a slot, and are divided likewise if they are too many. A size that is null or below 1 counts
+    as 1. With fewer records than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
     position = F.concat(_sortable(records, key), F.lit(_MARK), _sortable(records, tie_breaker)).alias("position")
-    weighed = records.select(position, F.greatest(F.col(size).cast("long"), F.lit(1)).alias("size"))
-    weighed, total = materialize_measuring(weighed, size="coalesce(sum(size), 1)")
+    weight = F.greatest(F.col(size).cast("long"), F.lit(1)).alias("size")
+    rows = records.select(F.struct("*").dropFields("shard", "slot").alias("row"), position, weight)
+    weighed, total = materialize_measuring(rows.drop("row"), size="coalesce(sum(size), 1)")
     wanted = min(max(shards * ranges_per_shard, math.ceil(total["size"] / range_size)), max(_MAX_RANGES, shards))
-    splitters, ranges = _split_until_even(weighed, total["size"] / wanted)
+    target = total["size"] / wanted
+    splitters, ranges = _split_until_even(weighed, target)
+    if crowded := [i for i, found in enumerate(ranges) if found.size - found.largest > _OVERFULL * target]:
+        rows = told_apart(rows, _range_of(F.col("position"), splitters).isin(crowded), "position", _numbered_position)
+        splitters, ranges = _split_until_even(materialize(rows.drop("row")), target)
     shard_of, first_slot_of = _join_into_shards(splitters, ranges, shards)
 
-    rows = records.select(F.struct("*").dropFields("shard", "slot").alias("row"), position)
     rows = rows.withColumn("range", _range_of(F.col("position"), splitters))
     within_range = F.row_number().over(Window.partitionBy("range").orderBy("position")) - 1
     shard = _constants(shard_of).cast("array<int>")[F.col("range")]
@@ -110,7 +116,7 @@ def _sample_splitters(weighed: DataFrame, splitters: list[str], ranges: list[int
 def _measure(weighed: DataFrame, splitters: list[str]) -> list[_Range]:
     by_range = weighed.groupBy(_range_of(F.col("position"), splitters))
     marks = F.xxhash64("position")
-    measured = by_range.agg(F.sum("size"), F.count("*"), F.min(marks) != F.max(marks)).collect()
+    measured = by_range.agg(F.sum("size"), F.count("*"), F.min(marks) != F.max(marks), F.max("size")).collect()
     found = {number: _Range(*measures) for number, *measures in measured}
     return [found.get(number, _Range()) for number in range(len(splitters) + 1)]
 
@@ -161,6 +167,10 @@ def _sortable(records: DataFrame, column: str) -> Column:
     return F.coalesce(digits, F.lit(""))
 
 
+def _numbered_position(number: Column) -> Column:
+    return F.concat_ws(_MARK, "position", F.lpad(F.hex(number), 16, "0"))
+
+
 def _constants(values: Sequence) -> Column:
     """An array of strings as one literal, however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",")

@@ -58,3 +58,10 @@ def test_no_records_and_bad_arguments(spark):
         assign_shards(docs, 0)
     with pytest.raises(TypeError, match="whole numbers"):
         assign_shards(docs, 8, key="fraction")
+
+
+def test_a_row_repeated_through_a_third_of_the_table_is_divided_too(spark):
+    records = spark.range(30_000).selectExpr("if(id % 3 = 0, 17, id) AS doc_id", "xxhash64(doc_id) AS key", "5 AS size")
+    rows = in_slot_order(assign_shards(records, 8))
+    assert list(zip(rows.key, rows.doc_id)) == sorted((row.key, row.doc_id) for row in records.collect())
+    assert set(rows.shard) == set(range(8)) and imbalance(rows) < 0.04
