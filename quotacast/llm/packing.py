@@ -12,13 +12,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotacast.llm.frames import dealt_in_turn, stored, text_or_empty
+from quotacast.llm.frames import dealt_in_turn, stored, text_or_empty, told_apart
 from quotacast.llm.text_blocks import Texts, cut_bytes, offsets_of, ranges
 from quotacast.llm.tokens import Encoder, Vocabulary
+from quotacast.operators.joins import lookup_measuring
 
 SEQUENCE_TOKENS = 2048
 
@@ -53,7 +54,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
 
     It needs ``doc_id, start, length, ids_crc32`` and carries all other columns along, so drop ``ids``
     if only the layout is wanted. Offsets are gapless from 0. Sequence ids are unique but not
-    consecutive. The layout depends on the rows and the seed, not on their order or partitioning.
+    consecutive. The layout depends on the rows and the seed, not on their order or partitioning,
+    unless repeats of a piece swell a group to twice ``group_pieces``: that group is dealt anew by row number.
     """
     pieces = pieces.drop("sequence_id", "offset")
     groups = max(1, math.ceil(pieces.count() / group_pieces))
@@ -67,7 +69,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
         bins[longest_first], offsets[longest_first] = first_fit(lengths[longest_first].tolist(), capacity)
         return pa.table({"piece": group["piece"], "sequence_id": bins * groups + key[0].as_py(), "offset": offsets})
 
-    dealt = dealt_in_turn(drawn.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int")), "group")
+    dealt = dealt_in_turn(_grouped(drawn, groups, 2 * group_pieces), "group")
     schema = StructType([drawn.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     return dealt.applyInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
@@ -104,6 +106,20 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.nda
     return np.array(bins, np.int64), np.array(offsets, np.int64)
 
 
+def _grouped(drawn: DataFrame, groups: int, most: int) -> DataFrame:
+    """Add the ``group`` that each piece has drawn, and spread a group of more than ``most`` over all of them."""
+
+    def group_of(draw: Column) -> Column:
+        return F.pmod(draw, F.lit(groups)).cast("int")
+
+    drawn = drawn.withColumn("group", group_of(F.col("draw")))
+    overfull, found = lookup_measuring(drawn.groupBy("group").count().where(F.col("count") > most), groups="count(*)")
+    if not found["groups"]:
+        return drawn
+    marked, crowded = drawn.join(overfull, "group", "left"), F.col("count").isNotNull()
+    return told_apart(marked, crowded, "group", lambda number: group_of(F.xxhash64(number))).drop("count")
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-doc_tokens // capacity)
     rows = np.repeat(np.arange(len(counts)), counts)

@@ -96,3 +96,13 @@ def test_odd_documents_come_back_out_of_the_padded_sequences(spark, vocabulary,
         expected[doc_id] += [*ids_of(text), 1]
     assert rebuilt == expected
     assert set(pack(pieces.repartition(5), capacity=16, group_pieces=50).collect()) == set(placed)
+
+
+def test_a_piece_repeated_through_a_third_of_the_table_is_spread_over_the_groups(spark):
+    columns = ["if(id % 3 = 0, 0, id) AS doc_id", "0L AS start", "1 + doc_id % 16 AS length", "0L AS ids_crc32"]
+    pieces = spark.range(6000).selectExpr(*columns)
+    packed = pack(pieces, capacity=16, group_pieces=200).toArrow().to_pandas().sort_values("offset")
+    assert sorted(packed.doc_id) == sorted(row.doc_id for row in pieces.collect())
+    ends = packed.groupby("sequence_id").length.cumsum()
+    assert list(packed.offset + packed.length) == list(ends) and ends.max() == 16
+    assert (packed.sequence_id % 30).value_counts().max() < 2 * 200
