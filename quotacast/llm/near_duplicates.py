@@ -27,7 +27,7 @@ from quotacast.llm.frames import splittable, stored
 from quotacast.llm.linking import spanning_links
 from quotacast.llm.shingles import match_threshold, shingle_sets, signatures
 from quotacast.llm.text_blocks import Texts, offsets_of, per_text
-from quotacast.operators.joins import lookup
+from quotacast.operators.joins import lookup, lookup_measuring
 from quotacast.session import materialize
 
 _SIGNED = "n_shingles long, digest binary, keys array<long>, sketch binary"
@@ -86,7 +86,7 @@ def near_duplicate_components(docs: DataFrame, join: SignatureJoin = SignatureJo
     by_set = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
     first_id = F.min("doc_id").alias("id")
     sets = materialize(by_set.agg(first_id, F.first("keys").alias("keys"), F.first("sketch").alias("sketch")))
-    components = connected_components(_confirmed_links(docs, _families(sets, join), join))
+    components = connected_components(_confirmed_links(_member_texts(docs, signed, _families(sets, join)), join))
     labelled = signed.select("doc_id", "n_shingles", "digest").join(splittable(by_set.agg(first_id)), "digest", "left")
     return (
         labelled.join(components, "id", "left")
@@ -128,13 +128,22 @@ def _families(sets: DataFrame, join: SignatureJoin) -> DataFrame:
     return connected_components(links).join(prefixes, "id").selectExpr("component AS group", "id", "centrality")
 
 
-def _confirmed_links(docs: DataFrame, families: DataFrame, join: SignatureJoin) -> DataFrame:
+def _member_texts(docs: DataFrame, signed: DataFrame, families: DataFrame) -> DataFrame:
+    """``families`` with each member's ``text``. Repeats of a row would all fall into one chunk, so they are folded."""
+    counts = signed.groupBy(F.col("doc_id").alias("id")).agg((F.count("*") > 1).alias("repeated"))
+    families, found = lookup_measuring(families.join(counts, "id"), repeated="count_if(repeated)")
+    texts = docs.withColumnRenamed("doc_id", "id").join(families, "id")
+    if found["repeated"]:
+        texts = texts.where("NOT repeated").unionByName(texts.where("repeated").distinct())
+    return texts.drop("repeated")
+
+
+def _confirmed_links(texts: DataFrame, join: SignatureJoin) -> DataFrame:
     def describe(texts: Texts) -> dict:
         sets = shingle_sets(texts, join.shingle_words)
         sketches = _sketches(signatures(sets, join.coordinates))
         return {"payload": [sketch + shingles.tobytes() for sketch, shingles in zip(sketches, sets)]}
 
-    texts = docs.withColumnRenamed("doc_id", "id").join(lookup(families), "id")
     members = texts.withColumn("payload", per_text(describe, "text", "payload binary").payload).drop("text")
     return spanning_links(members, lambda table: _jaccard_test(_payloads(table), join), join.family_chunk_bytes)
 

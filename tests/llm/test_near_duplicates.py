@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from quotacast.llm import linking
 from quotacast.llm.components import connected_components
 from quotacast.llm.linking import spanning_links
 from quotacast.llm.near_duplicates import SignatureJoin, drop_near_duplicates, near_duplicate_components
@@ -49,6 +50,20 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 3, 5, 6]
 
 
+def test_repeats_of_a_row_are_compared_as_one(spark, monkeypatch):
+    tiled_rows, link_tiles = [], linking._link_tiles
+
+    def counting(rows, *arguments):
+        tiled_rows.append(rows.count())
+        return link_tiles(rows, *arguments)
+
+    monkeypatch.setattr(linking, "_link_tiles", counting)
+    text = prose(1, 100)
+    docs = documents(spark, [(1, text), (2, f"{text} more")] * 300)
+    rows = near_duplicate_components(docs, SignatureJoin(family_chunk_bytes=30_000)).collect()
+    assert [row.component_id for row in rows] == [1] * 600 and tiled_rows[-1] == 2
+
+
 def test_a_large_group_of_like_members_costs_about_one_comparison_and_link_each(spark):
     comparisons = spark.sparkContext.accumulator(0)
 
