@@ -14,10 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotacast.llm.frames import stored
+from quotacast.llm.frames import shuffle_partitions, stored
 from quotacast.llm.logistic import LogOdds, fit_calibrated, prior_log_odds
 from quotacast.llm.quality_views import (
     METADATA_FEATURES,
@@ -27,6 +27,7 @@ from quotacast.llm.quality_views import (
     text_features,
     text_view,
 )
+from quotacast.operators.ranking import top_per_group
 from quotacast.session import materialize
 
 _OTHER_VIEW = {"text": "metadata", "metadata": "text"}
@@ -132,9 +133,12 @@ def _confident_examples(unlabelled: DataFrame, model: QualityModel, per_class: i
     scored = unlabelled.select(F.xxhash64("doc_id", "views").alias("draw"), F.inline(F.array(*verdicts)))
     confident = scored.where(F.abs("odds") >= float(np.log(confidence / (1 - confidence))))
     confident = confident.withColumn("label", (F.col("odds") > 0).cast("int"))
-    surest_first = Window.partitionBy("target", "view", "label").orderBy(F.desc(F.abs("odds")), "draw")
-    chosen = confident.withColumn("rank", F.row_number().over(surest_first)).where(F.col("rank") <= per_class)
-    return chosen.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
+    # A class holds a large share of the corpus, so it is ranked in lanes first, and only their winners meet.
+    classes, surest_first = ["target", "view", "label"], [F.desc(F.abs("odds")), F.col("draw")]
+    in_lanes = confident.withColumn("lane", F.spark_partition_id() % shuffle_partitions(unlabelled.sparkSession))
+    winners = top_per_group(in_lanes, [*classes, "lane"], surest_first, per_class).drop("lane", "rank_no")
+    chosen = top_per_group(winners, classes, surest_first, per_class)
+    return chosen.toArrow().sort_by([("label", "ascending"), ("rank_no", "ascending")])
 
 
 def _fit(

@@ -58,3 +58,13 @@ def test_features_that_say_nothing_are_never_confident(seed):
     features, labels = draw.random((300, 100)) < 0.3, (draw.random(300) < 0.7).astype(int)
     model = fit_calibrated(features, labels, trusted=300, penalty=0.3)
     assert np.abs(1 / (1 + np.exp(-(features @ model.weights + model.bias))) - 0.7).mean() < 0.1
+
+
+def test_the_examples_exchanged_do_not_depend_on_how_the_corpus_is_partitioned(spark):
+    pages = [(number, prose(number, 40), "library") for number in range(0, 600, 2)]
+    pages += [(number, prose(number, 40).upper(), "farm") for number in range(1, 600, 2)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    labels = docs.where("doc_id < 300").selectExpr("doc_id", "source = 'library' AS quality")
+    training = CoTraining(("source",), exchanges=1, examples_per_class=20)
+    (model, whole), (_, spread) = (co_train(docs.repartition(parts), labels, training=training) for parts in (1, 11))
+    assert set(model.pseudo_labels.values()) == {40} and sorted(whole.collect()) == sorted(spread.collect())
