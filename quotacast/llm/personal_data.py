@@ -1,13 +1,13 @@
 """Information-theoretic sanitisation of personal data (Sánchez and Batet 2016), in built-in SQL only.
 
 The protected entities are the e-mail addresses, IP addresses, card numbers and phone numbers in the
-corpus. Masking them is not enough if a word nearby, such as a rare name, gives the same person
+corpus. Masking them is not enough if another word, such as a rare name, gives the same person
 away. With probabilities counted over all documents, term t discloses this share of entity e:
 
     disclosure(e, t) = PMI(e, t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e)
 
-It is 0 if t says nothing about e, and 1 if t occurs only beside e. A term at or above the threshold
-is replaced by a more general form, or removed if that form is still too telling.
+It is 0 if t says nothing about e, and 1 if t occurs only in documents with e. A term at or above the
+threshold is replaced by a more general form, or removed if that form is still too telling.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quotacast.functions.frames import computed_once
 from quotacast.llm.frames import content_address, splittable, stored, text_or_empty
 from quotacast.llm.spans import let, map_matches, replace_spans, with_reach
-from quotacast.operators.joins import lookup
+from quotacast.operators.joins import lookup, lookup_measuring
 
 TERM = "term"
 REMOVED = "[REDACTED]"
@@ -93,15 +93,13 @@ def initial_letters(term: Column) -> Column:
 class Policy:
     """When a term counts as revealing, and what becomes of it.
 
-    A term and an entity occur together in a document if the term is among the ``context_words`` on
-    either side of a mention, short of the next match of the same pattern. That must hold in
-    ``min_texts`` different texts, as a single text and its copies are no evidence of association.
+    A term and an entity occur together in a document if it holds both, however far apart. That must be so
+    in ``min_texts`` different texts, as a single text and its copies are no evidence of association.
     ``generalise`` maps a lower-case term to a broader one, and might look it up in a taxonomy.
     """
 
     max_disclosure: float = 0.8
     min_texts: int = 2
-    context_words: int = 25
     generalise: Callable[[Column], Column] = initial_letters
     identifiers: tuple[Identifier, ...] = IDENTIFIERS
 
@@ -115,7 +113,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Other texts, null and empty ones included, get no spans. Repeated rows stay, with equal spans.
     """
     carriers = _carriers(docs, policy)
-    replacements = lookup(_replacements(_disclosures(docs, carriers, policy), policy))
+    replacements = lookup(_replacements(_disclosures(docs, carriers, policy, policy.max_disclosure), policy))
     words = carriers.select("address", F.inline(map_matches(F.col("text"), _WORD, _located_term)))
     terms = words.join(replacements, "term").withColumn("kind", F.lit(TERM))
     entities = carriers.select("address", F.inline("mentions"))
@@ -142,48 +140,71 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _carriers(docs: DataFrame, policy: Policy) -> DataFrame:
-    """The rows that mention a protected entity: ``row_number, address, text, mentions``."""
+    """The rows that mention a protected entity: ``address, text, mentions``."""
     hints = sorted({identifier.hint for identifier in policy.identifiers})
     texts = docs.select(text_or_empty().alias("text")).where(F.col("text").rlike(f"[{''.join(hints)}]"))
-    mentions = F.concat(*(_mentions(F.col("text"), identifier, policy) for identifier in policy.identifiers))
+    mentions = F.concat(*(_mentions(F.col("text"), identifier) for identifier in policy.identifiers))
     carriers = computed_once(texts, "mentions", mentions).where("size(mentions) > 0")
-    numbered = carriers.withColumns({"row_number": F.monotonically_increasing_id(), "address": content_address()})
-    return stored(numbered, "mentions")
+    return stored(carriers.withColumn("address", content_address()), "mentions")
 
 
-def _mentions(text: Column, identifier: Identifier, policy: Policy) -> Column:
-    def mention(match: Column, start: Column, before: Column, after: Column) -> Column:
-        sides = (F.slice(terms, 1, policy.context_words) for terms in (F.reverse(_terms(before)), _terms(after)))
+def _mentions(text: Column, identifier: Identifier) -> Column:
+    def mention(match: Column, start: Column) -> Column:
         found = F.struct(
             F.lit(identifier.kind).alias("kind"),
             start.alias("start"),
             (start + F.length(match)).alias("end"),
             F.xxhash64(F.lit(identifier.kind), identifier.canonical(match)).alias("entity"),
-            F.concat(*sides).alias("context"),
         )
         return F.when(identifier.valid(match), found)
 
     return F.array_compact(map_matches(text, identifier.pattern, mention))
 
 
-def _disclosures(docs: DataFrame, carriers: DataFrame, policy: Policy) -> DataFrame:
-    def forms(terms: Column) -> Column:
-        both = let(F.array_distinct(terms), lambda own: F.array_union(own, F.transform(own, policy.generalise)))
-        return F.explode(both).alias("term")
+def _recurring_entities(carriers: DataFrame, policy: Policy) -> DataFrame:
+    """``entity, address, copies, with_entity``: the distinct texts of each entity that occurs in ``min_texts``.
 
-    mentions = carriers.select("row_number", F.xxhash64("address").alias("text_id"), F.inline("mentions"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row_number").alias("with_entity"))
-    terms = docs.select(forms(_terms(text_or_empty()))).groupBy("term").agg(F.count("*").alias("with_term"))
-    near = mentions.select("row_number", "text_id", "entity", forms(F.col("context"))).distinct()
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count_distinct("text_id").alias("texts"))
-    counts = pairs.where(F.col("texts") >= policy.min_texts).join(splittable(entities), "entity")
-    counts = counts.join(terms.hint("merge"), "term")
-
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    Entities that occur in just the same texts have the same counts with every term, so one stands for
+    them all. That keeps the versions of a long address list from pairing every address with every name.
+    """
+    held = carriers.select("address", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    held = held.groupBy("entity", "address").agg(F.count("*").alias("copies"))
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("texts"),
+        F.bit_xor(F.xxhash64("address")).alias("texts_hash"),
+    )
+    alike = entities.where(F.col("texts") >= policy.min_texts).groupBy("texts_hash", "with_entity")
+    return held.join(splittable(alike.agg(F.min("entity").alias("entity")).drop("texts_hash")), "entity")
+
+
+def _disclosures(docs: DataFrame, carriers: DataFrame, policy: Policy, threshold: float = 0.0) -> DataFrame:
+    """``term, disclosure``. Pairs that cannot reach a positive ``threshold`` are not formed."""
+
+    def forms(text: Column) -> Column:
+        terms = F.array_distinct(_terms(text))
+        return F.explode(let(terms, lambda own: F.array_union(own, F.transform(own, policy.generalise)))).alias("term")
+
+    def can_reach_threshold(with_entity: Column) -> Column:
+        # At best the term is in every document of the entity. Adding one allows for rounding.
+        return F.col("with_term") <= total * F.pow(F.try_divide(with_entity, total), threshold) + 1
+
+    total = F.lit(docs.count())
+    entities, measures = lookup_measuring(_recurring_entities(carriers, policy), most="coalesce(max(with_entity), 0)")
+    terms = docs.select(forms(text_or_empty())).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = terms.where((F.col("with_term") >= policy.min_texts) & can_reach_threshold(F.lit(measures["most"])))
+    texts = carriers.join(entities, "address", "left_semi").select("address", "text").distinct()
+    words = texts.select("address", forms(F.col("text"))).join(splittable(terms), "term")
+    pairs = words.join(entities, "address").where(can_reach_threshold(F.col("with_entity")))
+    counts = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("both"), F.count("*").alias("texts")
+    )
+
+    information = F.log(total / F.col("with_entity"))
     pointwise = information + F.log(F.col("both") / F.col("with_term"))
     # An entity that every document mentions holds no information that a term could disclose.
     disclosure = F.coalesce(F.try_divide(pointwise, information), F.lit(0.0))
-    return counts.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    return counts.where(F.col("texts") >= policy.min_texts).groupBy("term").agg(F.max(disclosure).alias("disclosure"))
 
 
 def _replacements(disclosures: DataFrame, policy: Policy) -> DataFrame:
@@ -198,7 +219,7 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _located_term(word: Column, start: Column, *_: Column) -> Column:
+def _located_term(word: Column, start: Column) -> Column:
     return F.struct(F.lower(word).alias("term"), start.alias("start"), (start + F.length(word)).alias("end"))
 
 

@@ -33,17 +33,17 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
-def map_matches(text: Column, pattern: str, build: Callable[[Column, Column, Column, Column], Column]) -> Column:
-    """``build(match, start, text before, text after)`` for the leftmost non-overlapping matches of a pattern.
+def map_matches(text: Column, pattern: str, build: Callable[[Column, Column], Column]) -> Column:
+    """``build(match, start)`` for the leftmost non-overlapping matches of a pattern.
 
-    The texts before and after reach to the neighbouring matches. The pattern must not match nothing.
+    The pattern must not match nothing.
     """
 
     def located(found: Column, gaps: Column) -> Column:
         steps = F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match))
         return let(
             running(steps, lambda earlier, own: earlier + own),
-            lambda ends: F.transform(found, lambda hit, i: build(hit, ends[i] - F.length(hit), gaps[i], gaps[i + 1])),
+            lambda ends: F.transform(found, lambda hit, i: build(hit, ends[i] - F.length(hit))),
         )
 
     def if_any(found: Column) -> Column:
