@@ -109,12 +109,13 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Each span has a ``kind`` (that of an identifier, or ``term``), ``start``, ``end`` and
     ``replacement``. Spans of identifiers may overlap and all stay. Revealing terms are marked
-    wherever they occur in a text that mentions a protected entity, unless another span covers them.
-    Other texts, null and empty ones included, get no spans. Repeated rows stay, with equal spans.
+    wherever they occur, also in texts without an identifier, unless another span covers them.
+    Null and empty texts get no spans. Repeated rows stay, with equal spans.
     """
     carriers = _carriers(docs, policy)
     replacements = lookup(_replacements(_disclosures(docs, carriers, policy, policy.max_disclosure), policy))
-    words = carriers.select("address", F.inline(map_matches(F.col("text"), _WORD, _located_term)))
+    texts = _texts_holding(docs, replacements)
+    words = texts.select("address", F.inline(map_matches(F.col("text"), _WORD, _located_term)))
     terms = words.join(replacements, "term").withColumn("kind", F.lit(TERM))
     entities = carriers.select("address", F.inline("mentions"))
     entities = entities.withColumn("replacement", F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
@@ -182,7 +183,7 @@ def _disclosures(docs: DataFrame, carriers: DataFrame, policy: Policy, threshold
     """``term, disclosure``. Pairs that cannot reach a positive ``threshold`` are not formed."""
 
     def forms(text: Column) -> Column:
-        terms = F.array_distinct(_terms(text))
+        terms = F.array_distinct(_words(F.lower(text)))
         return F.explode(let(terms, lambda own: F.array_union(own, F.transform(own, policy.generalise)))).alias("term")
 
     def can_reach_threshold(with_entity: Column) -> Column:
@@ -215,8 +216,16 @@ def _replacements(disclosures: DataFrame, policy: Policy) -> DataFrame:
     return terms.select("term", F.coalesce(safe_form, F.lit(REMOVED)).alias("replacement"))
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+def _texts_holding(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``address, text``: the distinct texts with any of the terms. Finding words is cheaper than locating them."""
+    texts = docs.select(content_address().alias("address"), text_or_empty().alias("text"))
+    words = texts.select("address", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    holding = words.select("address", F.lower("word").alias("term")).join(terms, "term", "left_semi")
+    return texts.join(lookup(holding.select("address").distinct()), "address", "left_semi").distinct()
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _located_term(word: Column, start: Column) -> Column:
