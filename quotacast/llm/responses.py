@@ -29,10 +29,11 @@ RESPONSE = pa.schema(
         "title": pa.string(),
         "links": pa.list_(pa.string()),
         "text": pa.string(),
+        "text_omitted": pa.string(),
     }
 )
 
-# A compressed payload that unpacks to more than this is taken for a bomb, and has metadata but no text.
+# A compressed payload that unpacks to more than this is taken for a bomb, and its metadata says so in place of a text.
 MAX_INFLATED_BYTES = 256 << 20
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -125,8 +126,11 @@ def _content(headers: dict[str, str], payload: bytes) -> dict:
     if "html" not in content_type and not content_type.startswith("text/"):
         return {}
     body = _unchunked(payload) if "chunked" in http.get("transfer-encoding", "") else payload
-    if http.get("content-encoding", "") not in ("", "identity") and (body := _inflated(body)) is None:
-        return {}
+    if http.get("content-encoding", "") not in ("", "identity"):
+        if (body := _inflated(body)) is None:
+            return {"text_omitted": "content encoding is unsupported or damaged"}
+        if len(body) > MAX_INFLATED_BYTES:
+            return {"text_omitted": f"payload inflates beyond {MAX_INFLATED_BYTES} bytes"}
     charset = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
     text = _decoded(body, charset[1].decode() if charset else "utf-8").removeprefix("\N{BYTE ORDER MARK}")
     return read_page(text) if "html" in content_type else {"text": text}
@@ -144,8 +148,7 @@ def _inflated(body: bytes) -> bytes | None:
     # First with a gzip or zlib header, then as bare deflate data.
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
         with contextlib.suppress(zlib.error):
-            content = zlib.decompressobj(window_bits).decompress(body, MAX_INFLATED_BYTES + 1)
-            return content if len(content) <= MAX_INFLATED_BYTES else None
+            return zlib.decompressobj(window_bits).decompress(body, MAX_INFLATED_BYTES + 1)
     return None
 
 

@@ -55,6 +55,9 @@ def derive(records: DataFrame) -> DataFrame:
     records give nothing, and other columns are ignored. Record ids follow from the source and the
     content, so a rerun or a repeated row gives the same records again.
 
+    A compressed text that cannot be unpacked, or unpacks to over 256 MB and is taken for a bomb, gives
+    no ``conversion`` record. Its ``metadata`` record has the reason under ``Conversion-Omitted``.
+
     The columns are ``warc_type, record_id, refers_to, target_uri, warc_date, block_digest,
     content_length``, the whole ``record``, and about the response its ``source_payload_digest`` and
     ``source_intact``: whether its length and digests match its bytes. A damaged response is still derived.
@@ -153,6 +156,7 @@ def _envelope() -> Column:
         "Entity-Length": "payload_length",
         "Entity-Digest": "source_payload_digest",
         "HTML-Metadata": page,
+        "Conversion-Omitted": "text_omitted",
     }
     envelope = {"WARC-Header-Metadata": "warc_headers", "Payload-Metadata": {"HTTP-Response-Metadata": response}}
     return _nested({"Envelope": envelope})

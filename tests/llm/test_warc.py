@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from quotacast.llm.archives import split_records
-from quotacast.llm.responses import decode_response, read_page
+from quotacast.llm.responses import MAX_INFLATED_BYTES, decode_response, read_page
 from quotacast.llm.warc import derive, read_records, write_derivatives
 
 PAGE = """<!DOCTYPE html><html><head><title>A &amp; B</title><script>var end = "</p>";</script></head>
@@ -92,6 +92,17 @@ def test_odd_records_have_defined_derivatives(spark):
     assert derived(spark, []).collect() == []
 
 
+def test_the_metadata_says_why_a_text_has_no_conversion(spark):
+    bomb = capture("bomb", gzip.compress(bytes(MAX_INFLATED_BYTES + 1), 1), "Content-Encoding: gzip")
+    rows = derived(spark, [bomb, capture("unpackable", b"\xff\xff", "Content-Encoding: br")]).collect()
+    assert [row.warc_type for row in rows] == ["metadata"] * 2
+    payloads = [json.loads(parsed(row.record)[1])["Envelope"]["Payload-Metadata"] for row in rows]
+    assert [payload["HTTP-Response-Metadata"].get("Conversion-Omitted") for payload in payloads] == [
+        "payload inflates beyond 268435456 bytes",
+        "content encoding is unsupported or damaged",
+    ]
+
+
 def test_files_are_read_derived_and_written_without_loss(spark, tmp_path):
     inner = capture("inner", b"x")
     records = [capture("a", PAGE.encode()), capture("nested", inner, "Content-Type: text/plain"), capture("b", b"b")]
