@@ -8,7 +8,6 @@ bucket of benchmark windows, a hash of the words before them narrows it, and the
 from __future__ import annotations
 
 import math
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotacast.llm.frames import content_address
+from quotacast.llm.frames import content_address, dealt_in_turn, splittable, text_or_empty
 from quotacast.llm.text_blocks import Texts, lists_by_row, owners, per_text, ranges
 from quotacast.llm.words import NON_ALPHANUMERIC, Words, scramble
-from quotacast.session import materialize
 
 _FOUND = "n_words long, hits array<struct<start: long, end: long>>, items array<string>"
+_STRETCH = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_HITS = pa.schema({"address": pa.binary(), "hits": pa.list_(_STRETCH), "items": pa.list_(pa.string())})
+# A tile has up to this many parts of the benchmark, and about as many bytes of the corpus.
+_TILE_PARTS = 16
 _BLOCK_WORDS = 2
 # A block of text is searched by one window per this many words, all moving at the same time.
 _STRETCH_WORDS = 128
@@ -42,19 +45,18 @@ def find_contamination(
     - ``items``, the distinct ids of the items that occur, sorted as strings.
 
     Every row is searched whole and by itself, so repeated rows stay. An item without words matches
-    nothing, and one without an id causes hits but is not listed. Tasks hold about ``part_bytes`` of
-    benchmark text; a larger benchmark is searched in parts, with one pass over the corpus for each.
+    nothing, and one without an id causes hits but is not listed. A benchmark of up to ``part_bytes`` is
+    collected and searched for in the scan. A larger one is never collected: tasks build the tables for
+    one part of that size at a time, and search a block of the corpus with them.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
-    parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / part_bytes))
-
-    def search(part: int) -> Column:
-        own_items = items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(parts)) == part))
-        return per_text(Benchmark.of(own_items.toArrow(), window_words).search, "text", _FOUND)
-
-    searched = docs.withColumn("contamination", search(0))
+    items = items.where(F.col("text").isNotNull())
+    parts = math.ceil(_text_bytes(items) / part_bytes)
+    # With no items, the scan only counts words.
+    in_scan = Benchmark.of((items.limit(0) if parts > 1 else items).toArrow(), window_words)
+    searched = docs.withColumn("contamination", per_text(in_scan.search, "text", _FOUND))
     if parts > 1:
-        searched = _with_further_hits(searched, [materialize(_hits(docs, search(part))) for part in range(1, parts)])
+        searched = _with_hits(searched, _hits_in_tiles(docs, items, window_words, parts, part_bytes))
     found = F.col("contamination")
     summary = found.withField("items", F.sort_array(F.array_distinct(found["items"])))
     return searched.withColumn("contamination", summary.withField("n_hit", _covered_words(found.hits)))
@@ -66,20 +68,48 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return find_contamination(rows, benchmark, window_words).where("contamination.n_hit = 0").select("row.*")
 
 
-def _hits(docs: DataFrame, found: Column) -> DataFrame:
-    rows = docs.select(content_address().alias("address"), found.alias("found"))
-    return rows.where("size(found.hits) > 0").select("address", "found.hits", "found.items").distinct()
+def _text_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _hits_in_tiles(docs: DataFrame, items: DataFrame, window_words: int, parts: int, part_bytes: int) -> DataFrame:
+    """``address, hits, items`` for each text and part with a hit. Every block of texts meets every group of parts."""
+
+    def search(own_texts: pa.Table, own_items: pa.Table) -> pa.Table:
+        runs, hits = list(Texts.of(own_texts["text"].combine_chunks()).blocks()), [_HITS.empty_table()]
+        for part in pc.unique(own_items["part"]) if runs else ():
+            prepared = Benchmark.of(own_items.filter(pc.equal(own_items["part"], part)), window_words)
+            found = pa.concat_tables(pa.table(prepared.search(run)) for run in runs)
+            found = found.append_column("address", own_texts["address"]).select(_HITS.names).cast(_HITS)
+            hits.append(found.filter(pc.greater(pc.list_value_length(found["hits"]), 0)))
+        return pa.concat_tables(hits)
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def one_of(count: int) -> Column:
+        return F.pmod(F.xxhash64("text"), F.lit(count))
+
+    texts = docs.select(content_address().alias("address"), text_or_empty().alias("text"))
+    groups, cores = math.ceil(parts / _TILE_PARTS), docs.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(_text_bytes(texts) / (_TILE_PARTS * part_bytes), cores / groups))
+    texts = texts.distinct().withColumn("block", one_of(blocks)).withColumn("group", each_of(groups))
+    items = items.withColumn("part", one_of(parts)).withColumn("group", F.col("part") % groups)
+    items = items.withColumn("block", each_of(blocks))
+    tile = (F.col("group") * blocks + F.col("block")).cast("int")
+    left, right = (dealt_in_turn(side.withColumn("tile", tile), "tile") for side in (texts, items))
+    return left.cogroup(right).applyInArrow(search, from_arrow_schema(_HITS))
 
 
-def _with_further_hits(searched: DataFrame, further: list[DataFrame]) -> DataFrame:
-    by_text = reduce(DataFrame.unionByName, further).groupBy("address")
+def _with_hits(searched: DataFrame, hits: DataFrame) -> DataFrame:
+    by_text = hits.groupBy("address")
     merged = by_text.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "items")))
     rows = searched.select(F.struct("*").alias("row"), content_address().alias("address"))
     row = F.col("row")
     for name in ("hits", "items"):
         both = F.concat(F.col(f"row.contamination.{name}"), F.coalesce(name, F.array()))
         row = row.withField(f"contamination.{name}", F.sort_array(both))
-    return rows.join(merged.hint("merge"), "address", "left").select(row.alias("row")).select("row.*")
+    return rows.join(splittable(merged), "address", "left").select(row.alias("row")).select("row.*")
 
 
 def _covered_words(hits: Column) -> Column:

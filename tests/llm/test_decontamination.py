@@ -2,6 +2,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quotacast.llm.decontamination import Benchmark, drop_contaminated, find_contamination
 from quotacast.llm.text_blocks import Texts
@@ -53,6 +54,31 @@ def test_hits_equal_those_of_trying_every_position(spark, part_bytes):
         assert (found.n_words, found.n_hit, found["items"], row.address) == (n_words, len(hit), items, "extra")
 
 
+def test_a_benchmark_of_many_parts_is_not_collected_and_costs_no_further_scans(spark, monkeypatch):
+    items = [(seed, prose(seed, 14)) for seed in range(40)]
+    texts = [f"{items[n][1]} {prose(100 + n, 80)} {items[39 - n][1]}" for n in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    reads, collected, to_arrow = spark.sparkContext.accumulator(0), [], type(benchmark).toArrow
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    def recorded(frame):
+        collected.append(to_arrow(frame))
+        assert collected[-1].num_rows == 0
+        return collected[-1]
+
+    monkeypatch.setattr(type(benchmark), "toArrow", recorded)
+    docs = documents(spark, texts).withColumn("text", F.udf(counted).asNondeterministic()("text"))
+    rows = find_contamination(docs, benchmark, part_bytes=90).collect()
+    assert len(rows) == len(texts) and reads.value <= 3 * len(texts)
+    for row in rows:
+        n_words, hit, ids = by_every_position(row.text, items, 10)
+        found = row.contamination
+        assert (found.n_words, found.n_hit, found["items"]) == (n_words, len(hit), ids)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("ab  ", max_size=400), min_size=1), st.lists(st.text("ab  ", max_size=25)), st.integers(1, 5))
 def test_the_search_skips_no_occurrence(texts, items, width):
