@@ -99,3 +99,32 @@ def test_a_writer_that_fell_behind_cannot_commit(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.commit(LOG.append(spark.range(9)))
     assert Store(spark, tmp_path).read(LOG).count() == 1
+
+
+def stock(spark, items, edition, step=1):
+    return spark.range(0, items, step).selectExpr("id AS item", f"{edition} AS edition", "int(id >= 100) AS aisle")
+
+
+def test_keys_too_large_to_broadcast_still_keep_other_rows_from_the_shuffle(spark, tmp_path, settings):
+    settings({BROADCAST_LIMIT_SETTING: "4000"})
+    store, table = Store(spark, tmp_path), replace(PRICES, partition_by="aisle")
+    store.commit(table.upsert(stock(spark, 100_000, 1)))
+    matching = store.read_matching(table, stock(spark, 100_000, 2, step=10).select(*table.order))
+    assert matching.where("item % 10 = 0").count() == 10_000
+    assert matching.count() < 25_000
+
+
+def test_a_partition_with_too_many_keys_for_the_bitmap_is_merged_whole(spark, tmp_path, settings):
+    settings({BROADCAST_LIMIT_SETTING: "1"})
+    store, table = Store(spark, tmp_path), replace(PRICES, partition_by="aisle")
+    store.commit(table.upsert(stock(spark, 1000, 1)))
+    store.commit(table.upsert(stock(spark, 1000, 2, step=10)))
+    expected = [(item, 1 if item % 10 else 2) for item in range(1000)]
+    assert sorted(store.read(table).drop("aisle").collect()) == expected
+
+
+def test_equal_keys_match_whatever_their_bytes_are(spark, tmp_path):
+    store, nan = Store(spark, tmp_path), float("nan")
+    store.commit(LOG.append(spark.createDataFrame([(1, 0.0), (2, nan), (None, None)], "id bigint, amount double")))
+    keys = spark.createDataFrame([(1, -0.0), (2, -nan), (None, None)], "id int, amount double")
+    assert store.read_matching(LOG, keys).count() == 3
