@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quotacast import session
+from quotacast.operators.grouping import TASK_ROWS_SETTING
 from quotacast.operators.joins import BROADCAST_LIMIT_SETTING
 from quotacast.plans import allocations, backtests, browsing, diagnostics, forecasts, loading, reports, stages
 from tests.helpers import assert_same_rows
@@ -51,6 +52,20 @@ def test_a_fitted_model_is_computed_once_in_arrow_batches(spark, sample_dir, pla
     assert (plan.count("Exchange"), plan.count("ArrowEvalPython"), plan.count("apply(")) == (shuffles, 1, 1)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        backtests.backtest_on_booked_revenue,
+    ],
+)
+def test_booked_series_are_built_by_as_many_tasks_as_the_facts_need(spark, tmp_path, plan_of, settings, job):
+    settings({TASK_ROWS_SETTING: "10"})
+    ids = "id AS master_account_id", "1L AS product_id", "1L AS bu_region_id"
+    dates = "DATE'2017-01-01' AS revenue_date", "TIMESTAMP_NTZ'2017-02-01' AS loaded_at"
+    spark.range(5000).selectExpr(*ids, "1D AS revenue", *dates).write.parquet(f"{tmp_path}/revenue_facts.parquet")
+    assert re.search(r"hashpartitioning\(master_account_id[^)]*, 500\)", plan_of(job(spark, str(tmp_path))))
+
+
 def test_group_totals_are_broadcast_only_below_the_limit(spark, awkward_dir, plan_of, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     small = stages.allocate_to_goal(spark, awkward_dir)

@@ -2,9 +2,11 @@ from datetime import date
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotacast.functions.months import Months
 from quotacast.keys import SERIES
+from quotacast.operators.grouping import TASK_ROWS_SETTING
 from quotacast.operators.series import (
     clamp_negative,
     first_series,
@@ -35,6 +37,15 @@ def test_facts_outside_the_months_keep_their_series(spark):
     assert set(from_facts(facts, ["key"], TWO_MONTHS).collect()) == {("a", 0.0, 3.0), ("b", 0.0, 0.0)}
 
 
+@pytest.mark.parametrize("count", [5_000, 20_000])
+def test_a_task_holds_no_more_series_as_the_facts_grow(spark, settings, count):
+    settings({TASK_ROWS_SETTING: "500"})
+    facts = spark.range(count).selectExpr("id AS key", "1D AS revenue", "DATE'2016-01-01' AS revenue_date")
+    tasks = from_facts(facts, ["key"], TWO_MONTHS).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == count and max(sizes) < 600
+
+
 def test_wide_to_long_and_back_loses_nothing(spark, data_dir):
     series, months = history_series(spark, data_dir), DEFAULT_CALENDAR.history
     facts = to_long(series, SERIES, months, revenue=months.columns()).withColumnRenamed("month_start", "revenue_date")
