@@ -57,6 +57,7 @@ def test_a_fitted_model_is_computed_once_in_arrow_batches(spark, sample_dir, pla
     [
         backtests.backtest_on_booked_revenue,
         backtests.forecast_accuracy_by_horizon,
+        backtests.forecast_interval_coverage,
     ],
 )
 def test_booked_series_are_built_by_as_many_tasks_as_the_facts_need(spark, tmp_path, plan_of, settings, job):
