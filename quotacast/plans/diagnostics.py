@@ -88,7 +88,8 @@ def history_fact_reconciliation(
     ``status`` says whether the series is ``only_history``, ``only_facts`` or in both and ``differs``.
     """
     inputs, months = Inputs(spark, data_dir, calendar), calendar.history
-    facts = Dimensions.read(inputs).named_series(inputs.facts().where(months.contain("revenue_date")), months)
+    booked = inputs.in_small_splits().facts().where(months.contain("revenue_date"))
+    facts = Dimensions.read(inputs).named_series(booked, months)
     return quality.reconcile(history_series(spark, data_dir, calendar), facts, SERIES, months)
 
 

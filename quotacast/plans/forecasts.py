@@ -30,7 +30,7 @@ def history_series(spark: SparkSession, data_dir: str, calendar: PlanCalendar =
 
 def fact_series(inputs: Inputs, booked_months: int) -> DataFrame:
     """The facts with one row per series, over the history's months and the first ``booked_months`` of the plan year."""
-    return from_facts(inputs.facts(), FACT_SERIES, inputs.calendar.history.extended(booked_months))
+    return from_facts(inputs.in_small_splits().facts(), FACT_SERIES, inputs.calendar.history.extended(booked_months))
 
 
 def holt_linear_models(

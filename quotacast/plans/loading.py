@@ -148,7 +148,8 @@ def rebuild_wide_history(
     out. A series with facts only in other months is all 0.
     """
     inputs = StoredInputs(spark, data_dir, output_dir, calendar)
-    inputs.store.commit(WIDE_HISTORY.replace(Dimensions.read(inputs).named_series(inputs.facts(), calendar.history)))
+    facts = inputs.in_small_splits().facts()
+    inputs.store.commit(WIDE_HISTORY.replace(Dimensions.read(inputs).named_series(facts, calendar.history)))
     return inputs.store.read(WIDE_HISTORY)
 
 

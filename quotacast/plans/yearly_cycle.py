@@ -43,7 +43,8 @@ def sheets_to_plan(
         return revenue + goal_updates(inputs.table("goal_sheets"), calendar.plan_year)
 
     def rebuild_history() -> list[Change]:
-        return [WIDE_HISTORY.replace(dimensions.named_series(store.read(MONTHLY_REVENUE), calendar.history))]
+        revenue = store.read(MONTHLY_REVENUE, small_splits=True)
+        return [WIDE_HISTORY.replace(dimensions.named_series(revenue, calendar.history))]
 
     _run_unfinished(store, [open_tables, merge_uploads, rebuild_history])
     run = PlanningRun.stamped(spark, f"{store.folder}/reports", str(calendar.plan_year), scenario, calendar)
