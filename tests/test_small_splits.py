@@ -33,6 +33,16 @@ def facts_dir(spark, tmp_path, settings):
     return str(tmp_path)
 
 
+@pytest.fixture
+def one_row_group_dir(spark, tmp_path):
+    """Thirty months of facts in a single row group, with null keys and amounts, repeats and one very busy series."""
+    ids = "if(id % 5 = 0, 7, nullif(id % 301, 3)) AS master_account_id", "1L AS product_id", "id % 2 AS bu_region_id"
+    dates = "add_months(DATE'2016-01-01', id DIV 400) AS revenue_date", "TIMESTAMP_NTZ'2018-07-01' AS loaded_at"
+    rows = spark.range(12 * TASK_ROWS).selectExpr(*ids, "double(nullif(id % 97, 5)) AS revenue", *dates)
+    rows.union(rows.where("revenue < 10")).coalesce(1).write.parquet(f"{tmp_path}/revenue_facts.parquet")
+    return str(tmp_path)
+
+
 def fullest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -53,6 +63,35 @@ def test_no_task_shuffles_a_large_share_of_the_facts(spark, facts_dir, monkeypat
     assert fullest_task(*shuffled) <= 1.5 * TASK_ROWS
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        backtests.backtest_on_booked_revenue,
+        backtests.forecast_accuracy_by_horizon,
+        backtests.forecast_interval_coverage,
+        reports.account_revenue_movements,
+    ],
+)
+def test_a_large_row_group_is_shuffled_by_many_tasks(spark, one_row_group_dir, settings, monkeypatch, job):
+    expected = job(spark, one_row_group_dir)
+    shuffled, repartition = [], type(expected).repartition
+    monkeypatch.setattr(type(expected), "repartition", lambda *args: shuffled.append(args[0]) or repartition(*args))
+    settings({TASK_ROWS_SETTING: str(TASK_ROWS)})
+    result = job(spark, one_row_group_dir)
+    assert fullest_task(*shuffled) <= TASK_ROWS
+    assert result.sparkSession is spark and not result.isEmpty()
+    assert_same_rows(result, expected)
+
+
+def test_small_row_groups_are_shuffled_without_a_copy(spark, facts_dir):
+    facts = Inputs(spark, facts_dir).in_small_splits().facts()
+    assert by_key_hash(facts, ["master_account_id"]).inputFiles() == facts.inputFiles() != []
+
+
+def test_no_facts_are_dealt_as_no_rows(spark):
+    assert by_key_hash(spark.range(0), ["id"]).isEmpty()
+
+
 @pytest.mark.parametrize("table", [FACTS, MONTHLY_REVENUE], ids=lambda table: table.name)
 def test_stored_facts_come_whole_in_small_splits(spark, facts_dir, table):
     inputs = StoredInputs(spark, facts_dir, None)
